@@ -90,3 +90,27 @@ def running(df: DataFrame, order: list[str], specs: dict[str, tuple[Column, str]
             value = F.least(inside, carry)
         out = out.withColumn(name, value).drop(f"_in_{name}", f"_c_{name}")
     return out
+
+
+def global_positions(df: DataFrame, order: list[Column], out: str = "position", partitions: int | None = None) -> DataFrame:
+    """Numbers all rows 1, 2, ... in a total ``order`` without moving them to one task.
+
+    Rows are range-partitioned and sorted on ``order``, the layout is frozen with a
+    checkpoint in the shared checkpoint folder, and each row's position is its place in
+    its partition plus the row count of all earlier partitions (a table with one row per
+    partition). ``order`` must be a total order (end with a unique column).
+    """
+    from alarmlake.session import checkpoint_dir
+
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    laid = laid.withColumn("_part", F.spark_partition_id()) \
+               .withColumn("_in_part", F.monotonically_increasing_id())
+    laid = laid.checkpoint(eager=True)
+    counts = laid.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_in_part").alias("_base"))
+    offsets = counts.select("_part", "_base", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_off"))
+    numbered = laid.join(F.broadcast(offsets), "_part")
+    return numbered.withColumn(out, F.col("_off") + F.col("_in_part") - F.col("_base") + 1) \
+                   .drop("_part", "_in_part", "_base", "_off")
