@@ -113,3 +113,9 @@ def alarm_lifecycle(spark: SparkSession, root: str) -> DataFrame:
 def alarm_state_changes(spark: SparkSession, root: str) -> DataFrame:
     """Alarms where the alarm type changes, per service and code."""
     return escalation.state_changes(read_table(spark, root, "alarm_events"))
+
+
+def consumer_lag(spark: SparkSession, root: str, as_of: str = "2026-03-16 00:00:00") -> DataFrame:
+    """Per consumer group, partition lags and their total as of an instant (UTC)."""
+    from alarmlake.operators.offsets import consumer_lag as lag
+    return lag(read_table(spark, root, "offset_snapshots"), as_of)

@@ -351,3 +351,194 @@ def threshold_breaches(samples, rules):
                     "rule_id": rule["rule_id"], "threshold": rule["threshold"],
                     "breach": rule["threshold"] is not None and row["total_tps"] >= rule["threshold"]})
     return out
+
+
+# ---- alarms, config and escalation ----
+
+ALARM_KEY = ("syscode", "groupcode", "first_dim", "alarm_type")
+
+
+def distinct_by(rows, key):
+    seen, out = set(), []
+    for r in rows:
+        if r[key] not in seen:
+            seen.add(r[key])
+            out.append(r)
+    return out
+
+
+def merged_hash(changes, store, hash_key, until_ms=None):
+    """Field -> value of one hash from distinct changes with set_at at or before ``until_ms``."""
+    best = {}
+    for c in changes:
+        if c["store"] != store or c["hash_key"] != hash_key:
+            continue
+        if until_ms is not None and ms(c["set_at"]) > until_ms:
+            continue
+        if c["field"] not in best or c["change_seq"] > best[c["field"]]["change_seq"]:
+            best[c["field"]] = c
+    return {f: c["value"] for f, c in best.items() if c["value"] is not None}
+
+
+def merge_config(changes):
+    changes = distinct_by(changes, "change_seq")
+    out = []
+    for store, hk in {(c["store"], c["hash_key"]) for c in changes}:
+        fields = merged_hash(changes, store, hk)
+        if fields:
+            last = max(c["change_seq"] for c in changes if c["store"] == store and c["hash_key"] == hk)
+            out.append({"store": store, "hash_key": hk, "fields": fields, "last_seq": last})
+    return out
+
+
+def config_at(changes, syscode, groupcode, t_ms):
+    hk = f"cfg:{syscode}:{groupcode}"
+    for store in ("primary", "standby"):
+        h = merged_hash(changes, store, hk, t_ms)
+        if h:
+            return h.get("owner"), h.get("notify_channel"), store
+    return "unassigned", "mail", "default"
+
+
+def enrich(alarms, changes):
+    changes = distinct_by(changes, "change_seq")
+    out = []
+    for a in distinct_by(alarms, "alarm_seq"):
+        o, ch, src = config_at(changes, a["syscode"], a["groupcode"], a["ts_ms"])
+        out.append({"alarm_seq": a["alarm_seq"], "syscode": a["syscode"], "groupcode": a["groupcode"],
+                    "ts_ms": a["ts_ms"], "owner": o, "notify_channel": ch, "source": src})
+    return out
+
+
+def route(alarms, changes):
+    changes = distinct_by(changes, "change_seq")
+    out = []
+    for a in distinct_by(alarms, "alarm_seq"):
+        h = merged_hash(changes, "primary", f"cfg:{a['syscode']}:{a['groupcode']}")
+        v = h.get("escalate_minutes")
+        v = v.strip(" ") if v is not None else None
+        if v in ("3", "5", "10"):
+            out.append({**{k: a[k] for k in ("alarm_seq", "syscode", "groupcode", "first_dim", "alarm_type",
+                                             "ts_ms")}, "minutes": int(v)})
+    return out
+
+
+def _by_key(rows, key=ALARM_KEY):
+    groups = {}
+    for r in rows:
+        groups.setdefault(tuple(r[k] for k in key), []).append(r)
+    for v in groups.values():
+        v.sort(key=lambda r: (r["ts_ms"], r["alarm_seq"]))
+    return groups
+
+
+def sustained(routed):
+    times = {3: 2, 5: 4, 10: 9}
+    out = []
+    for k, rows in _by_key(routed).items():
+        run_start, pos, fired = None, 0, False
+        prev = None
+        for r in rows:
+            T = r["minutes"] * 60_000
+            if prev is None or r["ts_ms"] - prev >= T:
+                run_start, pos, fired = r["ts_ms"], 0, False
+            pos += 1
+            prev = r["ts_ms"]
+            if not fired and pos >= times[r["minutes"]] + 1 and r["ts_ms"] - run_start >= T:
+                fired = True
+                out.append({**dict(zip(ALARM_KEY, k)), "run_start_ts": run_start, "fire_ts": r["ts_ms"],
+                            "fire_seq": r["alarm_seq"], "minutes": r["minutes"], "level": 1,
+                            "duration_ms": r["ts_ms"] - run_start})
+    return out
+
+
+def bursts(alarms):
+    tiers = [(3, 3, 1), (5, 5, 2), (10, 10, 3)]
+    out = []
+    for k, rows in _by_key(distinct_by(alarms, "alarm_seq")).items():
+        for n, minutes, level in tiers:
+            last = -1
+            for i in range(n - 1, len(rows)):
+                j = i - n + 1
+                if j > last and rows[i]["ts_ms"] - rows[j]["ts_ms"] < minutes * 60_000:
+                    last = i
+                    out.append({**dict(zip(ALARM_KEY, k)), "level": level, "first_ts": rows[j]["ts_ms"],
+                                "fire_ts": rows[i]["ts_ms"], "fire_seq": rows[i]["alarm_seq"], "count": n})
+    return out
+
+
+def lifecycle(alarms, quiet=600_000):
+    out = []
+    for k, rows in _by_key(distinct_by(alarms, "alarm_seq")).items():
+        episodes = []
+        for r in rows:
+            if not episodes or r["ts_ms"] - episodes[-1][-1]["ts_ms"] > quiet:
+                episodes.append([])
+            episodes[-1].append(r)
+        for ep in episodes:
+            start = ep[0]["ts_ms"]
+            for i, r in enumerate(ep, 1):
+                if i >= 3:
+                    out.append({**dict(zip(ALARM_KEY, k)), "episode_start": start, "status": "ALARM",
+                                "at_ts": r["ts_ms"], "seq": r["alarm_seq"], "position": i})
+            out.append({**dict(zip(ALARM_KEY, k)), "episode_start": start, "status": "RECOVER",
+                        "at_ts": ep[-1]["ts_ms"] + quiet, "seq": None, "position": len(ep)})
+    return out
+
+
+def state_changes(alarms):
+    out = []
+    for k, rows in _by_key(distinct_by(alarms, "alarm_seq"), ("syscode", "groupcode", "first_dim")).items():
+        prev = object()
+        for r in rows:
+            if r["alarm_type"] != prev:
+                out.append({c: r[c] for c in ("alarm_seq", "syscode", "groupcode", "first_dim", "alarm_type", "ts_ms")})
+            prev = r["alarm_type"]
+    return out
+
+
+# ---- login patterns ----
+
+def _users(events):
+    groups = {}
+    for e in distinct_by(events, "event_seq"):
+        groups.setdefault(e["user_id"], []).append(e)
+    for v in groups.values():
+        v.sort(key=lambda e: (e["ts_ms"], e["event_seq"]))
+    return groups
+
+
+def consecutive(events, within):
+    out = []
+    for u, evs in _users(events).items():
+        for i in range(2, len(evs)):
+            a, b, c = evs[i - 2], evs[i - 1], evs[i]
+            if all(e["event_type"] == "fail" for e in (a, b, c)) and c["ts_ms"] - a["ts_ms"] < within:
+                out.append({"user_id": u, "first_event_seq": a["event_seq"], "last_event_seq": c["event_seq"],
+                            "first_ts": a["ts_ms"], "last_ts": c["ts_ms"], "match_ts": c["ts_ms"], "ip": c["ip"]})
+    return out
+
+
+def timeouts(events, within=5_000):
+    out = []
+    for u, evs in _users(events).items():
+        for i, e in enumerate(evs):
+            if e["event_type"] != "fail":
+                continue
+            deadline = e["ts_ms"] + within
+            matched, state = 1, "open"
+            for nxt in evs[i + 1:]:
+                if nxt["ts_ms"] >= deadline:
+                    state = "timeout"
+                    break
+                if nxt["event_type"] != "fail":
+                    state = "discarded"
+                    break
+                matched += 1
+                if matched == 3:
+                    state = "complete"
+                    break
+            if state in ("open", "timeout"):
+                out.append({"user_id": u, "first_event_seq": e["event_seq"], "first_ts": e["ts_ms"],
+                            "timeout_ts": deadline, "matched": matched})
+    return out
