@@ -90,3 +90,95 @@ def terms_filter_kpis(spark: SparkSession, root: str, field: str = "dimension.pr
 def count_by_service(spark: SparkSession, root: str) -> DataFrame:
     """KPI documents per system and group."""
     return kpi.count_by(_records(spark, root), ["syscode", "groupcode"])
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating what the jobs above return.
+KPI_SERIES_SQL = """
+SELECT doc_id, dctime, CAST(tps_60 AS DOUBLE) AS tps_60, CAST(avg_time AS DOUBLE) AS avg_time,
+       CAST(sys_succrate_60 AS DOUBLE) AS sys_succrate_60
+FROM kpi_records WHERE syscode = 'SYS90000001' AND groupcode = '0001' AND dimcont = 'TOTAL'
+"""
+
+MINUTE_KEYS_SQL = "SELECT doc_id, dctime, substring(dctime, 1, 12) AS minute_key FROM kpi_records"
+
+_SLICES_SQL = """
+WITH s AS (
+  SELECT * FROM kpi_records WHERE syscode = 'SYS90000001' AND groupcode = '0001' AND dimcont = 'TOTAL'
+  UNION ALL
+  SELECT * FROM kpi_records WHERE syscode = 'SYS90000001' AND groupcode = '0003' AND dimcont = 'TOTAL'
+)"""
+
+KPI_SUMS_BY_MINUTE_SQL = _SLICES_SQL + """
+SELECT substring(dctime, 1, 12) AS minute_key, sum(coalesce(tps_60, 0)) AS sum_tps_60,
+       sum(coalesce(avg_time, 0)) AS sum_avg_time, sum(coalesce(sys_succrate_60, 0)) AS sum_succrate_60
+FROM s GROUP BY 1
+"""
+
+WEIGHTED_KPIS_BY_MINUTE_SQL = _SLICES_SQL + """
+SELECT substring(dctime, 1, 12) AS minute_key, sum(coalesce(tps_60, 0)) AS total_tps,
+  CASE WHEN sum(coalesce(tps_60, 0)) > 0
+       THEN sum(coalesce(tps_60, 0) * coalesce(avg_time, 0)) / sum(coalesce(tps_60, 0)) ELSE 0 END AS avg_time_w,
+  CASE WHEN sum(coalesce(tps_60, 0)) > 0
+       THEN sum(coalesce(tps_60, 0) * coalesce(sys_succrate_60, 0)) / sum(coalesce(tps_60, 0)) ELSE 0 END AS succrate_w
+FROM s GROUP BY 1
+"""
+
+
+def _top3_sql(base: str, measures: list[str]) -> str:
+    longs = " UNION ALL ".join(f"SELECT '{m}' AS measure, minute_key, {m} AS value FROM b" for m in measures)
+    return f"""
+WITH b AS ({base}), l AS ({longs}),
+r AS (SELECT *, row_number() OVER (PARTITION BY measure ORDER BY value DESC, minute_key ASC NULLS LAST) AS rank FROM l)
+SELECT measure, CAST(rank AS INTEGER) AS rank, minute_key, value FROM r WHERE rank <= 3
+"""
+
+
+KPI_TOP3_SUMMED_SQL = _top3_sql(KPI_SUMS_BY_MINUTE_SQL, ["sum_tps_60", "sum_avg_time", "sum_succrate_60"])
+KPI_TOP3_WEIGHTED_SQL = _top3_sql(WEIGHTED_KPIS_BY_MINUTE_SQL, ["total_tps", "avg_time_w", "succrate_w"])
+
+CHANNEL_KPIS_SQL = """
+SELECT dimension.channel_code AS channel_code, substring(dctime, 1, 12) AS minute_key, count(*) AS docs,
+  sum(coalesce(tps_60, 0)) AS total_tps, max(tps_60) AS max_tps, max(avg_time) AS max_avg_time,
+  CASE WHEN sum(coalesce(tps_60, 0)) > 0
+       THEN sum(coalesce(tps_60, 0) * coalesce(avg_time, 0)) / sum(coalesce(tps_60, 0)) ELSE 0 END AS avg_time_w,
+  CASE WHEN sum(coalesce(tps_60, 0)) > 0
+       THEN sum(coalesce(tps_60, 0) * coalesce(sys_succrate_60, 0)) / sum(coalesce(tps_60, 0)) ELSE 0 END AS succrate_w
+FROM kpi_records
+WHERE dimcode = 'channelCode' AND dimension.pro_cod = 'TOTAL' AND dimension.trans_code = 'TOTAL'
+  AND dimension.channel_code IS NOT NULL AND dimension.channel_code <> 'TOTAL'
+GROUP BY 1, 2
+"""
+
+DRILL_DOWN_KPIS_SQL = """
+SELECT doc_id, syscode, groupcode, dimension.channel_code AS channel_code, dimension.pro_cod AS pro_cod,
+       dimension.trans_code AS trans_code, dctime, CAST(tps_60 AS DOUBLE) AS tps_60
+FROM kpi_records
+WHERE syscode = 'SYS90000001' AND dimension.pro_cod = 'TOTAL' AND dimension.channel_code IS DISTINCT FROM 'TOTAL'
+"""
+
+DIMENSION_SLICE_KPIS_SQL = """
+SELECT doc_id, groupcode, dimension.channel_code AS channel_code, dimension.pro_cod AS pro_cod,
+       dimension.trans_code AS trans_code, dctime, CAST(tps_60 AS DOUBLE) AS tps_60,
+       CAST(avg_time AS DOUBLE) AS avg_time, CAST(sys_succrate_60 AS DOUBLE) AS sys_succrate_60
+FROM kpi_records
+WHERE syscode = 'SYS90000001' AND dimension.channel_code = 'MB01' AND dimension.pro_cod = 'TOTAL'
+"""
+
+DIMENSION_VALUES_SQL = """
+SELECT dimension.trans_code AS value, count(*) AS docs FROM kpi_records
+WHERE syscode = 'SYS90000001' AND dimension.channel_code = 'TOTAL' AND dimension.pro_cod = 'TOTAL'
+  AND dimension.trans_code IS NOT NULL
+GROUP BY 1
+"""
+
+TERM_FILTER_KPIS_SQL = """
+SELECT doc_id, syscode, groupcode, dimension.channel_code AS channel_code, dctime
+FROM kpi_records WHERE dimension.channel_code = 'MB01'
+"""
+
+TERMS_FILTER_KPIS_SQL = """
+SELECT doc_id, syscode, dimension.pro_cod AS pro_cod, dctime
+FROM kpi_records WHERE dimension.pro_cod IN ('P110', 'P310', 'TOTAL')
+"""
+
+COUNT_BY_SERVICE_SQL = "SELECT syscode, groupcode, count(*) AS docs FROM kpi_records GROUP BY 1, 2"

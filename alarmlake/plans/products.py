@@ -146,3 +146,73 @@ def collection_admin(spark: SparkSession, root: str, location: str | None = None
     described = describe_table(spark, name)
     drop_table(spark, name)
     return described
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating what the jobs above return.
+MATCH_ALL_PRODUCTS_SQL = "SELECT *, count(*) OVER () AS total_hits FROM product_docs"
+
+GET_PRODUCTS_BY_ID_SQL = """
+SELECT * FROM product_docs WHERE product_id IN (SELECT product_id FROM doc_changes WHERE op = 'update')
+"""
+
+MAX_PRODUCT_PRICE_SQL = "SELECT max(price) AS max_price, count(price) AS priced FROM product_docs"
+
+SORT_PRODUCTS_BY_PRICE_SQL = """
+SELECT row_number() OVER (ORDER BY price DESC NULLS LAST, product_id) AS position, product_id, price FROM product_docs
+"""
+
+PAGE_PRODUCTS_SQL = """
+SELECT position, product_id, title FROM (
+  SELECT row_number() OVER (ORDER BY product_id) - 1 AS position, product_id, title FROM product_docs)
+WHERE position >= 20 AND position < 30
+"""
+
+PRICE_RANGE_PRODUCTS_SQL = "SELECT product_id, title, price FROM product_docs WHERE price >= 100 AND price < 500"
+
+TOP_CATEGORIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY docs DESC, category) AS INTEGER) AS rank, category, docs FROM (
+  SELECT category, count(*) AS docs FROM product_docs WHERE category IS NOT NULL GROUP BY 1
+  ORDER BY docs DESC, category LIMIT 10)
+"""
+
+ROUNDED_AVERAGE_ORACLE_SQL = """
+SELECT category, floor(avg(price) * 10 + 0.5) / 10.0 AS avg_price, count(price) AS priced
+FROM product_docs GROUP BY category
+"""
+
+DELETE_PRODUCTS_SQL = """
+SELECT * FROM product_docs WHERE product_id NOT IN (SELECT product_id FROM doc_changes WHERE op = 'delete')
+"""
+
+DELETE_MATCHING_PRODUCTS_SQL = """
+SELECT * FROM product_docs WHERE category IS NULL OR category NOT IN ('network', 'camera')
+"""
+
+UPSERT_PRODUCTS_SQL = """
+WITH c AS (SELECT DISTINCT ON (change_seq) * FROM doc_changes WHERE op = 'index'),
+l AS (SELECT product_id, arg_max(c, change_seq) AS r FROM c GROUP BY 1)
+SELECT coalesce(d.product_id, l.product_id) AS product_id,
+  CASE WHEN l.r IS NULL THEN d.title ELSE l.r.title END AS title,
+  CASE WHEN l.r IS NULL THEN d.category ELSE l.r.category END AS category,
+  CASE WHEN l.r IS NULL THEN d.price ELSE l.r.price END AS price,
+  CASE WHEN l.r IS NULL THEN d.images ELSE l.r.images END AS images,
+  l.r.change_seq AS last_seq
+FROM product_docs d FULL OUTER JOIN l ON d.product_id = l.product_id
+"""
+
+PATCH_PRODUCTS_SQL = """
+WITH c AS (SELECT DISTINCT ON (change_seq) * FROM doc_changes WHERE op = 'update'),
+u AS (SELECT product_id, count(*) AS updates,
+  arg_max({'v': title}, change_seq) FILTER (WHERE list_contains(supplied, 'title')) AS t,
+  arg_max({'v': category}, change_seq) FILTER (WHERE list_contains(supplied, 'category')) AS k,
+  arg_max({'v': price}, change_seq) FILTER (WHERE list_contains(supplied, 'price')) AS p,
+  arg_max({'v': images}, change_seq) FILTER (WHERE list_contains(supplied, 'images')) AS i
+  FROM c GROUP BY 1)
+SELECT d.product_id,
+  CASE WHEN u.t IS NULL THEN d.title ELSE u.t.v END AS title,
+  CASE WHEN u.k IS NULL THEN d.category ELSE u.k.v END AS category,
+  CASE WHEN u.p IS NULL THEN d.price ELSE u.p.v END AS price,
+  CASE WHEN u.i IS NULL THEN d.images ELSE u.i.v END AS images,
+  coalesce(u.updates, 0) AS updates
+FROM product_docs d LEFT JOIN u ON d.product_id = u.product_id
+"""

@@ -125,3 +125,89 @@ def baseline_deviation_windows(spark: SparkSession, root: str, split: str = "202
     return kept.select(*SERVICE, "window_start", "slot", "value", F.col("avg_tps_win").alias("mean"),
                        F.col("stddev_tps_win").alias("deviation"),
                        ((F.col("value") - F.col("avg_tps_win")) / F.col("stddev_tps_win")).alias("z"))
+
+
+# Reference SQL (DuckDB dialect, tables as views, session time zone UTC).
+_SERIES_SQL = """
+WITH series AS (
+  SELECT syscode, groupcode, make_timestamp((event_ms - event_ms % 300000) * 1000) AS window_start,
+         CAST(coalesce(sum(tps_60), 0) AS DOUBLE) AS value
+  FROM tps_samples GROUP BY 1, 2, 3
+)"""
+
+ERROR_COUNTS_SQL = """
+SELECT syscode, groupcode, count(*) AS processed,
+  count(*) FILTER (WHERE dimension.error_code IS NOT NULL AND dimension.error_code <> '0000') AS errors,
+  (count(*) FILTER (WHERE dimension.error_code IS NOT NULL AND dimension.error_code <> '0000'))::DOUBLE / count(*)
+    AS error_share
+FROM tps_samples GROUP BY 1, 2
+"""
+
+SLIDING_TPS_SQL = """
+WITH a AS (SELECT *, epoch_ms(arrival_ts) AS t FROM tps_samples),
+w AS (SELECT a.*, (t - t % 60000) - k * 60000 AS s FROM a, unnest([0, 1, 2]) AS u(k))
+SELECT syscode, groupcode, make_timestamp(s * 1000) AS window_start, make_timestamp((s + 150000) * 1000) AS window_end,
+       count(*) AS samples, coalesce(sum(tps_60), 0) AS tps_sum
+FROM w WHERE t >= s AND t < s + 150000 GROUP BY 1, 2, 3, 4
+"""
+
+TRIMMED_SLIDING_TPS_SQL = """
+WITH a AS (
+  SELECT *, epoch_ms(arrival_ts) AS t,
+    epoch_ms(try_strptime(dctime, '%Y%m%d%H%M%S')) - 8 * 3600000 AS rec
+  FROM tps_samples WHERE regexp_full_match(dctime, '[0-9]{14}')),
+w AS (SELECT a.*, (t - t % 60000) - k * 60000 AS s FROM a, unnest([0, 1, 2]) AS u(k))
+SELECT syscode, groupcode, make_timestamp(s * 1000) AS window_start, make_timestamp((s + 150000) * 1000) AS window_end,
+       count(*) AS samples, coalesce(sum(tps_60), 0) AS tps_sum
+FROM w WHERE rec IS NOT NULL AND t >= s AND t < s + 150000 AND rec >= s AND rec < s + 60000
+GROUP BY 1, 2, 3, 4
+"""
+
+EVENT_TIME_PARSE_SQL = """
+WITH d AS (SELECT DISTINCT ON (sample_id) * FROM tps_samples),
+p AS (SELECT *, CASE WHEN regexp_full_match(dctime, '[0-9]{14}')
+                     THEN try_strptime(dctime, '%Y%m%d%H%M%S') - INTERVAL 8 HOUR END AS rec FROM d)
+SELECT sample_id, dctime, rec AS record_ts, strftime(rec + INTERVAL 8 HOUR, '%Y-%m-%d %H:%M:%S') AS record_local,
+       make_timestamp(event_ms * 1000) AS event_ts, event_ms - epoch_ms(rec) AS skew_ms
+FROM p
+"""
+
+SERIES_PROFILE_SQL = _SERIES_SQL + """,
+m AS (SELECT syscode, groupcode, count(*) AS n, avg(value) AS mean, quantile_cont(value, 0.5) AS median
+      FROM series GROUP BY 1, 2),
+c AS (SELECT s.syscode, s.groupcode, avg(power(value - mean, 2)) AS m2, avg(power(value - mean, 3)) AS m3,
+             avg(power(value - mean, 4)) AS m4
+      FROM series s JOIN m USING (syscode, groupcode) GROUP BY 1, 2)
+SELECT syscode, groupcode, n, mean, median, sqrt(m2) AS sd,
+  CASE WHEN m2 = 0 THEN 0 ELSE m3 / power(m2, 1.5) END AS skewness,
+  CASE WHEN m2 = 0 THEN 0 ELSE m4 / power(m2, 2) - 3 END AS kurtosis
+FROM m JOIN c USING (syscode, groupcode)
+"""
+
+SLOT_BASELINES_SQL = _SERIES_SQL + """
+SELECT syscode, groupcode, strftime(window_start + INTERVAL 8 HOUR, '%H') AS slot, avg(value) AS avg_tps_win,
+       stddev_samp(value) AS stddev_tps_win, count(value) AS sample_cnt_win
+FROM series GROUP BY 1, 2, 3
+"""
+
+TPS_QUARTILES_SQL = _SERIES_SQL + """
+SELECT syscode, groupcode, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS q2,
+       quantile_cont(value, 0.75) AS q3
+FROM series GROUP BY 1, 2
+"""
+
+PEAK_TPS_WINDOWS_SQL = _SERIES_SQL + """
+SELECT syscode, groupcode, window_start, value AS peak FROM (
+  SELECT *, max(value) OVER (PARTITION BY syscode, groupcode) AS mx FROM series) WHERE value = mx
+"""
+
+BASELINE_DEVIATION_WINDOWS_SQL = _SERIES_SQL + """,
+b AS (SELECT syscode, groupcode, strftime(window_start + INTERVAL 8 HOUR, '%H') AS slot, avg(value) AS mean,
+             stddev_samp(value) AS deviation
+      FROM series WHERE window_start < TIMESTAMP '2026-03-09 00:00:00' GROUP BY 1, 2, 3)
+SELECT s.syscode, s.groupcode, s.window_start, b.slot, s.value, b.mean, b.deviation,
+       (s.value - b.mean) / b.deviation AS z
+FROM series s JOIN b ON s.syscode = b.syscode AND s.groupcode = b.groupcode
+  AND strftime(s.window_start + INTERVAL 8 HOUR, '%H') = b.slot
+WHERE s.window_start >= TIMESTAMP '2026-03-09 00:00:00' AND b.deviation > 0 AND s.value > b.mean + 3 * b.deviation
+"""
