@@ -542,3 +542,190 @@ def timeouts(events, within=5_000):
                 out.append({"user_id": u, "first_event_seq": e["event_seq"], "first_ts": e["ts_ms"],
                             "timeout_ts": deadline, "matched": matched})
     return out
+
+
+# ---- search ----
+
+def py_tokens(text):
+    import regex
+    return regex.findall(r"\p{Han}|[[\p{L}\p{Nd}]--\p{Han}]+", text.lower(), flags=regex.V1)
+
+
+def match_title(docs, query):
+    q = list(dict.fromkeys(py_tokens(query)))
+    out = []
+    for d in docs:
+        toks = set(py_tokens(d["title"]))
+        n = len([t for t in q if t in toks])
+        if n:
+            out.append({"product_id": d["product_id"], "title": d["title"], "matched": n})
+    return out
+
+
+def highlight_titles(docs, query, pre, post):
+    import regex
+    q = set(py_tokens(query))
+    out = []
+    for d in docs:
+        t = d["title"]
+        if not q & set(py_tokens(t)):
+            continue
+        pieces = regex.findall(r"\p{Han}|[[\p{L}\p{Nd}]--\p{Han}]+|[^\p{L}\p{Nd}\p{Han}]+", t, flags=regex.V1)
+        assert "".join(pieces) == t
+        out.append({"product_id": d["product_id"],
+                    "highlighted": "".join(pre + p + post if p.lower() in q else p for p in pieces)})
+    return out
+
+
+def osa(a, b):
+    d = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+    for i in range(len(a) + 1):
+        d[i][0] = i
+    for j in range(len(b) + 1):
+        d[0][j] = j
+    for i in range(1, len(a) + 1):
+        for j in range(1, len(b) + 1):
+            cost = 0 if a[i - 1] == b[j - 1] else 1
+            d[i][j] = min(d[i - 1][j] + 1, d[i][j - 1] + 1, d[i - 1][j - 1] + cost)
+            if i > 1 and j > 1 and a[i - 1] == b[j - 2] and a[i - 2] == b[j - 1]:
+                d[i][j] = min(d[i][j], d[i - 2][j - 2] + 1)
+    return d[len(a)][len(b)]
+
+
+def fuzzy(docs, term, edits):
+    out = []
+    for d in docs:
+        best = min((osa(t, term) for t in set(py_tokens(d["title"]))), default=None)
+        if best is not None and best <= edits:
+            out.append({"product_id": d["product_id"], "title": d["title"], "best_distance": best})
+    return out
+
+
+def bool_filter(docs):
+    out = []
+    for d in docs:
+        if "pro" in py_tokens(d["title"]) and d["category"] != "audio":
+            out.append({"product_id": d["product_id"], "title": d["title"], "category": d["category"],
+                        "price": d["price"], "should_hit": d["price"] is not None and d["price"] >= 1000})
+    return out
+
+
+FIELDS = ("title", "category", "price", "images")
+
+
+def apply_log(docs, changes):
+    state = {d["product_id"]: ({f: d[f] for f in FIELDS}, None) for d in docs}
+    for c in sorted(distinct_by(changes, "change_seq"), key=lambda c: c["change_seq"]):
+        pid = c["product_id"]
+        if c["op"] == "index":
+            state[pid] = ({f: c[f] for f in FIELDS}, c["change_seq"])
+        elif c["op"] == "update":
+            if pid in state:
+                doc = dict(state[pid][0])
+                for f in c["supplied"]:
+                    if f in FIELDS:
+                        doc[f] = c[f]
+                state[pid] = (doc, c["change_seq"])
+        elif c["op"] == "delete":
+            state.pop(pid, None)
+    return [{"product_id": k, **v[0], "last_seq": v[1]} for k, v in state.items()]
+
+
+# ---- ingestion ----
+
+def doc_id(m, obj):
+    g = obj.get
+    if g("id") is not None and g("windowStart") is not None:
+        return f"{as_text(g('id'))}_{as_text(g('name')) or ''}_{as_text(g('windowStart'))}"
+    if g("esId") is not None:
+        return as_text(g("esId"))
+    import hashlib
+    return hashlib.sha256(f"{m['topic']}:{m['log_partition']}:{m['log_offset']}".encode()).hexdigest()
+
+
+def route(kpidate, prefix="uops5_index"):
+    if kpidate is not None and re.fullmatch(r"[0-9]{8}", kpidate):
+        try:
+            d = dt.datetime.strptime(kpidate, "%Y%m%d")
+            return f"{prefix}_{d:%Y.%m.%d}"
+        except ValueError:
+            pass
+    return f"{prefix}_unknown"
+
+
+def complete_totals(messages):
+    groups = {}
+    for r in metrics(messages):
+        groups.setdefault((r["syscode"], r["groupcode"], r["first_dim"], r["kpidate"], r["window_start"]), []).append(r)
+    cols = ["syscode", "groupcode", "systemcase", "first_dim", "sec_dim", "kpidate", "window_start", "window_end",
+            "window_size", "window_interval", "metric_timestamp", "agg_time", "tps"]
+    out = []
+    for rows in groups.values():
+        rows.sort(key=lambda r: (r["arrival_ts"], r["log_partition"], r["log_offset"]))
+        totals = [r for r in rows if r["sec_dim"] == "TOTAL"]
+        if totals:
+            row = {c: totals[0][c] for c in cols}
+            row["supplied"] = True
+        else:
+            row = {c: rows[0][c] for c in cols}
+            row.update(sec_dim="TOTAL", window_interval=None, supplied=False,
+                       tps=sum(r["tps"] for r in rows if r["tps"] is not None))
+        row["route"] = route(row["kpidate"])
+        out.append(row)
+    return out
+
+
+def documents_ingest(messages):
+    best = {}
+    for r in metrics(messages):
+        obj = r["_obj"]
+        did = doc_id(r, obj)
+        ws = strict_int(obj.get("windowStart"))
+        ts = strict_int(obj.get("ts"))
+        doc = {"doc_id": did, **{k: r[k] for k in ("syscode", "groupcode", "systemcase", "first_dim", "sec_dim", "tps")},
+               "window_start": ws, "window_end": strict_int(obj.get("windowEnd")),
+               "window_start_raw": as_text(obj.get("windowStart")) if ws is None else None,
+               "ts": ts if ts is not None else ms(r["arrival_ts"])}
+        order = (r["arrival_ts"], r["log_partition"], r["log_offset"])
+        if did not in best or order > best[did][0]:
+            best[did] = (order, doc)
+    return [v[1] for v in best.values()]
+
+
+# ---- series statistics ----
+
+def series(samples, size=300_000):
+    out = {}
+    for s in samples:
+        k = (s["syscode"], s["groupcode"], s["event_ms"] - s["event_ms"] % size)
+        out[k] = out.get(k, 0) + (s["tps_60"] or 0)
+    by = {}
+    for (a, b, ws), v in out.items():
+        by.setdefault((a, b), []).append((ws, float(v)))
+    for v in by.values():
+        v.sort()
+    return by
+
+
+def quantile(sorted_vals, p):
+    pos = p * (len(sorted_vals) - 1)
+    lo = int(pos)
+    hi = min(lo + 1, len(sorted_vals) - 1)
+    return sorted_vals[lo] + (sorted_vals[hi] - sorted_vals[lo]) * (pos - lo)
+
+
+def best_run_sum(values):
+    best, cur = None, 0.0
+    for v in values:
+        cur = v if cur <= 0 else cur + v
+        cur = max(cur, v)
+        best = cur if best is None else max(best, cur)
+    return best
+
+
+def common_prefix(codes):
+    lo, hi = min(codes), max(codes)
+    i = 0
+    while i < min(len(lo), len(hi)) and lo[i] == hi[i]:
+        i += 1
+    return lo[:i]
