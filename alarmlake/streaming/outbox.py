@@ -1,0 +1,61 @@
+"""An append-only outbox for ``foreachBatch`` writers that survives replays without deleting files.
+
+Each micro-batch is written to ``<path>/batch=<id>/attempt=<uuid>``. A batch whose earlier
+attempt committed (has ``_SUCCESS``) is skipped on replay; readers take the first
+committed attempt of every batch, so a batch is delivered exactly once even if a
+writer died half-way. Rows should also carry a deterministic id so downstream
+consumers can drop repeats from at-least-once channels.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Outbox:
+    def __init__(self, path: str, fmt: str = "parquet"):
+        self.path = path.rstrip("/")
+        self.fmt = fmt
+
+    def _fs(self, spark: SparkSession):
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+    def committed_attempts(self, spark: SparkSession) -> dict[int, str]:
+        """Batch id -> folder of its first committed attempt."""
+        fs, jvm = self._fs(spark)
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        out: dict[int, str] = {}
+        if not fs.exists(root):
+            return out
+        for batch in fs.listStatus(root):
+            name = batch.getPath().getName()
+            if not name.startswith("batch="):
+                continue
+            done = [a for a in fs.listStatus(batch.getPath())
+                    if fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))]
+            if done:
+                first = min(done, key=lambda a: a.getModificationTime())
+                out[int(name.split("=", 1)[1])] = first.getPath().toString()
+        return out
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        if batch_id in self.committed_attempts(spark):
+            return
+        target = f"{self.path}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+        df.write.mode("errorifexists").format(self.fmt).save(target)
+
+    def read(self, spark: SparkSession, schema=None) -> DataFrame:
+        folders = list(self.committed_attempts(spark).values())
+        if not folders:
+            if schema is None:
+                raise ValueError(f"no committed batches in {self.path}")
+            return spark.createDataFrame([], schema)
+        reader = spark.read.format(self.fmt)
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.load(folders)
