@@ -6,19 +6,11 @@ time is still split over many tasks. Keys group nulls as one value.
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alarmlake.operators import ordered
 
-# The grouped fold below runs in Python workers; ship its code with the task so workers
-# need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 ALARM_KEY = ["syscode", "groupcode", "first_dim", "alarm_type"]
 ORDER = ["ts_ms", "alarm_seq"]
 BRANCH_TIMES = {3: 2, 5: 4, 10: 9}
@@ -42,17 +34,16 @@ def _runs(df: DataFrame, keys: list[str], breaks: F.Column, bucket_ms: int) -> D
 
     ``breaks`` may read ``_gap`` (ms since the previous alarm of the key, null for the
     first). Adds ``_run_start`` (ts of the run's first alarm), ``_pos`` (1-based place in
-    the run) and ``_idx``.
+    the run) and ``_idx``. Two scans: previous alarm and position, then run starts.
     """
     keyed = ordered.with_key_and_bucket(df, keys, "ts_ms", bucket_ms)
-    prev = ordered.previous_rows(keyed, ORDER, ["ts_ms"], 1)
+    prev = ordered.scan(keyed, ORDER, ["ts_ms"], 1, specs={"_idx": (F.lit(1), "sum")}, cut=False)
     prev = prev.withColumn("_gap", F.col("ts_ms") - F.get(F.col("_prev"), 0)["ts_ms"]).drop("_prev")
     prev = prev.withColumn("_new", F.col("_gap").isNull() | breaks)
     scanned = ordered.running(prev, ORDER, {
-        "_idx": (F.lit(1), "sum"),
         "_run_start": (F.when(F.col("_new"), F.col("ts_ms")), "max"),
+        "_run_idx": (F.when(F.col("_new"), F.col("_idx")), "max"),
     })
-    scanned = ordered.running(scanned, ORDER, {"_run_idx": (F.when(F.col("_new"), F.col("_idx")), "max")})
     return scanned.withColumn("_pos", F.col("_idx") - F.col("_run_idx") + 1)
 
 
@@ -75,83 +66,64 @@ def escalate_sustained(routed: DataFrame, bucket_ms: int = ordered.DEFAULT_BUCKE
         F.lit(1).alias("level"), (F.col("_f.ts_ms") - F.col("_run_start")).alias("duration_ms"))
 
 
-def _fold_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Non-overlapping firings over runs of consecutive candidate positions.
+def _fold_blocks(blocks: Column, n: Column) -> Column:
+    """Firings over a segment's blocks ``[s, e]`` of consecutive candidate positions, in order.
 
-    Each row is a block ``[s, e]`` of positions where an ``n``-alarm window fits the span.
     A firing at ``i`` needs ``i - n + 1`` after the previous firing, so within a block
-    firings fall every ``n`` positions from ``max(s, last + n)``.
+    firings fall every ``n`` positions from ``max(s, last + n)``. Returns an array of
+    ``(first, last)`` firing positions per block that fires; runs in the JVM.
     """
-    pdf = pdf.sort_values("s")
-    last = None
-    out = []
-    for seg, s, e, n in zip(pdf["seg"], pdf["s"], pdf["e"], pdf["n"]):
-        first = s if last is None else max(s, last + n)
-        if first <= e:
-            last = first + ((e - first) // n) * n
-            out.append((seg, s, first, last))
-    return pd.DataFrame(out, columns=["seg", "s", "first_fire", "last_fire"])
+    init = F.struct(F.lit(-(10 ** 18)).cast("long").alias("last"),
+                    F.array().cast("array<struct<first:bigint,last:bigint>>").alias("fires"))
+
+    def step(acc, b):
+        first = F.greatest(b["s"], acc["last"] + n)
+        last = first + F.floor((b["e"] - first) / n).cast("long") * n
+        fired = F.struct(last.alias("last"),
+                         F.array_append(acc["fires"], F.struct(first.alias("first"), last.alias("last"))).alias("fires"))
+        return F.when(first <= b["e"], fired).otherwise(acc)
+
+    return F.aggregate(blocks, init, step)["fires"]
 
 
 def escalate_bursts(alarms: DataFrame, tiers=BURST_TIERS, bucket_ms: int = ordered.DEFAULT_BUCKET_MS) -> DataFrame:
     """Bursts of ``n`` alarms within ``minutes``, per tier, without overlapping matches.
 
     Candidates (position ``i`` whose window ``i-n+1..i`` spans less than the tier's time)
-    come from a distributed scan. Consecutive candidate positions collapse to blocks, and
-    blocks far enough apart (``n`` or more positions) start independent segments; only
-    the block list of a segment is folded in Python.
+    come from one distributed scan for all tiers. Consecutive candidate positions collapse
+    to blocks; blocks ``n`` or more positions apart start independent segments, and each
+    segment's block list is folded left to right. A key that alarms without pause is one
+    block, so no group holds its events.
     """
-    results = []
     base = distinct_alarms(alarms).select(*ALARM_KEY, "alarm_seq", "ts_ms")
     max_n = max(n for n, _, _ in tiers)
     keyed = ordered.with_key_and_bucket(base, ALARM_KEY, "ts_ms", bucket_ms)
-    keyed = ordered.running(keyed, ORDER, {"_idx": (F.lit(1), "sum")})
-    keyed = ordered.previous_rows(keyed, ORDER, ["ts_ms"], max_n - 1).cache()
-    for n, minutes, level in tiers:
-        prev = F.col("_prev")
-        start_ts = F.try_element_at(prev, F.lit(-(n - 1)))["ts_ms"]
-        cand = keyed.where((F.size(prev) >= n - 1) & (F.col("ts_ms") - start_ts < minutes * 60_000)) \
-                    .withColumn("_first_ts", start_ts)
-        # blocks of consecutive candidate positions
-        cand_b = ordered.running(cand.drop("_prev"), ORDER, {"_crank": (F.lit(1), "sum")})
-        cand_b = cand_b.withColumn("_block", F.col("_idx") - F.col("_crank"))
-        blocks = cand_b.groupBy(*ALARM_KEY, "_block").agg(
-            F.min("_idx").alias("s"), F.max("_idx").alias("e"), F.min("ts_ms").alias("ts_ms"),
-            F.min("alarm_seq").alias("alarm_seq"))
-        blocks = ordered.with_key_and_bucket(blocks, ALARM_KEY, "ts_ms", bucket_ms)
-        blocks = ordered.previous_rows(blocks, ORDER, ["e"], 1)
-        blocks = blocks.withColumn("_newseg", F.get(F.col("_prev"), 0).isNull()
-                                   | (F.col("s") - F.get(F.col("_prev"), 0)["e"] >= n))
-        blocks = ordered.running(blocks, ORDER, {"seg": (F.when(F.col("_newseg"), F.col("s")), "max")})
-        folded = (blocks.select(*ALARM_KEY, "seg", "s", "e", F.lit(n).cast("long").alias("n"))
-                  .groupBy(*ALARM_KEY, "seg")
-                  .applyInPandas(lambda key, pdf: _fold_with_key(key, pdf),
-                                 schema=_fold_schema()))
-        fires = folded.select(*[F.col(f"k_{k}").alias(k) for k in ALARM_KEY],
-                              F.explode(F.sequence("first_fire", "last_fire", F.lit(n).cast("long"))).alias("_idx"))
-        fired = cand.alias("c").join(
-            fires.alias("f"),
-            [F.col(f"c.{k}").eqNullSafe(F.col(f"f.{k}")) for k in ALARM_KEY] + [F.col("c._idx") == F.col("f._idx")],
-            "left_semi")
-        results.append(fired.select(*ALARM_KEY, F.lit(level).alias("level"), F.col("_first_ts").alias("first_ts"),
-                                    F.col("ts_ms").alias("fire_ts"), F.col("alarm_seq").alias("fire_seq"),
-                                    F.lit(n).alias("count")))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
-
-
-def _fold_schema() -> str:
-    keys = ", ".join(f"k_{k} string" for k in ALARM_KEY)
-    return f"{keys}, seg long, s long, first_fire long, last_fire long"
-
-
-def _fold_with_key(key, pdf: pd.DataFrame) -> pd.DataFrame:
-    res = _fold_blocks(pdf[["seg", "s", "e", "n"]])
-    for i, k in enumerate(ALARM_KEY):
-        res.insert(i, f"k_{k}", key[i] if len(res) else pd.Series(dtype="object"))
-    return res[[f"k_{k}" for k in ALARM_KEY] + ["seg", "s", "first_fire", "last_fire"]]
+    keyed = ordered.scan(keyed, ORDER, ["ts_ms"], max_n - 1, specs={"_idx": (F.lit(1), "sum")}, cut=False)
+    tier_rows = F.array(*[F.struct(F.lit(n).cast("long").alias("n"), F.lit(m * 60_000).cast("long").alias("span"),
+                                   F.lit(level).alias("level")) for n, m, level in tiers])
+    cands = keyed.select(*ALARM_KEY, "alarm_seq", "ts_ms", "_idx", "_prev", F.explode(tier_rows).alias("_t"))
+    start_ts = F.try_element_at(F.col("_prev"), (F.lit(1) - F.col("_t.n")).cast("int"))["ts_ms"]
+    cands = cands.where((F.size("_prev") >= F.col("_t.n") - 1) & (F.col("ts_ms") - start_ts < F.col("_t.span")))
+    cands = cands.select(*ALARM_KEY, "alarm_seq", "ts_ms", "_idx", F.col("_t.n").alias("n"),
+                         F.col("_t.level").alias("level"), start_ts.alias("first_ts"))
+    tier_key = ALARM_KEY + ["level"]
+    ranked = ordered.with_key_and_bucket(cands, tier_key, "ts_ms", bucket_ms)
+    ranked = ordered.running(ranked, ORDER, {"_crank": (F.lit(1), "sum")})
+    blocks = ranked.groupBy(*tier_key, "n", (F.col("_idx") - F.col("_crank")).alias("_block")).agg(
+        F.min("_idx").alias("s"), F.max("_idx").alias("e"), F.min("ts_ms").alias("ts_ms"))
+    blocks = ordered.with_key_and_bucket(blocks, tier_key, "ts_ms", bucket_ms)
+    blocks = ordered.previous_rows(blocks, ["s"], ["e"], 1)
+    prev_e = F.get(F.col("_prev"), 0)["e"]
+    blocks = blocks.withColumn("_newseg", prev_e.isNull() | (F.col("s") - prev_e >= F.col("n")))
+    blocks = ordered.running(blocks, ["s"], {"_seg": (F.when(F.col("_newseg"), F.col("s")), "max")})
+    segments = blocks.groupBy(*tier_key, "n", "_seg").agg(F.sort_array(F.collect_list(F.struct("s", "e"))).alias("_b"))
+    spans = segments.select(*tier_key, "n", F.explode(_fold_blocks(F.col("_b"), F.col("n"))).alias("_f"))
+    fires = spans.select(*[F.col(k).alias("_f_" + k) for k in tier_key],
+                         F.explode(F.sequence("_f.first", "_f.last", F.col("n"))).alias("_f_idx"))
+    cond = [F.col(k).eqNullSafe(F.col("_f_" + k)) for k in tier_key] + [F.col("_idx") == F.col("_f_idx")]
+    fired = cands.join(fires, cond, "left_semi")
+    return fired.select(*ALARM_KEY, "level", "first_ts", F.col("ts_ms").alias("fire_ts"),
+                        F.col("alarm_seq").alias("fire_seq"), F.col("n").cast("int").alias("count"))
 
 
 def escalation_levels(sustained: DataFrame, bursts: DataFrame) -> DataFrame:
@@ -190,7 +162,7 @@ def state_changes(alarms: DataFrame, keys: list[str] = ("syscode", "groupcode",
     keys = list(keys)
     base = distinct_alarms(alarms).select("alarm_seq", *keys, col, "ts_ms")
     keyed = ordered.with_key_and_bucket(base, keys, "ts_ms", bucket_ms)
-    prev = ordered.previous_rows(keyed, ORDER, [col], 1)
+    prev = ordered.previous_rows(keyed, ORDER, [col], 1, cut=False)
     first = F.size("_prev") == 0
     changed = ~F.col(col).eqNullSafe(F.get(F.col("_prev"), 0)[col])
     return prev.where(first | changed).select("alarm_seq", *keys, col, "ts_ms")

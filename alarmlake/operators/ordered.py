@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from alarmlake.session import materialize
+
 KEY = "_key"
 BUCKET = "_bucket"
 DEFAULT_BUCKET_MS = 3_600_000
@@ -38,48 +40,66 @@ def _last_n(arr: Column, n: int) -> Column:
     return F.slice(arr, F.greatest(F.size(arr) - F.lit(n - 1), F.lit(1)), n)
 
 
-def previous_rows(df: DataFrame, order: list[str], cols: list[str], n: int, out: str = "_prev") -> DataFrame:
-    """Adds ``out``: the up to ``n`` previous rows of the key (``cols`` as structs), oldest first.
-
-    ``df`` must carry the key and bucket of :func:`with_key_and_bucket`; ``order`` must
-    sort rows uniquely and agree with the bucket order.
-    """
-    row = F.struct(*[F.col(c) for c in cols])
-    inside = F.collect_list(row).over(_within(order).rowsBetween(-n, -1))
-    ranked = df.withColumn("_rdesc", F.row_number().over(
-        Window.partitionBy(KEY, BUCKET).orderBy(*[F.col(c).desc() for c in order])))
-    tails = (ranked.where(F.col("_rdesc") <= n)
-             .groupBy(KEY, BUCKET)
-             .agg(F.sort_array(F.collect_list(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                                                      row.alias("_row")))).alias("_tail")))
-    tails = tails.select(KEY, BUCKET, F.transform("_tail", lambda x: x["_row"]).alias("_tail"))
-    carried = tails.select(
-        KEY, BUCKET,
-        _last_n(F.flatten(F.collect_list("_tail").over(_across().rowsBetween(-n, -1))), n).alias("_carry"))
-    joined = df.withColumn("_inside", inside).join(carried, [KEY, BUCKET], "left")
-    merged = F.when(F.col("_carry").isNull(), F.col("_inside")).otherwise(F.concat(F.col("_carry"), F.col("_inside")))
-    return joined.withColumn(out, _last_n(merged, n)).drop("_inside", "_carry")
-
+def scan(df: DataFrame, order: list[str], prev_cols: list[str] = (), n: int = 0,
+         specs: dict[str, tuple[Column, str]] | None = None, inclusive: bool = True,
+         out: str = "_prev", cut: bool = True) -> DataFrame:
+    """One distributed pass over each key's rows in ``order``.
 
-def running(df: DataFrame, order: list[str], specs: dict[str, tuple[Column, str]],
-            inclusive: bool = True) -> DataFrame:
-    """Adds running aggregates over the key's rows before the current one, and the current
-    one too when ``inclusive``.
+    Adds ``out`` (when ``n > 0``): the up to ``n`` previous rows of the key as structs of
+    ``prev_cols``, oldest first; and for each ``specs`` entry ``name: (expression, kind)``
+    with kind ``sum``, ``max`` or ``min``, the running aggregate over the key's rows before
+    the current one, and the current one too when ``inclusive`` (nulls ignored as in SQL).
 
-    ``specs`` maps an output name to ``(expression, kind)`` with kind ``sum``, ``max`` or
-    ``min``. Nulls are ignored as in the SQL aggregates.
+    ``df`` must carry the key and bucket of :func:`with_key_and_bucket`; ``order`` must
+    sort rows uniquely and agree with the bucket order. Rows are partitioned once by
+    ``(key, bucket)``; the per-bucket summary (last ``n`` rows, bucket totals) is built
+    from the same partitions, carried forward over earlier buckets, and joined back.
+    With ``cut`` the partitioned input is checkpointed first, so nested scans do not
+    multiply the upstream plan; a scan straight over a table read can skip it.
     """
+    specs = specs or {}
     funcs = {"sum": F.sum, "max": F.max, "min": F.min}
-    w = _within(order).rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
-    out = df
+    # every branch below reads the same materialized, (key, bucket)-partitioned rows
+    part = df.repartition(KEY, BUCKET)
+    if cut:
+        part = materialize(part)
+    w = _within(order)
+    cols = []
+    if n:
+        row = F.struct(*[F.col(c) for c in prev_cols])
+        cols.append(F.collect_list(row).over(w.rowsBetween(-n, -1)).alias("_inside"))
+        cols.append(F.row_number().over(Window.partitionBy(KEY, BUCKET).orderBy(*[F.col(c).desc() for c in order]))
+                    .alias("_rdesc"))
+    frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    for name, (expr, kind) in specs.items():
+        cols.append(funcs[kind](expr).over(frame).alias(f"_in_{name}"))
+    windowed = part.select("*", *cols)
+
+    aggs = []
+    if n:
+        tail_row = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+                            F.struct(*[F.col(c) for c in prev_cols]).alias("_row"))
+        aggs.append(F.sort_array(F.collect_list(F.when(F.col("_rdesc") <= n, tail_row))).alias("_tail"))
     for name, (expr, kind) in specs.items():
-        out = out.withColumn(f"_in_{name}", funcs[kind](expr).over(w))
-    summary = df.groupBy(KEY, BUCKET).agg(*[funcs[kind](expr).alias(f"_b_{name}")
-                                             for name, (expr, kind) in specs.items()])
+        aggs.append(funcs[kind](expr).alias(f"_b_{name}"))
+    summary = windowed.groupBy(KEY, BUCKET).agg(*aggs)
+    carry_cols = []
+    if n:
+        tails = F.transform("_tail", lambda x: x["_row"])
+        carry_cols.append(_last_n(F.flatten(F.collect_list(tails).over(_across().rowsBetween(-n, -1))), n)
+                          .alias("_carry"))
     before = _across().rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(KEY, BUCKET, *[funcs[kind](F.col(f"_b_{name}")).over(before).alias(f"_c_{name}")
-                                            for name, (expr, kind) in specs.items()])
-    out = out.join(summary, [KEY, BUCKET], "left")
+    for name, (expr, kind) in specs.items():
+        carry_cols.append(funcs[kind](F.col(f"_b_{name}")).over(before).alias(f"_c_{name}"))
+    carried = summary.select(KEY, BUCKET, *carry_cols)
+
+    result = windowed.join(carried, [KEY, BUCKET], "left")
+    drops = []
+    if n:
+        merged = F.when(F.col("_carry").isNull(), F.col("_inside")) \
+                  .otherwise(F.concat(F.col("_carry"), F.col("_inside")))
+        result = result.withColumn(out, _last_n(merged, n))
+        drops += ["_inside", "_carry", "_rdesc"]
     for name, (_, kind) in specs.items():
         inside, carry = F.col(f"_in_{name}"), F.col(f"_c_{name}")
         if kind == "sum":
@@ -88,8 +108,21 @@ def running(df: DataFrame, order: list[str], specs: dict[str, tuple[Column, str]
             value = F.greatest(inside, carry)
         else:
             value = F.least(inside, carry)
-        out = out.withColumn(name, value).drop(f"_in_{name}", f"_c_{name}")
-    return out
+        result = result.withColumn(name, value)
+        drops += [f"_in_{name}", f"_c_{name}"]
+    return result.drop(*drops)
+
+
+def previous_rows(df: DataFrame, order: list[str], cols: list[str], n: int, out: str = "_prev",
+                  cut: bool = True) -> DataFrame:
+    """Adds ``out``: the up to ``n`` previous rows of the key (``cols`` as structs), oldest first."""
+    return scan(df, order, cols, n, out=out, cut=cut)
+
+
+def running(df: DataFrame, order: list[str], specs: dict[str, tuple[Column, str]],
+            inclusive: bool = True, cut: bool = True) -> DataFrame:
+    """Adds running aggregates (see :func:`scan`)."""
+    return scan(df, order, specs=specs, inclusive=inclusive, cut=cut)
 
 
 def global_positions(df: DataFrame, order: list[Column], out: str = "position", partitions: int | None = None) -> DataFrame:
@@ -100,15 +133,12 @@ def global_positions(df: DataFrame, order: list[Column], out: str = "position",
     its partition plus the row count of all earlier partitions (a table with one row per
     partition). ``order`` must be a total order (end with a unique column).
     """
-    from alarmlake.session import checkpoint_dir
-
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     laid = laid.withColumn("_part", F.spark_partition_id()) \
                .withColumn("_in_part", F.monotonically_increasing_id())
-    laid = laid.checkpoint(eager=True)
+    laid = materialize(laid)
     counts = laid.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_in_part").alias("_base"))
     offsets = counts.select("_part", "_base", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_off"))
     numbered = laid.join(F.broadcast(offsets), "_part")

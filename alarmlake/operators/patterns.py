@@ -28,7 +28,7 @@ def consecutive(events: DataFrame, key: str = "user_id", ts: str = "ts_ms", seq:
     """
     cond = F.coalesce(F.col("event_type") == "fail", F.lit(False)) if cond is None else F.coalesce(cond, F.lit(False))
     base = _ordered_events(events, key, ts, seq, bucket_ms).withColumn("_ok", cond)
-    prev = ordered.previous_rows(base, [ts, seq], [ts, seq, "_ok"], n - 1)
+    prev = ordered.previous_rows(base, [ts, seq], [ts, seq, "_ok"], n - 1, cut=False)
     first = F.try_element_at(F.col("_prev"), F.lit(1))
     all_ok = F.col("_ok") & (F.size("_prev") == n - 1) & F.forall("_prev", lambda r: r["_ok"])
     hit = prev.where(all_ok & (F.col(ts) - first[ts] < within_ms))
@@ -51,7 +51,7 @@ def sequence_timeouts(events: DataFrame, key: str = "user_id", ts: str = "ts_ms"
     # following events: scan the reversed order (negated time and sequence)
     rev = base.withColumn("_nts", -F.col(ts)).withColumn("_nseq", -F.col(seq))
     rev = rev.withColumn(ordered.BUCKET, F.floor(F.col("_nts") / F.lit(bucket_ms)))
-    nxt = ordered.previous_rows(rev, ["_nts", "_nseq"], [ts, "_ok"], n - 1, out="_next")
+    nxt = ordered.previous_rows(rev, ["_nts", "_nseq"], [ts, "_ok"], n - 1, out="_next", cut=False)
     nxt = nxt.where("_ok").withColumn("_next", F.reverse("_next"))  # nearest first
     deadline = F.col(ts) + F.lit(within_ms)
 

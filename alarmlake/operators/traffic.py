@@ -26,7 +26,7 @@ def with_lateness(samples: DataFrame, delay_ms: int = 10_000, size_ms: int = 300
     keyed = samples.withColumn("_arrival_ms", arrival_ms)
     keyed = ordered.with_key_and_bucket(keyed, [], "_arrival_ms", bucket_ms)
     scanned = ordered.running(keyed, ["_arrival_ms", "sample_id"], {"_seen": (F.col("event_ms"), "max")},
-                              inclusive=False)
+                              inclusive=False, cut=False)
     out = scanned.withColumn("watermark_ms", F.col("_seen") - F.lit(delay_ms)) \
                  .withColumn("window_end", epoch_floor(F.col("event_ms"), size_ms) + F.lit(size_ms))
     out = out.withColumn("late", F.coalesce(F.col("window_end") <= F.col("watermark_ms"), F.lit(False)))

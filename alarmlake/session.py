@@ -28,7 +28,8 @@ BROADCAST_MAX_ROWS = 2_000_000
 def build_session(master: str | None = None, app_name: str = "alarmlake",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create or fetch a session with the library's settings and no web UI."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     if master:
         builder = builder.master(master)
     for key, value in SESSION_DEFAULTS.items():
@@ -70,6 +71,18 @@ def state_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_dir(spark), *parts)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` to the shared checkpoint folder and returns it with lineage cut.
+
+    Used where one intermediate feeds several branches of a plan, so it is computed once
+    and a lost executor does not force recomputing the whole upstream plan.
+    """
+    if df.isStreaming:
+        return df
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark a derived lookup table for broadcast only after counting it.
 

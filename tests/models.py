@@ -643,7 +643,7 @@ def doc_id(m, obj):
     return hashlib.sha256(f"{m['topic']}:{m['log_partition']}:{m['log_offset']}".encode()).hexdigest()
 
 
-def route(kpidate, prefix="uops5_index"):
+def day_route(kpidate, prefix="uops5_index"):
     if kpidate is not None and re.fullmatch(r"[0-9]{8}", kpidate):
         try:
             d = dt.datetime.strptime(kpidate, "%Y%m%d")
@@ -670,7 +670,7 @@ def complete_totals(messages):
             row = {c: rows[0][c] for c in cols}
             row.update(sec_dim="TOTAL", window_interval=None, supplied=False,
                        tps=sum(r["tps"] for r in rows if r["tps"] is not None))
-        row["route"] = route(row["kpidate"])
+        row["route"] = day_route(row["kpidate"])
         out.append(row)
     return out
 

@@ -50,7 +50,7 @@ def test_coerce_window_epochs(spark, root):
 
 def test_daily_routes(spark, root):
     expected = [{"topic": r["topic"], "log_partition": r["log_partition"], "log_offset": r["log_offset"],
-                 "kpidate": r["kpidate"], "route": models.route(r["kpidate"])}
+                 "kpidate": r["kpidate"], "route": models.day_route(r["kpidate"])}
                 for r in models.metrics(rows_of(root, "metric_messages"))]
     assert_same(ingest.daily_routes(spark, root), expected)
 
