@@ -88,8 +88,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
     Lookup tables here are built from snapshot and rule logs whose size follows the number
     of services, not the event volume, but that is still checked: above ``max_rows`` the
-    table is returned unmarked and the join runs as a shuffle join.
+    table is returned unmarked and the join runs as a shuffle join. Batch tables are
+    materialized first, so the count and the join read the same computed rows.
     """
     if df.isStreaming:
         return df
+    df = materialize(df)  # computed once for both the count and the join
     return F.broadcast(df) if df.count() <= max_rows else df

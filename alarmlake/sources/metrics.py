@@ -46,6 +46,18 @@ def topic_values(messages: DataFrame) -> DataFrame:
     return dedupe_positions(out)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robins rows over the cluster's cores when a scan yields fewer splits than cores.
+
+    JSON parsing is CPU-bound; a small or single-row-group file would otherwise be parsed
+    by one task. Large inputs already have more splits than cores and are left alone.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def dedupe_positions(df: DataFrame) -> DataFrame:
     """One row per record position; a record delivered twice is an identical copy."""
     if df.isStreaming:
@@ -54,9 +66,14 @@ def dedupe_positions(df: DataFrame) -> DataFrame:
 
 
 def with_payload(messages: DataFrame, payload: str = "payload") -> DataFrame:
-    """Adds ``_ok`` (payload is a JSON object) and ``_p`` (its fields as text)."""
-    return messages.withColumn("_ok", F.coalesce(is_json_object(F.col(payload)), F.lit(False))) \
-                   .withColumn("_p", F.from_json(F.col(payload), PAYLOAD_SCHEMA))
+    """Adds ``_ok`` (payload is a JSON object) and ``_p`` (its fields as text).
+
+    Both come out of a one-row generator: the optimizer cannot push later filters below
+    it, so each payload is parsed once instead of once per field a filter mentions.
+    """
+    parsed = F.struct(F.coalesce(is_json_object(F.col(payload)), F.lit(False)).alias("_ok"),
+                      F.from_json(F.col(payload), PAYLOAD_SCHEMA).alias("_p"))
+    return messages.select("*", F.inline(F.array(parsed)))
 
 
 def typed_columns() -> list:
@@ -77,7 +94,7 @@ def parse_messages(messages: DataFrame, dedupe: bool = True, keep: tuple = ()) -
 
     ``keep`` names extra input columns to carry along (for example ``payload``).
     """
-    src = dedupe_positions(messages) if dedupe else messages
+    src = dedupe_positions(messages) if dedupe else spread(messages)
     parsed = with_payload(src).where("_ok")
     return parsed.select(*POSITION, "arrival_ts", *typed_columns(), *keep)
 
