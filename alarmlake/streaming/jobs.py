@@ -74,15 +74,20 @@ def run_with_refresh(start: Callable[[], StreamingQuery], every_s: float, rounds
 
 def total_driven_alarm_stream(messages: DataFrame, threshold_rules_loader: Callable[[], DataFrame],
                               outbox_path: str, checkpoint: str, trigger: dict | None = None,
-                              watermark: str = "5 seconds") -> StreamingQuery:
+                              watermark: str = METRIC_LATENESS) -> StreamingQuery:
     """TOTAL-driven alarms with event time ``window_end``.
 
+    The default lateness keeps a window open as long as late rows can still arrive, so
+    every row counts; a shorter one trades completeness for earlier alarms.
+
     The stream aggregates each window key (largest supplied total, detail list); each
     micro-batch joins the rules as read at that moment (``threshold_rules_loader``), so
     rule changes are seen while running, and writes firing windows to an outbox.
     """
-    rows = msg.parse_messages(messages).dropna(subset=["window_start", "window_end", "first_dim"])
+    rows = msg.parse_messages(messages, dedupe=False).dropna(subset=["window_start", "window_end", "first_dim"])
     rows = rows.withColumn("_end_ts", F.timestamp_millis("window_end")).withWatermark("_end_ts", watermark)
+    # a record read twice has the same event time, so its copies meet in this state
+    rows = rows.dropDuplicates([*msg.POSITION, "_end_ts"])
     is_total = F.coalesce(F.col("sec_dim") == "TOTAL", F.lit(False))
     grouped = rows.groupBy(*alarms.WINDOW_KEY, F.window("_end_ts", "1 second").alias("_w")).agg(
         F.max(F.when(is_total, F.col("tps"))).alias("_top_total"),
@@ -179,8 +184,8 @@ def complete_totals_stream(messages: DataFrame, out_path: str, checkpoint: str,
     it by ``lateness``. Rows without a window start have no event time and are not
     emitted by the stream (the batch job covers them).
     """
-    rows = msg.parse_messages(messages).withColumn("_ws", F.timestamp_millis("window_start")) \
-        .withWatermark("_ws", lateness)
+    rows = msg.parse_messages(messages, dedupe=False).withColumn("_ws", F.timestamp_millis("window_start")) \
+        .withWatermark("_ws", lateness).dropDuplicates([*msg.POSITION, "_ws"])
     totals = ingest.complete_totals(rows, keys=("syscode", "groupcode", "first_dim", "kpidate", "_ws"))
     docs = totals.select("route", F.to_json(F.struct(*[c for c in totals.columns if c not in ("route",)]))
                          .alias("doc"))

@@ -85,3 +85,134 @@ def test_outbox_skips_committed_batches(spark, scratch):
     box.write(df, 0)  # a replayed batch
     box.write(df, 1)
     assert box.read(spark).count() == 6
+
+
+def _closing_runs(spark, table, src, start_query, order_col, key_col, make_sentinel):
+    """Feeds two far-future sentinel rows in separate runs so event-time timers fire."""
+    last = table.agg(F.max(order_col)).first()[0]
+    for k in (1, 2):
+        make_sentinel(table, last, k).write.mode("append").parquet(src)
+        jobs.wait_all([start_query()])
+
+
+def test_alarm_lifecycle_stream_equals_batch(spark, scratch):
+    from alarmlake.operators import escalation
+    from alarmlake.streaming.stateful import alarm_lifecycle_stream
+    src, out, ck = (os.path.join(scratch, x) for x in ("in", "out", "ck"))
+    table, step = _split_source(spark, "alarm_events", src, "ts_ms")
+
+    def run():
+        stream = spark.readStream.schema(table.schema).parquet(src)
+        return jobs._start(alarm_lifecycle_stream(stream), out, ck, None)
+    for i in range(2):
+        step(i)
+        jobs.wait_all([run()])
+
+    def sentinel(t, last, k):
+        return t.limit(1).withColumn("syscode", F.lit("SENTINEL")).withColumn("ts_ms", F.lit(last + k * 86_400_000)) \
+                .withColumn("alarm_seq", F.lit(-k).cast("long"))
+    _closing_runs(spark, table, src, run, "ts_ms", "syscode", sentinel)
+    got = spark.read.parquet(out).where(F.col("syscode") != "SENTINEL")
+    want = escalation.alarm_lifecycle(table)
+    assert as_bag(got.collect(), want.columns) == as_bag(want.collect(), want.columns)
+
+
+def test_login_failure_stream_equals_batch(spark, scratch):
+    from alarmlake.plans import patterns
+    from alarmlake.streaming.stateful import consecutive_stream
+    src, out, ck = (os.path.join(scratch, x) for x in ("in", "out", "ck"))
+    table, step = _split_source(spark, "login_events", src, "ts_ms", parts=3)
+    for i in range(3):
+        step(i)
+        stream = spark.readStream.schema(table.schema).parquet(src)
+        jobs.wait_all([jobs._start(consecutive_stream(stream), out, ck, None)])
+    got = spark.read.parquet(out)
+    want = patterns.login_failure_alerts(spark, ROOT)
+    assert as_bag(got.collect(), want.columns) == as_bag(want.collect(), want.columns)
+
+
+def _replay_twice(spark, scratch, name, start_query, order_col="log_offset"):
+    src = os.path.join(scratch, "in")
+    table, step = _split_source(spark, name, src, order_col)
+    for i in range(2):
+        step(i)
+        stream = spark.readStream.schema(table.schema).parquet(src)
+        jobs.wait_all(start_query(stream))
+    return table, src
+
+
+def test_route_by_day_stream_equals_batch(spark, scratch):
+    from alarmlake.plans import ingest
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    _replay_twice(spark, scratch, "metric_messages", lambda s: [jobs.route_by_day_stream(s, out, ck)])
+    got = spark.read.parquet(out)
+    want = ingest.route_metrics_by_day(spark, ROOT)
+    assert as_bag(got.collect(), want.columns) == as_bag(want.collect(), want.columns)
+
+
+def test_document_ingest_stream_replays_to_same_collection(spark, scratch):
+    from alarmlake.plans import ingest
+    out, ck = os.path.join(scratch, "docs"), os.path.join(scratch, "ck")
+    run = lambda s: [jobs.document_ingest_stream(s, out, ck, trigger={"availableNow": True})]
+    table, src = _replay_twice(spark, scratch, "metric_messages", run)
+    # the same records delivered again under a new file change nothing
+    read_table(spark, ROOT, "metric_messages").limit(500).write.mode("append").parquet(src)
+    jobs.wait_all(run(spark.readStream.schema(table.schema).parquet(src)))
+    got = jobs.keyed_collection(spark, out)
+    want = ingest.metric_documents_ingest(spark, ROOT)
+    assert as_bag(got.collect(), want.columns) == as_bag(want.collect(), want.columns)
+
+
+def test_total_driven_alarm_stream_equals_batch(spark, scratch):
+    from alarmlake.plans import alarms
+    box, ck = os.path.join(scratch, "box"), os.path.join(scratch, "ck")
+    loader = lambda: read_table(spark, ROOT, "threshold_rules")
+    run = lambda s: [jobs.total_driven_alarm_stream(s, loader, box, ck, watermark="2 days")]
+    table, src = _replay_twice(spark, scratch, "metric_messages", run)
+    real = table.where(F.col("payload").startswith('{"aggTime"')).limit(1)
+    for k in (1, 2):
+        far = F.lit(4_000_000_000_000 + k * 86_400_000 * 10)
+        payload = F.regexp_replace("payload", r'"windowEnd":[0-9]+', F.concat(F.lit('"windowEnd":'), far.cast("string")))
+        real.withColumn("payload", payload).withColumn("log_offset", F.lit(-k).cast("long")) \
+            .write.mode("append").parquet(src)
+        jobs.wait_all(run(spark.readStream.schema(table.schema).parquet(src)))
+    got = Outbox(box).read(spark).where(F.col("window_end") < 4_000_000_000_000)
+    want = alarms.total_driven_alarms(spark, ROOT)
+    assert as_bag(got.collect(), want.columns) == as_bag(want.collect(), want.columns)
+
+
+def test_tumbling_and_coarser_streams_run(spark, scratch):
+    five, fifteen = os.path.join(scratch, "five"), os.path.join(scratch, "fifteen")
+    ck = os.path.join(scratch, "ck")
+    table = read_table(spark, ROOT, "tps_samples")
+    src = os.path.join(scratch, "in")
+    table.write.parquet(src)
+    q = jobs.tumbling_stream(spark.readStream.schema(table.schema).parquet(src), five, ck + "/5")
+    jobs.wait_all([q])
+    assert jobs.progress_rows_dropped(q) >= 0
+    first = spark.read.parquet(five)
+    assert first.count() > 0 and set(first.columns) >= {"key", "value", "total_tps"}
+    q2 = jobs.coarser_stream(spark.readStream.schema(first.schema).parquet(five), fifteen, ck + "/15")
+    jobs.wait_all([q2])
+    # every 15-minute total is a sum of 5-minute totals of the same keys
+    assert spark.read.parquet(fifteen).agg(F.sum("total_tps")).first()[0] <= first.agg(F.sum("total_tps")).first()[0]
+
+
+def test_complete_totals_stream_writes_routed_documents(spark, scratch):
+    from alarmlake.plans import ingest
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    run = lambda s: [jobs.complete_totals_stream(s, out, ck, lateness="400 days")]
+    table, src = _replay_twice(spark, scratch, "metric_messages", run)
+    real = table.where(F.col("payload").startswith('{"aggTime"')).limit(1)
+    for k in (1, 2):
+        far = F.lit(40_000_000_000_000 + k * 86_400_000 * 1000)
+        payload = F.regexp_replace("payload", r'"windowStart":[0-9]+', F.concat(F.lit('"windowStart":'), far.cast("string")))
+        real.withColumn("payload", payload).withColumn("log_offset", F.lit(-k).cast("long")) \
+            .write.mode("append").parquet(src)
+        jobs.wait_all(run(spark.readStream.schema(table.schema).parquet(src)))
+    docs = spark.read.text(out)
+    got = docs.select(F.from_json("value", "syscode string, first_dim string, window_start long, tps long").alias("d")) \
+              .where(F.col("d.window_start") < 40_000_000_000_000).select("d.*")
+    want = ingest.complete_totals_daily(spark, ROOT).where(F.col("window_start").isNotNull()) \
+                 .select("syscode", "first_dim", "window_start", "tps")
+    assert as_bag(got.collect(), want.columns) == as_bag(want.collect(), want.columns)
