@@ -23,12 +23,6 @@ def distinct_alarms(alarms: DataFrame) -> DataFrame:
     return alarms.dropDuplicates(["alarm_seq"])
 
 
-def _indexed(df: DataFrame, keys: list[str], bucket_ms: int) -> DataFrame:
-    """Adds ``_idx``, the 1-based position of the row within its key."""
-    keyed = ordered.with_key_and_bucket(df, keys, "ts_ms", bucket_ms)
-    return ordered.running(keyed, ORDER, {"_idx": (F.lit(1), "sum")})
-
-
 def _runs(df: DataFrame, keys: list[str], breaks: F.Column, bucket_ms: int) -> DataFrame:
     """Splits each key's sequence into runs; ``breaks`` is true where a new run starts.
 

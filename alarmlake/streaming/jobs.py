@@ -9,7 +9,6 @@ the next unread input.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -207,6 +206,3 @@ def progress_rows_dropped(query: StreamingQuery) -> int:
             total += (op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark)
     return total
 
-
-def now_ms() -> int:
-    return int(time.time() * 1000)

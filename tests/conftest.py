@@ -1,14 +1,11 @@
 import datetime
 import math
 import os
-import sys
 
 import pyarrow.parquet as pq
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from alarmlake.session import build_session  # noqa: E402
+from alarmlake.session import build_session
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 # The small generated scale and the copy with nulls, repeated rows and repeated keys.

@@ -153,7 +153,8 @@ def test_route_by_day_stream_equals_batch(spark, scratch):
 def test_document_ingest_stream_replays_to_same_collection(spark, scratch):
     from alarmlake.plans import ingest
     out, ck = os.path.join(scratch, "docs"), os.path.join(scratch, "ck")
-    run = lambda s: [jobs.document_ingest_stream(s, out, ck, trigger={"availableNow": True})]
+    def run(s):
+        return [jobs.document_ingest_stream(s, out, ck, trigger={"availableNow": True})]
     table, src = _replay_twice(spark, scratch, "metric_messages", run)
     # the same records delivered again under a new file change nothing
     read_table(spark, ROOT, "metric_messages").limit(500).write.mode("append").parquet(src)
@@ -166,8 +167,11 @@ def test_document_ingest_stream_replays_to_same_collection(spark, scratch):
 def test_total_driven_alarm_stream_equals_batch(spark, scratch):
     from alarmlake.plans import alarms
     box, ck = os.path.join(scratch, "box"), os.path.join(scratch, "ck")
-    loader = lambda: read_table(spark, ROOT, "threshold_rules")
-    run = lambda s: [jobs.total_driven_alarm_stream(s, loader, box, ck, watermark="2 days")]
+    def loader():
+        return read_table(spark, ROOT, "threshold_rules")
+
+    def run(s):
+        return [jobs.total_driven_alarm_stream(s, loader, box, ck, watermark="2 days")]
     table, src = _replay_twice(spark, scratch, "metric_messages", run)
     real = table.where(F.col("payload").startswith('{"aggTime"')).limit(1)
     for k in (1, 2):
@@ -201,7 +205,8 @@ def test_tumbling_and_coarser_streams_run(spark, scratch):
 def test_complete_totals_stream_writes_routed_documents(spark, scratch):
     from alarmlake.plans import ingest
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    run = lambda s: [jobs.complete_totals_stream(s, out, ck, lateness="400 days")]
+    def run(s):
+        return [jobs.complete_totals_stream(s, out, ck, lateness="400 days")]
     table, src = _replay_twice(spark, scratch, "metric_messages", run)
     real = table.where(F.col("payload").startswith('{"aggTime"')).limit(1)
     for k in (1, 2):
