@@ -221,3 +221,44 @@ def test_complete_totals_stream_writes_routed_documents(spark, scratch):
     want = ingest.complete_totals_daily(spark, ROOT).where(F.col("window_start").isNotNull()) \
                  .select("syscode", "first_dim", "window_start", "tps")
     assert as_bag(got.collect(), want.columns) == as_bag(want.collect(), want.columns)
+
+
+def test_escalation_levels_stream_equals_batch(spark, scratch):
+    from alarmlake.operators import config
+    from alarmlake.plans import alarms
+    from alarmlake.streaming.stateful import escalation_levels_stream
+    src, out, ck = (os.path.join(scratch, x) for x in ("in", "out", "ck"))
+    table, step = _split_source(spark, "alarm_events", src, "ts_ms", parts=3)
+    changes = read_table(spark, ROOT, "config_changes")
+    services = table.select("syscode", "groupcode").distinct()
+    branches = config.route_by_rule(services, changes).select("syscode", "groupcode", "minutes")
+    for i in range(3):
+        step(i)
+        stream = spark.readStream.schema(table.schema).parquet(src)
+        jobs.wait_all([jobs._start(escalation_levels_stream(stream, branches), out, ck, None)])
+    got = spark.read.parquet(out)
+    want = alarms.escalation_levels(spark, ROOT)
+    assert as_bag(got.collect(), want.columns) == as_bag(want.collect(), want.columns)
+
+
+def test_login_timeouts_stream_equals_batch(spark, scratch):
+    from alarmlake.plans import patterns
+    from alarmlake.streaming.stateful import sequence_timeouts_stream
+    src, out, ck = (os.path.join(scratch, x) for x in ("in", "out", "ck"))
+    table, step = _split_source(spark, "login_events", src, "ts_ms", parts=2)
+
+    def run():
+        stream = spark.readStream.schema(table.schema).parquet(src)
+        return jobs._start(sequence_timeouts_stream(stream), out, ck, None)
+    for i in range(2):
+        step(i)
+        jobs.wait_all([run()])
+    last = table.agg(F.max("ts_ms")).first()[0]
+    for k in (1, 2):
+        table.limit(1).withColumn("user_id", F.lit("SENTINEL")).withColumn("ts_ms", F.lit(last + k * 86_400_000)) \
+             .withColumn("event_seq", F.lit(-k).cast("long")).withColumn("event_type", F.lit("success")) \
+             .write.mode("append").parquet(src)
+        jobs.wait_all([run()])
+    got = spark.read.parquet(out).where(F.col("user_id") != "SENTINEL")
+    want = patterns.login_failure_timeouts(spark, ROOT)
+    assert as_bag(got.collect(), want.columns) == as_bag(want.collect(), want.columns)
