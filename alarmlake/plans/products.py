@@ -120,6 +120,11 @@ def unknown_update_ids(spark: SparkSession, root: str) -> DataFrame:
     return documents.unknown_ids(_docs(spark, root), _changes(spark, root, "update"))
 
 
+def updates_to_absent_products(spark: SparkSession, root: str) -> DataFrame:
+    """Update changes that find no product when the change log is applied in sequence order."""
+    return documents.updates_to_absent(_docs(spark, root), _changes(spark, root))
+
+
 def delete_products(spark: SparkSession, root: str) -> DataFrame:
     """Products not deleted by id."""
     return documents.delete_ids(_docs(spark, root), _changes(spark, root, "delete")).select(*DOC_COLUMNS)

@@ -90,13 +90,16 @@ def typed_columns() -> list:
 
 
 def parse_messages(messages: DataFrame, dedupe: bool = True, keep: tuple = ()) -> DataFrame:
-    """Typed metric rows from raw records; records whose payload is not a JSON object are absent.
+    """Typed metric rows from raw records, one per position; records whose payload is not a
+    JSON object are absent.
 
     ``keep`` names extra input columns to carry along (for example ``payload``).
     """
-    src = dedupe_positions(messages) if dedupe else spread(messages)
-    parsed = with_payload(src).where("_ok")
-    return parsed.select(*POSITION, "arrival_ts", *typed_columns(), *keep)
+    parsed = with_payload(spread(messages)).where("_ok")
+    rows = parsed.select(*POSITION, "arrival_ts", *typed_columns(), *keep)
+    # Copies of a record parse alike, so de-duplicating after parsing gives the same rows
+    # while the shuffle carries only the typed columns a job keeps, not the raw payload.
+    return dedupe_positions(rows) if dedupe else rows
 
 
 def rejected_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -67,3 +67,30 @@ def test_metrics_to_json_documents_round_trip(spark, root):
 
 def test_complete_totals_daily(spark, root):
     assert_same(ingest.complete_totals_daily(spark, root), models.complete_totals(rows_of(root, "metric_messages")))
+
+
+def test_change_reports(spark, root):
+    docs, changes = rows_of(root, "product_docs"), models.distinct_by(rows_of(root, "doc_changes"), "change_seq")
+    known = {d["product_id"] for d in docs}
+    want = {c["product_id"] for c in changes if c["op"] == "update"} - known
+    assert {r.product_id for r in products.unknown_update_ids(spark, root).collect()} == want
+    present = set(known)
+    absent = []
+    for c in sorted(changes, key=lambda c: c["change_seq"]):
+        if c["op"] == "index":
+            present.add(c["product_id"])
+        elif c["op"] == "delete":
+            present.discard(c["product_id"])
+        elif c["product_id"] not in present:
+            absent.append((c["product_id"], c["change_seq"]))
+    got = sorted((r.product_id, r.change_seq) for r in products.updates_to_absent_products(spark, root).collect())
+    assert got == sorted(absent)
+
+
+def test_quarantined_metric_messages(spark, root):
+    from alarmlake.plans import novelty
+    msgs = rows_of(root, "metric_messages")
+    good = {(r["topic"], r["log_partition"], r["log_offset"]) for r in models.metrics(msgs)}
+    bad = {(m["topic"], m["log_partition"], m["log_offset"]) for m in msgs} - good
+    got = {(r.topic, r.log_partition, r.log_offset) for r in novelty.quarantined_metric_messages(spark, root).collect()}
+    assert got == bad
