@@ -27,3 +27,43 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def table_versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed versions (folders ``v=<n>`` with ``_SUCCESS``) of a versioned table, ascending."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("v=") and name[2:].isdigit():
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name[2:]))
+    return sorted(out)
+
+
+def write_new_version(df: DataFrame, root: str) -> str:
+    """Writes ``df`` as the next version of a versioned table and returns its folder.
+
+    Earlier versions, including one being read to compute ``df``, are never touched.
+    """
+    spark = df.sparkSession
+    versions = table_versions(spark, root)
+    target = os.path.join(root, f"v={(versions[-1] + 1) if versions else 1}")
+    df.write.mode("errorifexists").parquet(target)
+    return target
+
+
+def read_latest_version(spark: SparkSession, root: str) -> DataFrame:
+    """The newest committed version of a versioned table."""
+    versions = table_versions(spark, root)
+    if not versions:
+        raise FileNotFoundError(f"no committed version under {root}")
+    return spark.read.parquet(os.path.join(root, f"v={versions[-1]}"))

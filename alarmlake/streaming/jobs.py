@@ -9,6 +9,7 @@ the next unread input.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,15 +60,21 @@ def new_code_alert_stream(messages: DataFrame, rule_snapshots: DataFrame, histor
     return _start(records, outbox_path, checkpoint, trigger)
 
 
-def run_with_refresh(start: Callable[[], StreamingQuery], every_s: float, rounds: int | None = None) -> None:
-    """Runs a query, restarting it every ``every_s`` seconds so static sides (rule and history
-    snapshots) are read again; the checkpoint carries state and positions across restarts."""
+def run_with_refresh(start: Callable[[], StreamingQuery | list[StreamingQuery]], every_s: float,
+                     rounds: int | None = None) -> None:
+    """Runs queries, restarting them every ``every_s`` seconds so static sides (rule and
+    history snapshots) are read again; checkpoints carry state and positions across restarts."""
     n = 0
     while rounds is None or n < rounds:
-        q = start()
-        finished = q.awaitTermination(every_s)
-        if not finished:
-            q.stop()
+        started = start()
+        queries = started if isinstance(started, (list, tuple)) else [started]
+        deadline = time.monotonic() + every_s
+        for q in queries:
+            if not q.awaitTermination(max(0.0, deadline - time.monotonic())):
+                q.stop()
+        for q in queries:
+            if q.isActive:
+                q.stop()
         n += 1
 
 

@@ -262,3 +262,46 @@ def test_login_timeouts_stream_equals_batch(spark, scratch):
     got = spark.read.parquet(out).where(F.col("user_id") != "SENTINEL")
     want = patterns.login_failure_timeouts(spark, ROOT)
     assert as_bag(got.collect(), want.columns) == as_bag(want.collect(), want.columns)
+
+
+def test_change_log_result_is_written_as_a_new_version(spark, scratch):
+    from alarmlake.operators import documents
+    from alarmlake.sources.tables import read_latest_version, table_versions, write_new_version
+    root = os.path.join(scratch, "products")
+    write_new_version(read_table(spark, ROOT, "product_docs"), root)
+    current = read_latest_version(spark, root)
+    changes = documents.distinct_changes(read_table(spark, ROOT, "doc_changes"))
+    write_new_version(documents.apply_log(current, changes), root)
+    assert table_versions(spark, root) == [1, 2]
+    assert read_latest_version(spark, root).count() == documents.apply_log(
+        read_table(spark, ROOT, "product_docs"), changes).count()
+    assert spark.read.parquet(os.path.join(root, "v=1")).count() == read_table(spark, ROOT, "product_docs").count()
+
+
+def test_lines_stream_builds_keyed_documents(spark, scratch):
+    from alarmlake.streaming.io import read_lines
+    src, out, ck = (os.path.join(scratch, x) for x in ("lines", "docs", "ck"))
+    docs = read_table(spark, ROOT, "product_docs")
+    lines = docs.select(F.concat(F.col("product_id").cast("string"), F.lit(" "), F.col("title")).alias("value"))
+    lines.limit(100).coalesce(1).write.text(src)
+    jobs.wait_all([jobs.lines_stream(read_lines(spark, src), out, ck)])
+    lines.subtract(lines.limit(100)).coalesce(1).write.mode("append").text(src)
+    jobs.wait_all([jobs.lines_stream(read_lines(spark, src), out, ck)])
+    got = spark.read.parquet(out)
+    assert got.count() == got.select("doc_id").distinct().count() == docs.where(
+        F.split(F.rtrim(F.concat(F.col("product_id").cast("string"), F.lit(" "), F.col("title"))), " ").getItem(1)
+        .isNotNull()).count()
+
+
+def test_run_with_refresh_restarts_from_checkpoint(spark, scratch):
+    src, out, bad, ck = (os.path.join(scratch, x) for x in ("in", "parsed", "bad", "ck"))
+    table = read_table(spark, ROOT, "metric_messages")
+    table.write.parquet(src)
+
+    def start():
+        stream = spark.readStream.schema(table.schema).parquet(src)
+        return list(jobs.parse_stream(stream, out, bad, ck, trigger={"processingTime": "1 second"}))
+    jobs.run_with_refresh(start, every_s=8, rounds=2)
+    from alarmlake.plans import novelty
+    assert spark.read.parquet(out).count() == novelty.parse_metric_messages(spark, ROOT).count()
+    assert not spark.streams.active
