@@ -70,7 +70,7 @@ def run_with_refresh(start: Callable[[], StreamingQuery | list[StreamingQuery]],
         queries = started if isinstance(started, (list, tuple)) else [started]
         deadline = time.monotonic() + every_s
         for q in queries:
-            if not q.awaitTermination(max(0.0, deadline - time.monotonic())):
+            if not q.awaitTermination(max(0.001, deadline - time.monotonic())):
                 q.stop()
         for q in queries:
             if q.isActive:
