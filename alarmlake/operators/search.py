@@ -153,3 +153,15 @@ def page(df: DataFrame, order: list[Column], offset: int, size: int) -> DataFram
 def field_max(df: DataFrame, field: str) -> DataFrame:
     """Global maximum of a field and how many rows have a value."""
     return df.agg(F.max(field).alias(f"max_{field}"), F.count(field).alias("priced"))
+
+
+def project(df: DataFrame, include: list[str] | None = None, exclude: list[str] = ()) -> DataFrame:
+    """Keeps ``include`` fields (all when None) and drops ``exclude``; dotted names drop nested fields."""
+    out = df.select(*include) if include else df
+    for name in exclude:
+        if "." in name:
+            top, rest = name.split(".", 1)
+            out = out.withColumn(top, F.col(top).dropFields(rest))
+        else:
+            out = out.drop(name)
+    return out

@@ -118,3 +118,15 @@ def test_bursts_do_not_overlap(spark):
                                "alarm_seq long, ts_ms long")
     got = sorted((r.level, r.fire_ts // 60_000) for r in escalation.escalate_bursts(df).collect())
     assert got == [(1, 2), (1, 5), (1, 24), (2, 4)]
+
+
+def test_project_default_time_and_write_by_date(spark, tmp_path):
+    from alarmlake.operators.search import project
+    df = spark.createDataFrame([(1, None, ("a", "b"), "20260302"), (2, 5, ("c", "d"), "2026")],
+                               "id int, ts long, dim struct<x:string,y:string>, kpidate string")
+    p = project(df, exclude=["dim.y", "kpidate"])
+    assert p.columns == ["id", "ts", "dim"] and p.schema["dim"].dataType.fieldNames() == ["x"]
+    assert [r.ts for r in ingest.with_default_time(df, "ts", 99).orderBy("id").collect()] == [99, 5]
+    ingest.write_by_date(df, str(tmp_path / "out"))
+    routes = sorted(r.route for r in spark.read.parquet(str(tmp_path / "out")).select("route").distinct().collect())
+    assert routes == ["uops5_index_2026.03.02", "uops5_index_unknown"]
