@@ -92,7 +92,7 @@ def count_by_service(spark: SparkSession, root: str) -> DataFrame:
     return kpi.count_by(_records(spark, root), ["syscode", "groupcode"])
 
 
-# Reference SQL (DuckDB dialect, tables as views) stating what the jobs above return.
+# Equivalent SQL (DuckDB dialect, tables as views) stating what the jobs above return.
 KPI_SERIES_SQL = """
 SELECT doc_id, dctime, CAST(tps_60 AS DOUBLE) AS tps_60, CAST(avg_time AS DOUBLE) AS avg_time,
        CAST(sys_succrate_60 AS DOUBLE) AS sys_succrate_60

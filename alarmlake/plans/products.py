@@ -153,7 +153,7 @@ def collection_admin(spark: SparkSession, root: str, location: str | None = None
     return described
 
 
-# Reference SQL (DuckDB dialect, tables as views) stating what the jobs above return.
+# Equivalent SQL (DuckDB dialect, tables as views) stating what the jobs above return.
 MATCH_ALL_PRODUCTS_SQL = "SELECT *, count(*) OVER () AS total_hits FROM product_docs"
 
 GET_PRODUCTS_BY_ID_SQL = """

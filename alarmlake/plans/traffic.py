@@ -127,7 +127,7 @@ def baseline_deviation_windows(spark: SparkSession, root: str, split: str = "202
                        ((F.col("value") - F.col("avg_tps_win")) / F.col("stddev_tps_win")).alias("z"))
 
 
-# Reference SQL (DuckDB dialect, tables as views, session time zone UTC).
+# Equivalent SQL (DuckDB dialect, tables as views, session time zone UTC).
 _SERIES_SQL = """
 WITH series AS (
   SELECT syscode, groupcode, make_timestamp((event_ms - event_ms % 300000) * 1000) AS window_start,

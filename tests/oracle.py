@@ -1,4 +1,4 @@
-"""Runs reference SQL in DuckDB over the Parquet tables of a folder, registered as views."""
+"""Runs equivalent SQL in DuckDB over the Parquet tables of a folder, registered as views."""
 
 import glob
 import os

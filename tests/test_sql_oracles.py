@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL run in DuckDB."""
+"""Jobs compared with their equivalent SQL run in DuckDB."""
 
 import pytest
 
