@@ -12,6 +12,12 @@ def ensure_table(spark: SparkSession, name: str, schema: StructType, location: s
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` ({cols}) USING parquet LOCATION '{location}'")
 
 
+def load_table(spark: SparkSession, name: str, df: DataFrame) -> int:
+    """Appends ``df`` to a table by name and returns the table's row count."""
+    df.write.insertInto(name)
+    return spark.table(name).count()
+
+
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
     """Column names and types of a table."""
     rows = spark.sql(f"DESCRIBE TABLE `{name}`").collect()

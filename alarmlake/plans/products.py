@@ -141,14 +141,21 @@ def apply_product_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def collection_admin(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
-    """Creates a product table if absent, describes it, and drops it; returns the description."""
-    from alarmlake.operators.admin import describe_table, drop_table, ensure_table
-    from alarmlake.session import state_path
+    """Creates a product table if absent, loads the products into it, describes it, and drops it.
+
+    Returns one row per column (name and type) with the number of documents the table held.
+    The table is external at ``location`` (default: below the shared checkpoint folder), so
+    dropping it leaves the written files in place.
+    """
     import uuid
+
+    from alarmlake.operators.admin import describe_table, drop_table, ensure_table, load_table
+    from alarmlake.session import state_path
     name = "product_docs_admin_" + uuid.uuid4().hex[:8]
-    path = location or state_path(spark, "tables", name)
-    ensure_table(spark, name, _docs(spark, root).schema, path)
-    described = describe_table(spark, name)
+    docs = _docs(spark, root)
+    ensure_table(spark, name, docs.schema, location or state_path(spark, "tables", name))
+    rows = load_table(spark, name, docs)
+    described = describe_table(spark, name).withColumn("docs", F.lit(rows).cast("long"))
     drop_table(spark, name)
     return described
 

@@ -94,3 +94,13 @@ def test_quarantined_metric_messages(spark, root):
     bad = {(m["topic"], m["log_partition"], m["log_offset"]) for m in msgs} - good
     got = {(r.topic, r.log_partition, r.log_offset) for r in novelty.quarantined_metric_messages(spark, root).collect()}
     assert got == bad
+
+
+def test_collection_admin_round_trip(spark, root):
+    docs = rows_of(root, "product_docs")
+    got = products.collection_admin(spark, root).collect()
+    assert [(r.col_name, r.data_type) for r in got] == [
+        ("product_id", "bigint"), ("title", "string"), ("category", "string"), ("price", "double"),
+        ("images", "string"), ("version", "bigint")]
+    assert {r.docs for r in got} == {len(docs)}
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("product_docs_admin_")]
