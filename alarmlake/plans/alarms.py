@@ -119,3 +119,68 @@ def consumer_lag(spark: SparkSession, root: str, as_of: str = "2026-03-16 00:00:
     """Per consumer group, partition lags and their total as of an instant (UTC)."""
     from alarmlake.operators.offsets import consumer_lag as lag
     return lag(read_table(spark, root, "offset_snapshots"), as_of)
+
+
+# Equivalent SQL (DuckDB dialect, tables as views, session time zone UTC).
+_ALARMS_SQL = "a AS (SELECT DISTINCT ON (alarm_seq) * FROM alarm_events)"
+_ALARM_KEY_SQL = "syscode, groupcode, first_dim, alarm_type"
+
+ALARM_LIFECYCLE_SQL = f"""
+WITH {_ALARMS_SQL},
+g AS (SELECT *, ts_ms - lag(ts_ms) OVER (PARTITION BY {_ALARM_KEY_SQL} ORDER BY ts_ms, alarm_seq) AS gap FROM a),
+e AS (SELECT *, sum(CASE WHEN gap IS NULL OR gap > 600000 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY {_ALARM_KEY_SQL} ORDER BY ts_ms, alarm_seq ROWS UNBOUNDED PRECEDING) AS ep FROM g),
+p AS (SELECT *, row_number() OVER (PARTITION BY {_ALARM_KEY_SQL}, ep ORDER BY ts_ms, alarm_seq) AS pos,
+             min(ts_ms) OVER (PARTITION BY {_ALARM_KEY_SQL}, ep) AS start FROM e)
+SELECT {_ALARM_KEY_SQL}, start AS episode_start, 'ALARM' AS status, ts_ms AS at_ts, alarm_seq AS seq,
+       CAST(pos AS INTEGER) AS position FROM p WHERE pos >= 3
+UNION ALL
+SELECT {_ALARM_KEY_SQL}, min(start), 'RECOVER', max(ts_ms) + 600000, NULL, CAST(count(*) AS INTEGER)
+FROM p GROUP BY {_ALARM_KEY_SQL}, ep
+"""
+
+ALARM_STATE_CHANGES_SQL = f"""
+WITH {_ALARMS_SQL},
+l AS (SELECT *, row_number() OVER w AS rn, lag(alarm_type) OVER w AS prev FROM a
+      WINDOW w AS (PARTITION BY syscode, groupcode, first_dim ORDER BY ts_ms, alarm_seq))
+SELECT alarm_seq, syscode, groupcode, first_dim, alarm_type, ts_ms FROM l
+WHERE rn = 1 OR alarm_type IS DISTINCT FROM prev
+"""
+
+_BRANCHES_SQL = """
+c AS (SELECT DISTINCT ON (change_seq) * FROM config_changes),
+m AS (SELECT hash_key, value, row_number() OVER (PARTITION BY hash_key ORDER BY change_seq DESC) AS rn
+      FROM c WHERE store = 'primary' AND field = 'escalate_minutes'),
+b AS (SELECT hash_key, CAST(trim(value) AS INTEGER) AS minutes FROM m WHERE rn = 1 AND trim(value) IN ('3', '5', '10')),
+r AS (SELECT a.alarm_seq, a.syscode, a.groupcode, a.first_dim, a.alarm_type, a.ts_ms, b.minutes
+      FROM a JOIN b ON b.hash_key = 'cfg:' || a.syscode || ':' || a.groupcode)"""
+
+ROUTE_ALARMS_BY_RULE_SQL = f"WITH {_ALARMS_SQL}, {_BRANCHES_SQL} SELECT * FROM r"
+
+ESCALATE_SUSTAINED_SQL = f"""
+WITH {_ALARMS_SQL}, {_BRANCHES_SQL},
+g AS (SELECT *, ts_ms - lag(ts_ms) OVER (PARTITION BY {_ALARM_KEY_SQL} ORDER BY ts_ms, alarm_seq) AS gap FROM r),
+e AS (SELECT *, sum(CASE WHEN gap IS NULL OR gap >= minutes * 60000 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY {_ALARM_KEY_SQL} ORDER BY ts_ms, alarm_seq ROWS UNBOUNDED PRECEDING) AS run FROM g),
+p AS (SELECT *, row_number() OVER (PARTITION BY {_ALARM_KEY_SQL}, run ORDER BY ts_ms, alarm_seq) AS pos,
+             min(ts_ms) OVER (PARTITION BY {_ALARM_KEY_SQL}, run) AS run_start,
+             CASE minutes WHEN 3 THEN 2 WHEN 5 THEN 4 ELSE 9 END AS times FROM e),
+q AS (SELECT *, row_number() OVER (PARTITION BY {_ALARM_KEY_SQL}, run ORDER BY ts_ms, alarm_seq) AS rk
+      FROM p WHERE pos >= times + 1 AND ts_ms - run_start >= minutes * 60000)
+SELECT {_ALARM_KEY_SQL}, run_start AS run_start_ts, ts_ms AS fire_ts, alarm_seq AS fire_seq, minutes,
+       1 AS level, ts_ms - run_start AS duration_ms
+FROM q WHERE rk = 1
+"""
+
+CONSUMER_LAG_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY consumer_group, topic, log_partition
+                                        ORDER BY taken_at DESC, snapshot_id DESC) AS rn
+           FROM offset_snapshots WHERE taken_at <= TIMESTAMPTZ '2026-03-16 00:00:00+00'),
+p AS (SELECT consumer_group, topic, log_partition, taken_at, committed_offset, end_offset,
+             end_offset - committed_offset AS lag FROM r WHERE rn = 1)
+SELECT * FROM p
+UNION ALL
+SELECT consumer_group, topic, NULL, max(taken_at), CAST(sum(committed_offset) AS BIGINT),
+       CAST(sum(end_offset) AS BIGINT), CAST(sum(lag) AS BIGINT)
+FROM p GROUP BY consumer_group, topic
+"""

@@ -23,3 +23,30 @@ def login_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
 def login_failure_timeouts(spark: SparkSession, root: str) -> DataFrame:
     """Partial failure sequences that expire before a third failure within 5 seconds."""
     return patterns.sequence_timeouts(read_table(spark, root, "login_events"), within_ms=5_000)
+
+
+# Equivalent SQL (DuckDB dialect, tables as views).
+_EVENTS_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_seq) * FROM login_events),
+l AS (SELECT *, lag(event_type, 1) OVER w AS t1, lag(event_type, 2) OVER w AS t2, lag(ts_ms, 2) OVER w AS ts2,
+             lag(event_seq, 2) OVER w AS s2, lead(event_type, 1) OVER w AS n1t, lead(ts_ms, 1) OVER w AS n1ts,
+             lead(ts_ms, 2) OVER w AS n2ts
+      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, event_seq))"""
+
+CONSECUTIVE_LOGIN_FAILURES_SQL = _EVENTS_SQL + """
+SELECT user_id, s2 AS first_event_seq, event_seq AS last_event_seq, ts2 AS first_ts, ts_ms AS last_ts FROM l
+WHERE event_type = 'fail' AND t1 = 'fail' AND t2 = 'fail' AND ts_ms - ts2 < 5000
+"""
+
+LOGIN_FAILURE_ALERTS_SQL = _EVENTS_SQL + """
+SELECT user_id, s2 AS first_event_seq, event_seq AS last_event_seq, ts_ms AS match_ts, ip FROM l
+WHERE event_type = 'fail' AND t1 = 'fail' AND t2 = 'fail' AND ts_ms - ts2 < 300000
+"""
+
+LOGIN_FAILURE_TIMEOUTS_SQL = _EVENTS_SQL + """
+SELECT user_id, event_seq AS first_event_seq, ts_ms AS first_ts, ts_ms + 5000 AS timeout_ts,
+       CAST(CASE WHEN n1ts IS NULL OR n1ts >= ts_ms + 5000 THEN 1 ELSE 2 END AS INTEGER) AS matched
+FROM l
+WHERE event_type = 'fail'
+  AND (n1ts IS NULL OR n1ts >= ts_ms + 5000 OR (n1t = 'fail' AND (n2ts IS NULL OR n2ts >= ts_ms + 5000)))
+"""

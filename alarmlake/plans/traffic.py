@@ -211,3 +211,46 @@ FROM series s JOIN b ON s.syscode = b.syscode AND s.groupcode = b.groupcode
   AND strftime(s.window_start + INTERVAL 8 HOUR, '%H') = b.slot
 WHERE s.window_start >= TIMESTAMP '2026-03-09 00:00:00' AND b.deviation > 0 AND s.value > b.mean + 3 * b.deviation
 """
+
+_LATENESS_SQL = """
+g AS (SELECT arrival_ts, sample_id, max(event_ms) AS e FROM tps_samples GROUP BY 1, 2),
+w AS (SELECT arrival_ts, sample_id,
+             max(e) OVER (ORDER BY arrival_ts, sample_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000
+               AS watermark_ms FROM g),
+f AS (SELECT s.*, w.watermark_ms, s.event_ms - s.event_ms % 300000 + 300000 AS window_end
+      FROM tps_samples s JOIN w USING (arrival_ts, sample_id))"""
+
+LATE_TPS_SAMPLES_SQL = f"""
+WITH {_LATENESS_SQL}
+SELECT sample_id, event_ms, arrival_ts, watermark_ms, window_end FROM f WHERE window_end <= watermark_ms
+"""
+
+_TUMBLING_SQL = f"""
+WITH {_LATENESS_SQL},
+five AS (SELECT syscode, groupcode, dimension.trans_code AS trans_code, dimension.error_code AS error_code,
+                window_end - 300000 AS window_start, window_end, CAST(coalesce(sum(tps_60), 0) AS BIGINT) AS total_tps,
+                300 AS window_size
+         FROM f WHERE watermark_ms IS NULL OR window_end > watermark_ms GROUP BY 1, 2, 3, 4, 5, 6)"""
+
+TUMBLING_TPS_SUMS_SQL = _TUMBLING_SQL + " SELECT * FROM five"
+
+MULTI_RESOLUTION_TPS_SUMS_SQL = _TUMBLING_SQL + """
+SELECT syscode, groupcode, trans_code, error_code, window_size, window_start, window_end, total_tps FROM five
+UNION ALL
+SELECT syscode, groupcode, trans_code, error_code, 900, window_start - window_start % 900000,
+       window_start - window_start % 900000 + 900000, CAST(sum(total_tps) AS BIGINT)
+FROM five GROUP BY 1, 2, 3, 4, 6, 7
+"""
+
+THRESHOLD_BREACHES_ASOF_SQL = _TUMBLING_SQL + """,
+t AS (SELECT * FROM five WHERE syscode IS NOT NULL AND groupcode IS NOT NULL AND error_code IS NOT NULL),
+r AS (SELECT DISTINCT ON (rule_id) * FROM threshold_rules WHERE first_dim IS NOT NULL),
+j AS (SELECT t.*, r.rule_id, r.threshold,
+             row_number() OVER (PARTITION BY t.syscode, t.groupcode, t.trans_code, t.error_code, t.window_start
+                                ORDER BY r.received_at DESC, r.rule_id DESC) AS rn
+      FROM t JOIN r ON r.syscode = t.syscode AND r.groupcode = t.groupcode AND r.first_dim = t.error_code
+                   AND epoch_ms(r.received_at) <= t.window_end)
+SELECT syscode, groupcode, trans_code, error_code, window_start, window_end, total_tps, rule_id, threshold,
+       coalesce(threshold IS NOT NULL AND total_tps >= threshold, false) AS breach
+FROM j WHERE rn = 1
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from alarmlake.plans import kpi, products, traffic
+from alarmlake.plans import alarms, kpi, patterns, products, traffic
 from tests.conftest import assert_same
 from tests.oracle import run_sql
 
@@ -41,6 +41,18 @@ CASES = [
     (traffic.tps_quartiles, traffic.TPS_QUARTILES_SQL),
     (traffic.peak_tps_windows, traffic.PEAK_TPS_WINDOWS_SQL),
     (traffic.baseline_deviation_windows, traffic.BASELINE_DEVIATION_WINDOWS_SQL),
+    (traffic.late_tps_samples, traffic.LATE_TPS_SAMPLES_SQL),
+    (traffic.tumbling_tps_sums, traffic.TUMBLING_TPS_SUMS_SQL),
+    (traffic.multi_resolution_tps_sums, traffic.MULTI_RESOLUTION_TPS_SUMS_SQL),
+    (alarms.threshold_breaches_asof, traffic.THRESHOLD_BREACHES_ASOF_SQL),
+    (alarms.alarm_lifecycle, alarms.ALARM_LIFECYCLE_SQL),
+    (alarms.alarm_state_changes, alarms.ALARM_STATE_CHANGES_SQL),
+    (alarms.route_alarms_by_rule, alarms.ROUTE_ALARMS_BY_RULE_SQL),
+    (alarms.escalate_sustained, alarms.ESCALATE_SUSTAINED_SQL),
+    (alarms.consumer_lag, alarms.CONSUMER_LAG_SQL),
+    (patterns.consecutive_login_failures, patterns.CONSECUTIVE_LOGIN_FAILURES_SQL),
+    (patterns.login_failure_alerts, patterns.LOGIN_FAILURE_ALERTS_SQL),
+    (patterns.login_failure_timeouts, patterns.LOGIN_FAILURE_TIMEOUTS_SQL),
 ]
 
 
