@@ -14,6 +14,15 @@ def run_sql(root, sql):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
-    out = [dict(zip(cols, r)) for r in cur.fetchall()]
+    out = [dict(zip(cols, (_structs_as_tuples(v) for v in r))) for r in cur.fetchall()]
     con.close()
     return out
+
+
+def _structs_as_tuples(v):
+    """DuckDB returns structs as dicts; Spark returns them as rows of values in field order."""
+    if isinstance(v, dict):
+        return tuple(_structs_as_tuples(x) for x in v.values())
+    if isinstance(v, list):
+        return [_structs_as_tuples(x) for x in v]
+    return v
