@@ -118,3 +118,69 @@ UNION ALL
 SELECT syscode, groupcode, systemcase, first_dim, 'TOTAL', kpidate, window_start, window_end, window_size,
        NULL, metric_timestamp, agg_time, s, false, {_ROUTE}
 FROM o WHERE totals = 0 AND rn = 1"""
+
+_RULES_CTE = """
+rs AS (SELECT * FROM rule_snapshots WHERE http_status = 200 AND body IS NOT NULL
+         AND CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END),
+re AS (SELECT snapshot_id, shard, fetched_at, body, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS pos FROM rs),
+rel AS (SELECT snapshot_id, shard, fetched_at, pos, json_extract(body, '$[' || pos || ']') AS elem FROM re),
+rob AS (SELECT snapshot_id, shard, fetched_at, pos,
+          coalesce(elem->>'$.syscode', '') AS syscode, coalesce(elem->>'$.groupcode', '') AS groupcode,
+          coalesce(elem->>'$.systemcase', '') AS systemcase,
+          CASE WHEN json_type(elem, '$.alertSpec') IN ('BIGINT', 'UBIGINT')
+               THEN TRY_CAST(elem->>'$.alertSpec' AS INTEGER) END AS alert_spec
+        FROM rel WHERE json_type(elem) = 'OBJECT'),
+rules AS (SELECT snapshot_id, shard, fetched_at, syscode, groupcode, systemcase, alert_spec FROM (
+            SELECT *, row_number() OVER (PARTITION BY snapshot_id, syscode, groupcode, systemcase ORDER BY pos DESC) AS rn
+            FROM rob) WHERE rn = 1),
+rv AS (SELECT snapshot_id, fetched_at AS vf,
+              lead(fetched_at) OVER (PARTITION BY shard ORDER BY fetched_at, snapshot_id) AS vt FROM rs)"""
+
+_HISTORY_CTE = """
+hs AS (SELECT * FROM code_history_snapshots WHERE http_status = 200 AND body IS NOT NULL
+         AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END),
+hk AS (SELECT snapshot_id, shard, fetched_at, body, unnest(json_keys(body)) AS service_key FROM hs),
+hv AS (SELECT snapshot_id, shard, fetched_at, service_key,
+              json_extract(body, '$."' || replace(service_key, '"', '\\"') || '"') AS v FROM hk),
+history AS (SELECT DISTINCT snapshot_id, shard, fetched_at, service_key, code FROM (
+              SELECT snapshot_id, shard, fetched_at, service_key, unnest(from_json(v, '["VARCHAR"]')) AS code
+              FROM hv WHERE json_type(v) = 'ARRAY') WHERE code IS NOT NULL),
+hvv AS (SELECT snapshot_id, fetched_at AS vf,
+               lead(fetched_at) OVER (PARTITION BY shard ORDER BY fetched_at, snapshot_id) AS vt FROM hs)"""
+
+LOAD_MUTE_RULES_SQL = f"WITH {_RULES_CTE} SELECT * FROM rules"
+
+LOAD_CODE_HISTORY_SQL = f"WITH {_HISTORY_CTE} SELECT * FROM history"
+
+_METRIC_COLS = "topic, log_partition, log_offset, syscode, groupcode, systemcase, first_dim, sec_dim, tps, window_start"
+
+DROP_MUTED_METRICS_SQL = f"""WITH {METRICS_CTE}, {_RULES_CTE},
+latest AS (SELECT r.* FROM rules r JOIN rv USING (snapshot_id) WHERE rv.vt IS NULL)
+SELECT {_METRIC_COLS} FROM metrics m WHERE NOT EXISTS (
+  SELECT 1 FROM latest l WHERE l.alert_spec = -1 AND l.syscode = coalesce(m.syscode, '')
+    AND l.groupcode = coalesce(m.groupcode, '') AND l.systemcase = coalesce(m.systemcase, ''))"""
+
+DROP_KNOWN_CODES_SQL = f"""WITH {METRICS_CTE}, {_HISTORY_CTE},
+latest AS (SELECT h.* FROM history h JOIN hvv USING (snapshot_id) WHERE hvv.vt IS NULL)
+SELECT {_METRIC_COLS} FROM metrics m
+WHERE m.syscode IS NOT NULL AND m.groupcode IS NOT NULL AND m.systemcase IS NOT NULL AND m.first_dim IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM latest l WHERE l.service_key = m.syscode || '|' || m.groupcode || '|' || m.systemcase
+                    AND l.code = m.first_dim)"""
+
+NEW_CODE_ALERTS_SQL = f"""WITH {METRICS_CTE}, {_RULES_CTE}, {_HISTORY_CTE},
+muted AS (SELECT r.syscode, r.groupcode, r.systemcase, rv.vf, rv.vt FROM rules r JOIN rv USING (snapshot_id)
+          WHERE r.alert_spec = -1),
+known AS (SELECT h.service_key, h.code, hvv.vf, hvv.vt FROM history h JOIN hvv USING (snapshot_id)),
+kept AS (
+  SELECT m.* FROM metrics m
+  WHERE m.syscode IS NOT NULL AND m.groupcode IS NOT NULL AND m.systemcase IS NOT NULL AND m.first_dim IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM muted u WHERE u.syscode = m.syscode AND u.groupcode = m.groupcode
+                      AND u.systemcase = m.systemcase AND u.vf <= m.arrival_ts AND (u.vt IS NULL OR m.arrival_ts < u.vt))
+    AND NOT EXISTS (SELECT 1 FROM known k WHERE k.service_key = m.syscode || '|' || m.groupcode || '|' || m.systemcase
+                      AND k.code = m.first_dim AND k.vf <= m.arrival_ts AND (k.vt IS NULL OR m.arrival_ts < k.vt))),
+w AS (SELECT *, epoch_ms(arrival_ts) - epoch_ms(arrival_ts) % 300000 AS ws FROM kept)
+SELECT syscode, groupcode, systemcase, first_dim, make_timestamp(ws * 1000) AS window_start,
+       make_timestamp((ws + 300000) * 1000) AS window_end,
+       coalesce(list_sort(list(DISTINCT sec_dim) FILTER (WHERE sec_dim IS NOT NULL AND sec_dim <> '')), [])
+         AS sec_dims
+FROM w GROUP BY syscode, groupcode, systemcase, first_dim, ws"""
