@@ -184,3 +184,11 @@ SELECT consumer_group, topic, NULL, max(taken_at), CAST(sum(committed_offset) AS
        CAST(sum(end_offset) AS BIGINT), CAST(sum(lag) AS BIGINT)
 FROM p GROUP BY consumer_group, topic
 """
+
+ATTACH_FIXED_SETTING_SQL = f"""
+WITH {_ALARMS_SQL},
+c AS (SELECT DISTINCT ON (change_seq) * FROM config_changes
+      WHERE store = 'primary' AND hash_key = 'cfg:SYS90000001:0001' AND field = 'notify_channel'),
+s AS (SELECT value AS setting FROM c ORDER BY change_seq DESC LIMIT 1)
+SELECT a.alarm_seq, a.syscode, a.ts_ms, (SELECT setting FROM s) AS setting FROM a
+"""

@@ -184,3 +184,20 @@ SELECT syscode, groupcode, systemcase, first_dim, make_timestamp(ws * 1000) AS w
        coalesce(list_sort(list(DISTINCT sec_dim) FILTER (WHERE sec_dim IS NOT NULL AND sec_dim <> '')), [])
          AS sec_dims
 FROM w GROUP BY syscode, groupcode, systemcase, first_dim, ws"""
+
+QUARANTINED_METRIC_MESSAGES_SQL = """
+SELECT topic, log_partition, log_offset, arrival_ts, payload,
+  CASE WHEN payload IS NULL THEN 'null payload' WHEN trim(payload) = '' THEN 'empty payload'
+       ELSE 'not a JSON object' END AS reason
+FROM (SELECT DISTINCT ON (topic, log_partition, log_offset) * FROM metric_messages)
+WHERE NOT coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END, false)
+"""
+
+METRIC_DOCUMENT_IDS_SQL = f"""WITH {METRICS_CTE}
+SELECT topic, log_partition, log_offset,
+  CASE WHEN json_type(payload, '$.id') NOT IN ('NULL') AND json_type(payload, '$.windowStart') NOT IN ('NULL')
+         AND json_type(payload, '$.id') IS NOT NULL AND json_type(payload, '$.windowStart') IS NOT NULL
+       THEN {_text('id')} || '_' || coalesce({_text('name')}, '') || '_' || {_text('windowStart')}
+       WHEN json_type(payload, '$.esId') IS NOT NULL AND json_type(payload, '$.esId') <> 'NULL' THEN {_text('esId')}
+       ELSE sha256(topic || ':' || CAST(log_partition AS VARCHAR) || ':' || CAST(log_offset AS VARCHAR)) END AS doc_id
+FROM metrics"""

@@ -228,3 +228,50 @@ SELECT d.product_id,
   coalesce(u.updates, 0) AS updates
 FROM product_docs d LEFT JOIN u ON d.product_id = u.product_id
 """
+
+_CHANGES_SQL = "c AS (SELECT DISTINCT ON (change_seq) * FROM doc_changes)"
+
+UNKNOWN_UPDATE_IDS_SQL = f"""WITH {_CHANGES_SQL}
+SELECT DISTINCT product_id FROM c WHERE op = 'update' AND product_id NOT IN (SELECT product_id FROM product_docs)
+"""
+
+_RESETS_SQL = f"""{_CHANGES_SQL},
+rs AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY change_seq DESC) AS rn
+                      FROM c WHERE op IN ('index', 'delete')) WHERE rn = 1)"""
+
+APPLY_PRODUCT_CHANGES_SQL = f"""WITH {_RESETS_SQL},
+u AS (SELECT c.* FROM c LEFT JOIN rs ON rs.product_id = c.product_id
+      WHERE c.op = 'update' AND (rs.change_seq IS NULL OR c.change_seq > rs.change_seq)),
+uf AS (SELECT product_id, max(change_seq) AS last_upd,
+  arg_max({{'v': title}}, change_seq) FILTER (WHERE list_contains(supplied, 'title')) AS t,
+  arg_max({{'v': category}}, change_seq) FILTER (WHERE list_contains(supplied, 'category')) AS k,
+  arg_max({{'v': price}}, change_seq) FILTER (WHERE list_contains(supplied, 'price')) AS p,
+  arg_max({{'v': images}}, change_seq) FILTER (WHERE list_contains(supplied, 'images')) AS i
+  FROM u GROUP BY 1),
+st AS (SELECT coalesce(d.product_id, rs.product_id) AS product_id,
+  CASE WHEN rs.product_id IS NOT NULL THEN rs.op = 'index' ELSE d.product_id IS NOT NULL END AS present,
+  CASE WHEN rs.product_id IS NOT NULL THEN rs.title ELSE d.title END AS title,
+  CASE WHEN rs.product_id IS NOT NULL THEN rs.category ELSE d.category END AS category,
+  CASE WHEN rs.product_id IS NOT NULL THEN rs.price ELSE d.price END AS price,
+  CASE WHEN rs.product_id IS NOT NULL THEN rs.images ELSE d.images END AS images,
+  CASE WHEN rs.op = 'index' THEN rs.change_seq END AS reset_seq
+  FROM product_docs d FULL OUTER JOIN rs ON d.product_id = rs.product_id)
+SELECT st.product_id,
+  CASE WHEN uf.t IS NULL THEN st.title ELSE uf.t.v END AS title,
+  CASE WHEN uf.k IS NULL THEN st.category ELSE uf.k.v END AS category,
+  CASE WHEN uf.p IS NULL THEN st.price ELSE uf.p.v END AS price,
+  CASE WHEN uf.i IS NULL THEN st.images ELSE uf.i.v END AS images,
+  greatest(st.reset_seq, uf.last_upd) AS last_seq
+FROM st LEFT JOIN uf ON uf.product_id = st.product_id WHERE st.present
+"""
+
+UPDATES_TO_ABSENT_PRODUCTS_SQL = f"""WITH {_CHANGES_SQL},
+u AS (SELECT * FROM c WHERE op = 'update'),
+prior AS (SELECT u.product_id, u.change_seq,
+            (SELECT r.op FROM c r WHERE r.product_id = u.product_id AND r.op IN ('index', 'delete')
+               AND r.change_seq < u.change_seq ORDER BY r.change_seq DESC LIMIT 1) AS last_op
+          FROM u)
+SELECT product_id, change_seq FROM prior
+WHERE CASE WHEN last_op IS NOT NULL THEN last_op <> 'index'
+           ELSE product_id NOT IN (SELECT product_id FROM product_docs) END
+"""

@@ -172,16 +172,25 @@ SELECT sample_id, dctime, rec AS record_ts, strftime(rec + INTERVAL 8 HOUR, '%Y-
 FROM p
 """
 
-SERIES_PROFILE_SQL = _SERIES_SQL + """,
+_PROFILE_SQL = _SERIES_SQL + """,
 m AS (SELECT syscode, groupcode, count(*) AS n, avg(value) AS mean, quantile_cont(value, 0.5) AS median
       FROM series GROUP BY 1, 2),
 c AS (SELECT s.syscode, s.groupcode, avg(power(value - mean, 2)) AS m2, avg(power(value - mean, 3)) AS m3,
              avg(power(value - mean, 4)) AS m4
-      FROM series s JOIN m USING (syscode, groupcode) GROUP BY 1, 2)
-SELECT syscode, groupcode, n, mean, median, sqrt(m2) AS sd,
+      FROM series s JOIN m USING (syscode, groupcode) GROUP BY 1, 2),
+profile AS (SELECT syscode, groupcode, n, mean, median, sqrt(m2) AS sd,
   CASE WHEN m2 = 0 THEN 0 ELSE m3 / power(m2, 1.5) END AS skewness,
   CASE WHEN m2 = 0 THEN 0 ELSE m4 / power(m2, 2) - 3 END AS kurtosis
-FROM m JOIN c USING (syscode, groupcode)
+  FROM m JOIN c USING (syscode, groupcode))"""
+
+SERIES_PROFILE_SQL = _PROFILE_SQL + " SELECT * FROM profile"
+
+NORMALITY_VERDICTS_SQL = _PROFILE_SQL + """
+SELECT syscode, groupcode, n, n * power(skewness, 2) / 6 + n * power(kurtosis, 2) / 24 AS statistic,
+  CASE WHEN n < 30 THEN false WHEN sd = 0 THEN true
+       WHEN n < 50 THEN abs(mean - median) / sd < 0.1 AND abs(skewness) < 0.5 AND abs(kurtosis) < 1
+       ELSE n * power(skewness, 2) / 6 + n * power(kurtosis, 2) / 24 < 5.991 END AS normal
+FROM profile
 """
 
 SLOT_BASELINES_SQL = _SERIES_SQL + """
@@ -254,3 +263,4 @@ SELECT syscode, groupcode, trans_code, error_code, window_start, window_end, tot
        coalesce(threshold IS NOT NULL AND total_tps >= threshold, false) AS breach
 FROM j WHERE rn = 1
 """
+
