@@ -192,3 +192,23 @@ c AS (SELECT DISTINCT ON (change_seq) * FROM config_changes
 s AS (SELECT value AS setting FROM c ORDER BY change_seq DESC LIMIT 1)
 SELECT a.alarm_seq, a.syscode, a.ts_ms, (SELECT setting FROM s) AS setting FROM a
 """
+
+ENRICH_ALARMS_WITH_CONFIG_SQL = f"""
+WITH {_ALARMS_SQL},
+c AS (SELECT DISTINCT ON (change_seq) * FROM config_changes),
+j AS (SELECT a.alarm_seq, c.store, c.field, c.value,
+             row_number() OVER (PARTITION BY a.alarm_seq, c.store, c.field ORDER BY c.change_seq DESC) AS rn
+      FROM a JOIN c ON c.hash_key = 'cfg:' || a.syscode || ':' || a.groupcode AND epoch_ms(c.set_at) <= a.ts_ms),
+s AS (SELECT alarm_seq, store, max(value) FILTER (WHERE field = 'owner') AS owner,
+             max(value) FILTER (WHERE field = 'notify_channel') AS channel
+      FROM j WHERE rn = 1 AND value IS NOT NULL GROUP BY 1, 2)
+SELECT a.alarm_seq, a.syscode, a.groupcode, a.ts_ms,
+  CASE WHEN p.alarm_seq IS NOT NULL THEN p.owner WHEN b.alarm_seq IS NOT NULL THEN b.owner ELSE 'unassigned' END
+    AS owner,
+  CASE WHEN p.alarm_seq IS NOT NULL THEN p.channel WHEN b.alarm_seq IS NOT NULL THEN b.channel ELSE 'mail' END
+    AS notify_channel,
+  CASE WHEN p.alarm_seq IS NOT NULL THEN 'primary' WHEN b.alarm_seq IS NOT NULL THEN 'standby' ELSE 'default' END
+    AS source
+FROM a LEFT JOIN s p ON p.alarm_seq = a.alarm_seq AND p.store = 'primary'
+       LEFT JOIN s b ON b.alarm_seq = a.alarm_seq AND b.store = 'standby'
+"""

@@ -275,3 +275,33 @@ SELECT product_id, change_seq FROM prior
 WHERE CASE WHEN last_op IS NOT NULL THEN last_op <> 'index'
            ELSE product_id NOT IN (SELECT product_id FROM product_docs) END
 """
+
+# Tokens in RE2 syntax: a Han character alone, or a run of letters (other than Han) and digits.
+_TOKEN_RE = r"\p{Han}|(?:[^\P{L}\p{Han}]|\p{Nd})+"
+_PIECE_RE = _TOKEN_RE + r"|[^\p{L}\p{Nd}\p{Han}]+"
+
+
+def _tokens_sql(col: str) -> str:
+    return f"regexp_extract_all(lower({col}), '{_TOKEN_RE}')"
+
+
+MATCH_TITLE_SEARCH_SQL = f"""
+WITH t AS (SELECT product_id, title, {_tokens_sql('title')} AS toks FROM product_docs),
+q AS (SELECT list_distinct({_tokens_sql("'Max 耳机'")}) AS qt)
+SELECT product_id, title, CAST(len(list_filter(qt, lambda x: list_contains(toks, x))) AS INTEGER) AS matched
+FROM t, q WHERE len(list_filter(qt, lambda x: list_contains(toks, x))) > 0
+"""
+
+BOOL_FILTER_PRODUCTS_SQL = f"""
+SELECT product_id, title, category, price, coalesce(price >= 1000, false) AS should_hit FROM product_docs
+WHERE list_contains({_tokens_sql('title')}, 'pro') AND category IS DISTINCT FROM 'audio'
+"""
+
+HIGHLIGHT_TITLE_MATCHES_SQL = f"""
+WITH q AS (SELECT list_distinct({_tokens_sql("'pro max'")}) AS qt)
+SELECT product_id,
+  array_to_string(list_transform(regexp_extract_all(title, '{_PIECE_RE}'),
+                                 lambda p: CASE WHEN list_contains(qt, lower(p)) THEN '<em>' || p || '</em>' ELSE p END), '')
+    AS highlighted
+FROM product_docs, q WHERE len(list_filter(qt, lambda x: list_contains({_tokens_sql('title')}, x))) > 0
+"""
