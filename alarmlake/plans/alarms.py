@@ -157,8 +157,7 @@ r AS (SELECT a.alarm_seq, a.syscode, a.groupcode, a.first_dim, a.alarm_type, a.t
 
 ROUTE_ALARMS_BY_RULE_SQL = f"WITH {_ALARMS_SQL}, {_BRANCHES_SQL} SELECT * FROM r"
 
-ESCALATE_SUSTAINED_SQL = f"""
-WITH {_ALARMS_SQL}, {_BRANCHES_SQL},
+_SUSTAINED_CTE = f"""
 g AS (SELECT *, ts_ms - lag(ts_ms) OVER (PARTITION BY {_ALARM_KEY_SQL} ORDER BY ts_ms, alarm_seq) AS gap FROM r),
 e AS (SELECT *, sum(CASE WHEN gap IS NULL OR gap >= minutes * 60000 THEN 1 ELSE 0 END)
                 OVER (PARTITION BY {_ALARM_KEY_SQL} ORDER BY ts_ms, alarm_seq ROWS UNBOUNDED PRECEDING) AS run FROM g),
@@ -166,11 +165,12 @@ p AS (SELECT *, row_number() OVER (PARTITION BY {_ALARM_KEY_SQL}, run ORDER BY t
              min(ts_ms) OVER (PARTITION BY {_ALARM_KEY_SQL}, run) AS run_start,
              CASE minutes WHEN 3 THEN 2 WHEN 5 THEN 4 ELSE 9 END AS times FROM e),
 q AS (SELECT *, row_number() OVER (PARTITION BY {_ALARM_KEY_SQL}, run ORDER BY ts_ms, alarm_seq) AS rk
-      FROM p WHERE pos >= times + 1 AND ts_ms - run_start >= minutes * 60000)
-SELECT {_ALARM_KEY_SQL}, run_start AS run_start_ts, ts_ms AS fire_ts, alarm_seq AS fire_seq, minutes,
-       1 AS level, ts_ms - run_start AS duration_ms
-FROM q WHERE rk = 1
-"""
+      FROM p WHERE pos >= times + 1 AND ts_ms - run_start >= minutes * 60000),
+sustained AS (SELECT {_ALARM_KEY_SQL}, run_start AS run_start_ts, ts_ms AS fire_ts, alarm_seq AS fire_seq, minutes,
+                     1 AS level, ts_ms - run_start AS duration_ms
+              FROM q WHERE rk = 1)"""
+
+ESCALATE_SUSTAINED_SQL = f"WITH {_ALARMS_SQL}, {_BRANCHES_SQL}, {_SUSTAINED_CTE} SELECT * FROM sustained"
 
 CONSUMER_LAG_SQL = """
 WITH r AS (SELECT *, row_number() OVER (PARTITION BY consumer_group, topic, log_partition
@@ -212,3 +212,44 @@ SELECT a.alarm_seq, a.syscode, a.groupcode, a.ts_ms,
 FROM a LEFT JOIN s p ON p.alarm_seq = a.alarm_seq AND p.store = 'primary'
        LEFT JOIN s b ON b.alarm_seq = a.alarm_seq AND b.store = 'standby'
 """
+
+_KEY_MATCH = " AND ".join(f"n.{k} IS NOT DISTINCT FROM w.{k}" for k in ("syscode", "groupcode", "first_dim", "alarm_type"))
+
+
+def _tier_fires(i: int, back: int, span_ms: int) -> str:
+    return f"(n.ts{back} IS NOT NULL AND n.ts_ms - n.ts{back} < {span_ms} AND n.i - {back} > w.f{i})"
+
+
+_BURST_WALK = f"""
+nb AS (SELECT *, row_number() OVER w AS i, lag(ts_ms, 2) OVER w AS ts2, lag(ts_ms, 4) OVER w AS ts4,
+              lag(ts_ms, 9) OVER w AS ts9
+       FROM a WINDOW w AS (PARTITION BY {_ALARM_KEY_SQL} ORDER BY ts_ms, alarm_seq)),
+walk AS (
+  SELECT {_ALARM_KEY_SQL}, i, ts_ms, alarm_seq, ts2, ts4, ts9, CAST(0 AS BIGINT) AS f1, CAST(0 AS BIGINT) AS f2,
+         CAST(0 AS BIGINT) AS f3, false AS h1, false AS h2, false AS h3
+  FROM nb WHERE i = 1
+  UNION ALL
+  SELECT n.syscode, n.groupcode, n.first_dim, n.alarm_type, n.i, n.ts_ms, n.alarm_seq, n.ts2, n.ts4, n.ts9,
+    CASE WHEN {_tier_fires(1, 2, 180000)} THEN n.i ELSE w.f1 END,
+    CASE WHEN {_tier_fires(2, 4, 300000)} THEN n.i ELSE w.f2 END,
+    CASE WHEN {_tier_fires(3, 9, 600000)} THEN n.i ELSE w.f3 END,
+    {_tier_fires(1, 2, 180000)}, {_tier_fires(2, 4, 300000)}, {_tier_fires(3, 9, 600000)}
+  FROM walk w JOIN nb n ON {_KEY_MATCH} AND n.i = w.i + 1),
+bursts AS (
+  SELECT {_ALARM_KEY_SQL}, 1 AS level, ts2 AS first_ts, ts_ms AS fire_ts, alarm_seq AS fire_seq, 3 AS count
+  FROM walk WHERE h1
+  UNION ALL
+  SELECT {_ALARM_KEY_SQL}, 2, ts4, ts_ms, alarm_seq, 5 FROM walk WHERE h2
+  UNION ALL
+  SELECT {_ALARM_KEY_SQL}, 3, ts9, ts_ms, alarm_seq, 10 FROM walk WHERE h3)"""
+
+ESCALATE_BURSTS_SQL = f"WITH RECURSIVE {_ALARMS_SQL}, {_BURST_WALK} SELECT * FROM bursts"
+
+ESCALATION_LEVELS_SQL = f"""
+WITH RECURSIVE {_ALARMS_SQL}, {_BRANCHES_SQL}, {_SUSTAINED_CTE}, {_BURST_WALK}
+SELECT 'sustained' AS kind, {_ALARM_KEY_SQL}, level, run_start_ts AS first_ts, fire_ts, fire_seq,
+       minutes, duration_ms, CAST(NULL AS INTEGER) AS count
+FROM sustained
+UNION ALL
+SELECT 'burst', {_ALARM_KEY_SQL}, level, first_ts, fire_ts, fire_seq, NULL, NULL, count FROM bursts
+"""
