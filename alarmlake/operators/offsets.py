@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from alarmlake.functions.timefmt import utc_instant
+
 PARTITION = ["consumer_group", "topic", "log_partition"]
 
 
@@ -15,7 +17,7 @@ def consumer_lag(snapshots: DataFrame, as_of) -> DataFrame:
     Total rows have a null ``log_partition``, the sum of non-null lags (null if none),
     summed offsets and the latest snapshot time.
     """
-    at = F.lit(as_of).cast("timestamp") if not isinstance(as_of, F.Column) else as_of
+    at = as_of if isinstance(as_of, F.Column) else utc_instant(as_of)
     latest = snapshots.where(F.col("taken_at") <= at).groupBy(*PARTITION).agg(
         F.max_by(F.struct("taken_at", "committed_offset", "end_offset"), F.struct("taken_at", "snapshot_id")).alias("s"))
     per = latest.select(*PARTITION, "s.taken_at", "s.committed_offset", "s.end_offset",

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from alarmlake.functions.timefmt import local_hour_slot, utc_instant
 from alarmlake.operators import stats, traffic
 from alarmlake.plans.alarms import tumbling_sums
 from alarmlake.sources.tables import read_table
@@ -107,7 +108,6 @@ def peak_tps_windows(spark: SparkSession, root: str) -> DataFrame:
 def worst_excess_run(spark: SparkSession, root: str) -> DataFrame:
     """Per service, the run of adjacent windows with the largest traffic above the service mean."""
     series = _series(spark, root)
-    from pyspark.sql import Window
     excess = series.withColumn("excess", F.col("value") - F.avg("value").over(Window.partitionBy(*SERVICE)))
     return stats.best_run(excess, SERVICE, "window_start", "excess")
 
@@ -115,9 +115,8 @@ def worst_excess_run(spark: SparkSession, root: str) -> DataFrame:
 def baseline_deviation_windows(spark: SparkSession, root: str, split: str = "2026-03-09 00:00:00") -> DataFrame:
     """Second-week windows above their first-week hourly baseline by three deviations."""
     series = _series(spark, root)
-    cut = F.lit(split).cast("timestamp")
+    cut = utc_instant(split)
     base = stats.slot_baselines(series.where(F.col("window_start") < cut), SERVICE)
-    from alarmlake.functions.timefmt import local_hour_slot
     later = series.where(F.col("window_start") >= cut).withColumn("slot", local_hour_slot(F.col("window_start")))
     joined = later.join(base, [*SERVICE, "slot"])
     kept = joined.where((F.col("stddev_tps_win") > 0)
