@@ -253,3 +253,26 @@ FROM sustained
 UNION ALL
 SELECT 'burst', {_ALARM_KEY_SQL}, level, first_ts, fire_ts, fire_seq, NULL, NULL, count FROM bursts
 """
+
+ESCALATED_ALARM_NOTICES_SQL = f"""
+WITH RECURSIVE {_ALARMS_SQL}, {_BRANCHES_SQL}, {_SUSTAINED_CTE}, {_BURST_WALK},
+lv AS (SELECT 'sustained' AS kind, {_ALARM_KEY_SQL}, level, fire_ts, fire_seq FROM sustained
+       UNION ALL SELECT 'burst', {_ALARM_KEY_SQL}, level, fire_ts, fire_seq FROM bursts),
+cj AS (SELECT lv.kind, lv.syscode, lv.groupcode, lv.first_dim, lv.alarm_type, lv.level, lv.fire_seq,
+              c.store, c.field, c.value,
+              row_number() OVER (PARTITION BY lv.kind, lv.syscode, lv.groupcode, lv.first_dim, lv.alarm_type, lv.level,
+                                 lv.fire_seq, c.store, c.field ORDER BY c.change_seq DESC) AS rn
+       FROM lv JOIN c ON c.hash_key = 'cfg:' || lv.syscode || ':' || lv.groupcode AND epoch_ms(c.set_at) <= lv.fire_ts),
+st AS (SELECT kind, syscode, groupcode, first_dim, alarm_type, level, fire_seq, store,
+              max(value) FILTER (WHERE field = 'owner') AS owner,
+              max(value) FILTER (WHERE field = 'notify_channel') AS channel
+       FROM cj WHERE rn = 1 AND value IS NOT NULL GROUP BY ALL)
+SELECT lv.kind, lv.syscode, lv.groupcode, lv.first_dim, lv.alarm_type, lv.level, lv.fire_seq, lv.fire_ts,
+  CASE WHEN p.kind IS NOT NULL THEN p.owner WHEN b.kind IS NOT NULL THEN b.owner ELSE 'unassigned' END AS owner,
+  CASE WHEN p.kind IS NOT NULL THEN p.channel WHEN b.kind IS NOT NULL THEN b.channel ELSE 'mail' END
+    AS notify_channel,
+  CASE WHEN p.kind IS NOT NULL THEN 'primary' WHEN b.kind IS NOT NULL THEN 'standby' ELSE 'default' END AS source
+FROM lv
+LEFT JOIN st p ON p.store = 'primary' AND p.kind = lv.kind AND p.fire_seq = lv.fire_seq AND p.level = lv.level
+LEFT JOIN st b ON b.store = 'standby' AND b.kind = lv.kind AND b.fire_seq = lv.fire_seq AND b.level = lv.level
+"""
