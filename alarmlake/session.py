@@ -53,16 +53,18 @@ def apply_defaults(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder named by ``spark.checkpoint.dir`` (or already set on the
+    SparkContext).
 
-    A cluster names a shared folder there; when the setting is unset (a local session),
-    a fresh private folder is created and recorded so later calls agree.
+    A cluster names a shared folder there; when neither is set (a local session), a fresh
+    private folder is created and recorded so later calls agree.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not current:
         current = tempfile.mkdtemp(prefix="alarmlake-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(current)
     return current
 
 
