@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alarmlake.llm.text import attach, quoted, split_words, text_udf
+from alarmlake.llm.text import attach, by_size, quoted, split_words, text_udf
 
 SHAPES, WORDS = 1 << 14, 1 << 15
 REPEAT, FIRST_USE = SHAPES + WORDS, SHAPES + WORDS + 1
@@ -99,7 +99,11 @@ def fit_grades(texts: list[str], grades: list[int], steps: int = 150, rate: floa
     weights = np.zeros(N_FEATURES)
     if len(set(grades)) < 2:
         return GradeModel(weights, np.arange(max(top, 1)) * 1.0)
-    (ids, shares), counts = _features(texts)
+    found = [_features(part) for part in by_size(texts)]
+    ids = np.concatenate([f[0][0] for f in found]).astype(np.int32)
+    shares = np.concatenate([f[0][1] for f in found]).astype(np.float32)
+    counts = np.concatenate([f[1] for f in found])
+    del found
     rows = np.repeat(np.arange(len(texts)), counts)
     each = 1 / np.bincount(y)[y] / len(set(grades))
     memory_w, memory_g = np.full(N_FEATURES, 1e-12), np.full(len(gaps), 1e-12)

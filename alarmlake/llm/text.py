@@ -21,6 +21,10 @@ from alarmlake.session import materialize
 # default 10,000 rows would not fit an executor.
 ROWS_PER_BATCH = 1000
 
+# Characters of text handled at once, whatever the number and length of the texts.
+CHARS_AT_ONCE = 1_000_000
+
+_BLOCK = 1 << 18
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -30,7 +34,7 @@ _POWERS: dict[str, np.ndarray] = {}
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The multiplier's powers 0..n and those of its inverse modulo 2^64, kept between calls."""
     if len(_POWERS.get("up", ())) <= n:
-        size = max(1 << 20, 1 << (n + 1).bit_length())
+        size = max(_BLOCK + 1, 1 << (n + 1).bit_length())
         for name, base in (("up", _MULTIPLIER), ("down", _INVERSE)):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1
@@ -79,13 +83,32 @@ def split_words(texts: list[str | None]) -> Words:
     if inside[0]:
         edges = np.r_[0, edges]
     starts, ends = edges[::2], edges[1::2]
-    up, down = _powers(len(chars))
-    sums = np.zeros(len(chars) + 1, np.uint64)
-    np.cumsum((chars.astype(np.uint64) + np.uint64(1)) * up[: len(chars)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
+    hashes, at = np.empty(len(starts), np.uint64), 0
+    while at < len(starts):  # in blocks, so that tables and sums stay small for any text
+        first = starts[at]
+        to = max(at + 1, int(np.searchsorted(ends, first + _BLOCK, "right")))
+        part = chars[first : ends[to - 1]].astype(np.uint64) + np.uint64(1)
+        up, down = _powers(len(part))
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part * up[: len(part)], out=sums[1:])
+        hashes[at:to] = mix((sums[ends[at:to] - first] - sums[starts[at:to] - first]) * down[starts[at:to] - first])
+        at = to
     return Words(chars, hashes, starts, ends, np.r_[0, np.searchsorted(starts, ends_of_text)])
 
 
+def by_size(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """The texts in order, in lists of about CHARS_AT_ONCE characters."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text or "")
+        if size >= CHARS_AT_ONCE:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def text_udf(score: Callable[[list], dict[str, list | np.ndarray]], schema: pa.Schema) -> Callable[[Column], Column]:
     """A column function from texts to a struct, computed on Arrow batches.
 
@@ -94,8 +117,11 @@ def text_udf(score: Callable[[list], dict[str, list | np.ndarray]], schema: pa.S
     @F.arrow_udf(from_arrow_schema(schema))
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found = score(batch.to_pylist()) if len(batch) else {f.name: [] for f in schema}
-            yield pa.StructArray.from_arrays([pa.array(found[f.name], f.type) for f in schema], fields=list(schema))
+            parts = [pa.array([], pa.struct(list(schema)))]
+            for texts in by_size(batch.to_pylist()):
+                found = score(texts)
+                parts.append(pa.StructArray.from_arrays([pa.array(found[f.name], f.type) for f in schema], fields=list(schema)))
+            yield pa.concat_arrays(parts)
 
     return run
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from alarmlake.llm.text import attach, quoted, split_words, text_udf
+from alarmlake.llm.text import attach, by_size, quoted, split_words, text_udf
 
 WINDOW, STRIDE = 32, 24  # words
 CHAR_BUCKETS, WORD_BUCKETS = 1 << 14, 1 << 14
@@ -64,7 +64,7 @@ class _Inputs:
         chars = np.r_[np.uint32(0), words.chars, np.zeros(3, np.uint32)] * np.cumsum(inside, dtype=np.int8).astype(np.uint32)
         grams = chars[:-3] * np.uint32(0x9E3779B1) + chars[1:-2] * np.uint32(0x85EBCA77)
         grams += chars[2:-1] * np.uint32(0xC2B2AE3D) + chars[3:] * np.uint32(0x27D4EB2F)
-        self.grams = ((grams ^ (grams >> np.uint32(15))) % np.uint32(CHAR_BUCKETS)).astype(np.int64)
+        self.grams = ((grams ^ (grams >> np.uint32(15))) % np.uint32(CHAR_BUCKETS)).astype(np.int32)
         self.starts, self.ends = words.starts, words.ends
         counts = np.diff(words.bounds)
         per_text = np.where(counts > 0, 1 + np.maximum(0, -(-(counts - WINDOW) // STRIDE)), 0)
@@ -234,7 +234,7 @@ def _step(model: ToxicityModel, inputs: _Inputs, g: dict, by_vector: np.ndarray)
 
 def _calibrated(model: ToxicityModel, texts: list[str], y: np.ndarray) -> ToxicityModel:
     """Fits the line from a text's highest window to its log odds by Newton steps."""
-    found = np.concatenate([model.score(texts[i : i + 500]) for i in range(0, len(texts), 500)])
+    found = np.concatenate([model.score(part) for part in by_size(texts)])
     odds = np.log(np.clip(found, 1e-12, 1 - 1e-12) / np.clip(1 - found, 1e-12, 1))
     x, line = np.column_stack([np.clip(odds, -20, 20), np.ones(len(y))]), np.array([1.0, 0.0])
     for _ in range(25):
