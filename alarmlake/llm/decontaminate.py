@@ -104,19 +104,20 @@ class BenchmarkIndex:
         """For each text its items, each with its fewest edits and where that passage begins."""
         words = split_words(texts)
         best: list[dict] = [{} for _ in texts]
-        for text, item, begin in self._candidates(words):
-            low, high = words.bounds[text], words.bounds[text + 1]
-            pattern = self.items[item]
-            limit = int(self.max_edits * len(pattern))
-            if best[text].get(item, (limit + 1,))[0] == 0:
-                continue
+        candidates = self._candidates(words)
+        for text, item, begin in candidates:
+            low, high, pattern = words.bounds[text], words.bounds[text + 1], self.items[item]
             if low <= begin and np.array_equal(words.hashes[begin : min(high, begin + len(pattern))], pattern):
-                edits = 0
-            else:
-                from_, to = max(low, begin - limit), min(high, begin + len(pattern) + limit)
-                edits = fewest_edits(pattern.tolist(), words.hashes[from_:to].tolist())
-            if edits <= limit:
-                best[text][item] = min(best[text].get(item, (edits, begin)), (edits, max(low, begin)))
+                best[text].setdefault(item, (0, begin))
+        for text, item, begin in candidates:
+            low, high, pattern = words.bounds[text], words.bounds[text + 1], self.items[item]
+            limit = int(self.max_edits * len(pattern))
+            known = best[text].get(item, (limit + 1, begin))
+            if known[0] and limit:
+                part = words.hashes[max(low, begin - limit) : min(high, begin + len(pattern) + limit)]
+                edits = fewest_edits(pattern.tolist(), part.tolist())
+                if edits < known[0]:
+                    best[text][item] = (edits, max(low, begin))
         return [[{"item": i, "edits": e, "first_word": int(b - words.bounds[t])} for i, (e, b) in sorted(found.items())]
                 for t, found in enumerate(best)]
 

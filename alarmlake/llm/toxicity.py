@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame
 from alarmlake.llm.text import attach, by_size, quoted, split_words, text_udf
 
 WINDOW, STRIDE = 32, 24  # words
-CHAR_BUCKETS, WORD_BUCKETS = 1 << 14, 1 << 14
+CHAR_BUCKETS, WORD_BUCKETS = 1 << 16, 1 << 18
 VECTOR, STATE = 8, 8  # numbers for each of the two inputs, and in each direction's state
+# Words and quadruples in fewer texts of the training sample have no vector: the network would only
+# remember those texts by them.
+LEAST_TEXTS = 3
 GATES = ("update", "reset", "new")
 
 # Texts per label that the network is trained on. More texts barely change its accuracy.
@@ -178,7 +181,7 @@ def train(texts: list[str], labels: list[int], passes: int = 5, seed: int = 7) -
     def draw(*shape: int) -> np.ndarray:
         return random.normal(0, 0.3, shape).astype(np.float32)
 
-    w = {"word": draw(WORD_BUCKETS, VECTOR) * 0, "char": draw(CHAR_BUCKETS, VECTOR) * np.float32(0.3)}
+    w = {"word": np.zeros((WORD_BUCKETS, VECTOR), np.float32), "char": draw(CHAR_BUCKETS, VECTOR) * np.float32(0.3)}
     for side in "fb":
         for gate in GATES:
             w |= {f"{gate}_in_{side}": draw(2 * VECTOR, STATE), f"{gate}_on_{side}": draw(STATE, STATE),
@@ -187,6 +190,8 @@ def train(texts: list[str], labels: list[int], passes: int = 5, seed: int = 7) -
     model, y = ToxicityModel(w), np.array(labels)
     if len(set(labels)) < 2:
         return ToxicityModel(w, (0.0, -50.0))
+    often = _often(texts)
+    w["char"][~often["char"]] = 0
     order = random.permutation(len(texts))
     size = max(16, len(texts) // 60)
     groups = [_Inputs([texts[i] for i in part]) for part in np.array_split(order, -(-len(texts) // size))]
@@ -212,24 +217,43 @@ def train(texts: list[str], labels: list[int], passes: int = 5, seed: int = 7) -
                 weight = np.where(goal == 1, 0.5 / share, 0.5 / (1 - share))
                 slope = ((goal - 1 / (1 + np.exp(-odds))) * weight / len(part)).astype(np.float32)
                 g, by_vector = _gradients(w, vectors, inputs.windows[part], slope, kept)
-                _step(model, inputs, g, by_vector)
+                _step(model, inputs, g, by_vector, often)
     return _calibrated(model, texts, y)
 
 
-def _step(model: ToxicityModel, inputs: _Inputs, g: dict, by_vector: np.ndarray) -> None:
-    """One step uphill, each weight at its own pace."""
+def _often(texts: list[str]) -> dict[str, np.ndarray]:
+    """Which buckets of words and of quadruples occur in enough of the texts."""
+    counts = {"word": np.zeros(WORD_BUCKETS, np.int32), "char": np.zeros(CHAR_BUCKETS, np.int32)}
+    for text in texts:
+        inputs = _Inputs([text])
+        counts["word"][np.unique(inputs.words)] += 1
+        counts["char"][np.unique(inputs.grams)] += 1
+    return {name: count >= LEAST_TEXTS for name, count in counts.items()}
+
+
+def _step(model: ToxicityModel, inputs: _Inputs, g: dict, by_vector: np.ndarray, often: dict[str, np.ndarray]) -> None:
+    """One step uphill, each weight at its own pace; of the tables only the rows in use move."""
     used = np.flatnonzero(np.abs(by_vector).sum(axis=1))
-    g["word"] = np.zeros_like(model.weights["word"])
-    np.add.at(g["word"], inputs.words[used], by_vector[used, :VECTOR])
-    g["char"] = np.zeros_like(model.weights["char"])
     sizes = (inputs.ends - inputs.starts)[used]
     at = np.repeat(inputs.starts[used] - np.r_[0, np.cumsum(sizes)[:-1]], sizes) + np.arange(sizes.sum())
-    np.add.at(g["char"], inputs.grams[at], np.repeat(by_vector[used, VECTOR:] / sizes[:, None], sizes, axis=0))
+    tables = {"word": (inputs.words[used], by_vector[used, :VECTOR]),
+              "char": (inputs.grams[at], np.repeat(by_vector[used, VECTOR:] / sizes[:, None], sizes, axis=0))}
+    for name, (rows, slopes) in tables.items():
+        known = often[name][rows]
+        rows, place = np.unique(rows[known], return_inverse=True)
+        total = np.zeros((len(rows), VECTOR), np.float32)
+        np.add.at(total, place, slopes[known])
+        _move(model, name, total, rows)
     for name, slope in g.items():
-        first, second = model.memory.setdefault(name, (np.zeros_like(slope), np.zeros_like(slope)))
-        first += 0.1 * (slope - first)
-        second += 0.02 * (slope * slope - second)
-        model.weights[name] += np.float32(0.02) * first / (np.sqrt(second) + np.float32(1e-6))
+        _move(model, name, slope, slice(None))
+
+
+def _move(model: ToxicityModel, name: str, slope: np.ndarray, rows: np.ndarray | slice) -> None:
+    weights = model.weights[name]
+    first, second = model.memory.setdefault(name, (np.zeros_like(weights), np.zeros_like(weights)))
+    first[rows] += 0.1 * (slope - first[rows])
+    second[rows] += 0.02 * (slope * slope - second[rows])
+    weights[rows] += np.float32(0.02) * first[rows] / (np.sqrt(second[rows]) + np.float32(1e-6))
 
 
 def _calibrated(model: ToxicityModel, texts: list[str], y: np.ndarray) -> ToxicityModel:
@@ -250,5 +274,5 @@ def score_toxicity(df: DataFrame, text: str, model: ToxicityModel) -> DataFrame:
     Texts of any length are read to their end; null texts and texts without words score 0. A column
     named ``score`` is replaced; all rows and other columns stay.
     """
-    sent = df.sparkSession.sparkContext.broadcast(ToxicityModel(model.weights, model.line))  # about 1 MB
+    sent = df.sparkSession.sparkContext.broadcast(ToxicityModel(model.weights, model.line))  # about 10 MB, whatever the data
     return attach(df, text_udf(lambda texts: {"score": sent.value.score(texts)}, _RESULT)(quoted(text)), _RESULT.names)
