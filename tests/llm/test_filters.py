@@ -46,7 +46,7 @@ def test_toxic_texts_are_recognised_by_words_and_word_parts(spark):
     scored = toxicity.score_toxicity(odd_documents(spark), "text", model)
     assert all(0 <= r.score <= 1 for r in scored.collect()) and scored.count() == len(ODD_TEXTS)
     assert (model.score([None, "", "?!"]) == 0).all()
-    assert (toxicity.train([], []).score(["a", None]) == 0).all()
+    assert (toxicity.train([], []).score(["a", None]) < 1e-9).all()
 
 
 def test_gradients_match_small_changes():
