@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed base-10 integer with nothing around it.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
 
 def strict_long(text: Column) -> Column:
@@ -24,9 +24,22 @@ def strict_int(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
 
 
+def json_object(text: Column, fields: str) -> Column:
+    """The named fields of a text that is exactly one JSON object, as a struct; else null.
+
+    The reader alone would accept text behind the object and single quotes. As the only element of
+    a list, the object must be followed by the list's end; quotes are an option of the reader.
+    """
+    whole = text.rlike(r"\A[ \t\r\n]*\{") & text.rlike(r"\}[ \t\r\n]*\z")
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    read = F.from_json(text, fields + ", _corrupt string",
+                       {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt"})
+    return F.when(whole & alone & read["_corrupt"].isNull(), read)
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text is a JSON object (``json_object_keys`` is null for anything else)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is exactly one JSON object."""
+    return json_object(text, "_any string").isNotNull()
 
 
 def is_json_array(text: Column) -> Column:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from alarmlake.session import broadcast_if_small
 
 WINDOW_KEY = ["syscode", "groupcode", "first_dim", "window_start", "window_end"]
 
@@ -31,7 +30,7 @@ def rules_as_of(df: DataFrame, validity: DataFrame, on: list[str], ts_ms: str, h
     An as-of join: an equi-join on ``on`` plus the range condition, against a rule table
     broadcast after its size is checked.
     """
-    right = broadcast_if_small(validity.select(
+    right = (validity.select(
         *[F.col(k).alias("_r_" + k) for k in on], "rule_id", "threshold", "from_ms", "to_ms"))
     cond = [F.col(k) == F.col("_r_" + k) for k in on]
     cond.append((F.col("from_ms") <= F.col(ts_ms)) & (F.col("to_ms").isNull() | (F.col(ts_ms) < F.col("to_ms"))))

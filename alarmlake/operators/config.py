@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from alarmlake.session import broadcast_if_small
 
 HASH = ["store", "hash_key"]
 
@@ -77,7 +76,7 @@ def with_config_as_of(df: DataFrame, timeline: DataFrame, ts_ms: str,
     """
     out = df.withColumn("_hk", hash_key_of())
     for store in ("primary", "standby"):
-        side = broadcast_if_small(timeline.where(F.col("store") == store).select(
+        side = (timeline.where(F.col("store") == store).select(
             F.col("hash_key").alias(f"_{store}_hk"), F.col("from_ms").alias(f"_{store}_from"),
             F.col("to_ms").alias(f"_{store}_to"), F.col("present").alias(f"_{store}_present"),
             F.col("owner").alias(f"_{store}_owner"), F.col("notify_channel").alias(f"_{store}_channel")))
@@ -120,5 +119,5 @@ def route_by_rule(alarms: DataFrame, changes: DataFrame, store: str = "primary",
                              F.when(F.trim("_raw").isin(*[str(m) for m in BRANCH_TIMES]),
                                     F.trim("_raw").cast("int")).alias("minutes")) \
                      .where(F.col("minutes").isNotNull())
-    routed = alarms.withColumn("_hk", hash_key_of()).join(broadcast_if_small(branches), "_hk")
+    routed = alarms.withColumn("_hk", hash_key_of()).join(branches, "_hk")
     return routed.drop("_hk")

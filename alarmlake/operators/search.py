@@ -16,7 +16,6 @@ from pyspark.sql.types import IntegerType
 
 from alarmlake.functions import text
 from alarmlake.operators import ordered
-from alarmlake.session import broadcast_if_small
 
 # The edit-distance helper runs in Python workers; ship its code with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -120,7 +119,7 @@ def fuzzy(df: DataFrame, id_col: str, field: str, term_: str, edits: int = 2) ->
     cand = toks.where((F.abs(F.length("_tok") - len(target)) <= edits) & (lev >= 0))
     vocab = cand.select("_tok").distinct()
     scored = vocab.withColumn("_d", _osa_to(F.col("_tok"), F.lit(target))).where(F.col("_d") <= edits)
-    best = cand.join(broadcast_if_small(scored), "_tok").groupBy(id_col).agg(F.min("_d").alias("best_distance"))
+    best = cand.join(scored, "_tok").groupBy(id_col).agg(F.min("_d").alias("best_distance"))
     return df.join(best, id_col)
 
 

@@ -6,7 +6,6 @@ import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC session clock (all epoch and window maths is UTC),
 # adaptive execution with skew splitting (hot services hold a large share of rows),
@@ -20,10 +19,6 @@ SESSION_DEFAULTS = {
     "spark.sql.ansi.enabled": "true",
 }
 
-# Largest number of rows of a derived lookup table (rules, intervals, config) that a job
-# broadcasts. Beyond it the join is left to a shuffle join with adaptive skew splitting.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def build_session(master: str | None = None, app_name: str = "alarmlake",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -56,11 +51,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir`` (or already set on the
     SparkContext).
 
-    A cluster names a shared folder there; when neither is set (a local session), a fresh
-    private folder is created and recorded so later calls agree.
+    A cluster must name a shared folder there. Only a local session without one gets a fresh
+    private folder, recorded so that later calls agree.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="alarmlake-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -83,17 +80,3 @@ def materialize(df: DataFrame) -> DataFrame:
         return df
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a derived lookup table for broadcast only after counting it.
-
-    Lookup tables here are built from snapshot and rule logs whose size follows the number
-    of services, not the event volume, but that is still checked: above ``max_rows`` the
-    table is returned unmarked and the join runs as a shuffle join. Batch tables are
-    materialized first, so the count and the join read the same computed rows.
-    """
-    if df.isStreaming:
-        return df
-    df = materialize(df)  # computed once for both the count and the join
-    return F.broadcast(df) if df.count() <= max_rows else df

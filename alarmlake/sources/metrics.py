@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alarmlake.functions.jsonfields import is_json_object, strict_int, strict_long
+from alarmlake.functions.jsonfields import is_json_object, json_object, strict_int, strict_long
 
 POSITION = ["topic", "log_partition", "log_offset"]
 
@@ -59,9 +59,13 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def dedupe_positions(df: DataFrame) -> DataFrame:
-    """One row per record position; a record delivered twice is an identical copy."""
+    """One row per record position; a record delivered twice is an identical copy.
+
+    A stream keeps every copy: telling late copies apart would need all positions ever seen, or would
+    lose records behind a watermark. Whoever reads the stream's output resolves them.
+    """
     if df.isStreaming:
-        return df.withWatermark("arrival_ts", "30 hours").dropDuplicatesWithinWatermark(POSITION)
+        return df
     return df.dropDuplicates(POSITION)
 
 
@@ -71,9 +75,8 @@ def with_payload(messages: DataFrame, payload: str = "payload") -> DataFrame:
     Both come out of a one-row generator: the optimizer cannot push later filters below
     it, so each payload is parsed once instead of once per field a filter mentions.
     """
-    parsed = F.struct(F.coalesce(is_json_object(F.col(payload)), F.lit(False)).alias("_ok"),
-                      F.from_json(F.col(payload), PAYLOAD_SCHEMA).alias("_p"))
-    return messages.select("*", F.inline(F.array(parsed)))
+    parsed = F.struct(json_object(F.col(payload), PAYLOAD_SCHEMA).alias("_p"))
+    return messages.select("*", F.inline(F.array(parsed))).withColumn("_ok", F.col("_p").isNotNull())
 
 
 def typed_columns() -> list:

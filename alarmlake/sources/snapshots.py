@@ -31,15 +31,14 @@ def mute_rules(rule_snapshots: DataFrame) -> DataFrame:
     usable = _usable(rule_snapshots, is_json_array)
     elems = usable.select(
         "snapshot_id", "shard", "fetched_at",
-        F.posexplode(F.from_json("body", "array<string>")).alias("pos", "elem"))
-    elems = elems.where(F.coalesce(F.json_object_keys("elem").isNotNull(), F.lit(False)))
-    parts = F.from_json("elem", "syscode string, groupcode string, systemcase string")
-    spec_is_int = F.expr("schema_of_variant(try_variant_get(try_parse_json(elem), '$.alertSpec', 'variant'))") \
+        F.posexplode(F.from_json("body", "array<variant>")).alias("pos", "elem"))
+    elems = elems.where(F.schema_of_variant("elem").startswith("OBJECT"))
+    spec_is_int = F.expr("schema_of_variant(try_variant_get(elem, '$.alertSpec', 'variant'))") \
         .isin("BIGINT", "INT", "SMALLINT", "TINYINT")
     rules = elems.select(
         "snapshot_id", "shard", "fetched_at", "pos",
-        *[F.coalesce(parts[c], F.lit("")).alias(c) for c in SERVICE],
-        F.when(spec_is_int, F.expr("try_variant_get(try_parse_json(elem), '$.alertSpec', 'int')")).alias("alert_spec"),
+        *[F.coalesce(F.try_variant_get(F.col("elem"), f"$.{c}", "string"), F.lit("")).alias(c) for c in SERVICE],
+        F.when(spec_is_int, F.expr("try_variant_get(elem, '$.alertSpec', 'int')")).alias("alert_spec"),
     )
     last = rules.groupBy("snapshot_id", "shard", "fetched_at", *SERVICE).agg(
         F.max_by("alert_spec", "pos").alias("alert_spec"))
@@ -55,10 +54,10 @@ def code_history(history_snapshots: DataFrame) -> DataFrame:
     usable = _usable(history_snapshots, is_json_object)
     entries = usable.select(
         "snapshot_id", "shard", "fetched_at",
-        F.explode(F.from_json("body", "map<string,string>")).alias("service_key", "raw"))
-    codes = entries.where(F.coalesce(is_json_array(F.col("raw")), F.lit(False))).select(
+        F.explode(F.from_json("body", "map<string,variant>")).alias("service_key", "raw"))
+    codes = entries.where(F.schema_of_variant("raw").startswith("ARRAY")).select(
         "snapshot_id", "shard", "fetched_at", "service_key",
-        F.explode(F.from_json("raw", "array<string>")).alias("code"))
+        F.explode(F.try_variant_get(F.col("raw"), "$", "array<string>")).alias("code"))
     return codes.where(F.col("code").isNotNull()).distinct()
 
 

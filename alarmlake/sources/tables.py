@@ -55,8 +55,11 @@ def write_new_version(df: DataFrame, root: str) -> str:
     Earlier versions, including one being read to compute ``df``, are never touched.
     """
     spark = df.sparkSession
-    versions = table_versions(spark, root)
-    target = os.path.join(root, f"v={(versions[-1] + 1) if versions else 1}")
+    fs, p = _fs(spark, root)
+    # an interrupted write leaves a folder without a commit mark; its number is not used again
+    taken = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    number = 1 + max([int(n[2:]) for n in taken if n.startswith("v=") and n[2:].isdigit()], default=0)
+    target = os.path.join(root, f"v={number}")
     df.write.mode("errorifexists").parquet(target)
     return target
 

@@ -37,13 +37,20 @@ def _start(df: DataFrame, path: str, checkpoint: str, trigger: dict | None, fmt:
 def parse_stream(messages: DataFrame, parsed_path: str, quarantine_path: str, checkpoint: str,
                  trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Typed rows to ``parsed_path``; records that are not JSON objects, with position and raw
-    payload, to ``quarantine_path``. Two queries over the same source, each checkpointed."""
+    payload, to ``quarantine_path``. Two queries over the same source, each checkpointed.
+
+    Every record is written, however late; :func:`read_once` leaves out those delivered twice."""
     parsed = msg.parse_messages(messages)
     rejected = msg.rejected_messages(messages)
     return (_start(parsed, parsed_path, checkpoint + "/parsed", trigger),
             _start(rejected, quarantine_path, checkpoint + "/quarantine", trigger))
 
 
+def read_once(spark: SparkSession, path: str) -> DataFrame:
+    """Rows that a stream has written, one per record position."""
+    return msg.dedupe_positions(spark.read.parquet(path))
+
+
 def new_code_alert_stream(messages: DataFrame, rule_snapshots: DataFrame, history_snapshots: DataFrame,
                           outbox_path: str, checkpoint: str, trigger: dict | None = None,
                           watermark: str = "10 minutes") -> StreamingQuery:
@@ -140,7 +147,9 @@ def coarser_stream(five_minute: DataFrame, out_path: str, checkpoint: str, trigg
 
 def route_by_day_stream(messages: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None,
                         prefix: str = "uops5_index") -> StreamingQuery:
-    """Parsed records with their raw payload into one folder per day route (file sink, exactly once)."""
+    """Parsed records with their raw payload into one folder per day route (file sink).
+
+    Every record is written, however late; :func:`read_once` leaves out those delivered twice."""
     rows = ingest.with_route(msg.parse_messages(messages, keep=("payload",)), prefix)
     return _start(rows.select("route", *msg.POSITION, "payload"), out_path, checkpoint, trigger,
                   partition_by=["route"])

@@ -45,11 +45,12 @@ def _lifecycle_fn(quiet_ms: int, raise_at: int):
                 if start is None:
                     start = ts
                 count += 1
-                last = ts
+                last = ts if last is None else max(last, ts)
                 if count >= raise_at:
                     out.append((*key, start, "ALARM", ts, seq, count))
             state.update((start, last, count))
-            state.setTimeoutTimestamp(last + quiet_ms)
+            # a late alarm may lie behind the watermark, where no timer can be set
+            state.setTimeoutTimestamp(max(last + quiet_ms, state.getCurrentWatermarkMs() + 1))
         cols = ALARM_KEY + ["episode_start", "status", "at_ts", "seq", "position"]
         yield pd.DataFrame(out, columns=cols).astype({"position": "int32"}) if out else pd.DataFrame(
             {c: pd.Series(dtype="object") for c in cols}).astype(
@@ -201,7 +202,7 @@ def _timeouts_fn(n: int, within_ms: int, match_type: str):
                     open_.append([ts, seq, 1])
         if open_:
             state.update(([tuple(p) for p in open_],))
-            state.setTimeoutTimestamp(min(p[0] for p in open_) + within_ms)
+            state.setTimeoutTimestamp(max(min(p[0] for p in open_) + within_ms, state.getCurrentWatermarkMs() + 1))
         else:
             state.remove()
         frame = pd.DataFrame(out, columns=cols)

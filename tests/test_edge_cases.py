@@ -130,3 +130,24 @@ def test_project_default_time_and_write_by_date(spark, tmp_path):
     ingest.write_by_date(df, str(tmp_path / "out"))
     routes = sorted(r.route for r in spark.read.parquet(str(tmp_path / "out")).select("route").distinct().collect())
     assert routes == ["uops5_index_2026.03.02", "uops5_index_unknown"]
+
+
+def test_only_whole_json_objects_and_whole_integers_count(spark):
+    from pyspark.sql import functions as F
+
+    from alarmlake.functions.jsonfields import is_json_object, strict_long
+    good = ['{"a":1}', ' {"a":"x}"}\n', "{}", '{"a":1,"a":2}']
+    bad = ['{"a":1} trailing', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "{'a':1}", '{"a":1}]', "[1]", "", "x", '{"a":1', None]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    assert [r[0] for r in rows.select(is_json_object(F.col("t"))).collect()] == [True] * len(good) + [False] * len(bad)
+    numbers = spark.createDataFrame([("123",), ("-5",), ("123\n",), ("1.0",)], "t string")
+    assert [r[0] for r in numbers.select(strict_long(F.col("t"))).collect()] == [123, -5, None, None]
+
+
+def test_texts_that_look_like_lists_or_objects_give_no_rules_or_codes(spark):
+    from alarmlake.sources.snapshots import code_history, mute_rules
+    schema = "snapshot_id long, shard string, fetched_at timestamp, http_status int, body string"
+    history = spark.createDataFrame([(1, "s", None, 200, '{"k": "[1,2]", "j": ["a", 1, null], "l": []}')], schema)
+    assert sorted((r.service_key, r.code) for r in code_history(history).collect()) == [("j", "1"), ("j", "a")]
+    rules = spark.createDataFrame([(1, "s", None, 200, '["{\\"syscode\\":\\"x\\"}", {"syscode": "y", "alertSpec": -1}]')], schema)
+    assert [(r.syscode, r.alert_spec) for r in mute_rules(rules).collect()] == [("y", -1)]

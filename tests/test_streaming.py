@@ -46,11 +46,11 @@ def test_parse_stream_resumes_without_loss_or_repeats(spark, scratch):
         step(i)
         stream = spark.readStream.schema(schema).parquet(src)
         jobs.wait_all(jobs.parse_stream(stream, out, bad, ck))
-    got = spark.read.parquet(out)
+    got = jobs.read_once(spark, out)
     want = novelty.parse_metric_messages(spark, ROOT)
     assert as_bag(got.collect(), want.columns) == as_bag(want.collect(), want.columns)
     positions = table.select("topic", "log_partition", "log_offset").distinct().count()
-    assert got.count() + spark.read.parquet(bad).count() == positions
+    assert got.count() + jobs.read_once(spark, bad).count() == positions
 
 
 def test_new_code_alert_stream_equals_batch_for_closed_windows(spark, scratch):
@@ -145,7 +145,7 @@ def test_route_by_day_stream_equals_batch(spark, scratch):
     from alarmlake.plans import ingest
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     _replay_twice(spark, scratch, "metric_messages", lambda s: [jobs.route_by_day_stream(s, out, ck)])
-    got = spark.read.parquet(out)
+    got = jobs.read_once(spark, out)
     want = ingest.route_metrics_by_day(spark, ROOT)
     assert as_bag(got.collect(), want.columns) == as_bag(want.collect(), want.columns)
 
@@ -305,3 +305,39 @@ def test_run_with_refresh_restarts_from_checkpoint(spark, scratch):
     from alarmlake.plans import novelty
     assert spark.read.parquet(out).count() == novelty.parse_metric_messages(spark, ROOT).count()
     assert not spark.streams.active
+
+
+def test_records_replayed_newest_first_are_all_parsed(spark, scratch):
+    src, out, bad, ck = (os.path.join(scratch, x) for x in ("in", "parsed", "quarantine", "ck"))
+    table, step = _split_source(spark, "metric_messages", src, "log_offset")
+    for i in (1, 0):
+        step(i)
+        jobs.wait_all(jobs.parse_stream(spark.readStream.schema(table.schema).parquet(src), out, bad, ck))
+    want = novelty.parse_metric_messages(spark, ROOT)
+    assert as_bag(jobs.read_once(spark, out).collect(), want.columns) == as_bag(want.collect(), want.columns)
+
+
+def test_late_events_do_not_stop_timed_streams(spark, scratch):
+    from alarmlake.streaming.stateful import alarm_lifecycle_stream, sequence_timeouts_stream
+    hour = 3_600_000
+    cases = {
+        "alarms": ("syscode string, groupcode string, first_dim string, alarm_type string, alarm_seq long, ts_ms long",
+                   lambda seq, ts: ("s", "g", "d", "LATENCY", seq, ts), alarm_lifecycle_stream, "10 minutes"),
+        "logins": ("user_id string, event_seq long, ts_ms long, event_type string, ip string",
+                   lambda seq, ts: ("u", seq, ts, "fail", None), sequence_timeouts_stream, "1 minute")}
+    for name, (schema, row, stream, _) in cases.items():
+        src, out, ck = (os.path.join(scratch, name, x) for x in ("in", "out", "ck"))
+        for seq, ts in enumerate((20 * hour, 30 * hour, 30 * hour - 50_000, 40 * hour)):
+            spark.createDataFrame([row(seq, ts)], schema).write.mode("append").parquet(src)
+            source = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+            jobs.wait_all([jobs._start(stream(source), out, ck, None)])
+        assert spark.read.parquet(out).count() >= 1
+
+
+def test_an_interrupted_version_is_passed_over(spark, scratch):
+    from alarmlake.sources.tables import read_latest_version, write_new_version
+    root = os.path.join(scratch, "table")
+    write_new_version(spark.range(1), root)
+    os.makedirs(os.path.join(root, "v=2"))  # a write that was cut off
+    write_new_version(spark.range(3), root)
+    assert read_latest_version(spark, root).count() == 3
