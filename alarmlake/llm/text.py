@@ -114,6 +114,8 @@ def text_udf(score: Callable[[list], dict[str, list | np.ndarray]], schema: pa.S
 
     ``score`` gets a list of texts (nulls included) and returns one sequence per field.
     """
+    prepare_workers(SparkSession.active())  # a function only knows the packages sent before it is made
+
     @F.arrow_udf(from_arrow_schema(schema))
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
