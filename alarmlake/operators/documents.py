@@ -9,7 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from alarmlake.operators import ordered
+
 FIELDS = ["title", "category", "price", "images"]
+# Changes of one document are scanned in stretches of so many sequence numbers.
+SCAN_CHANGES = 100_000
 
 
 def distinct_changes(changes: DataFrame, seq: str = "change_seq") -> DataFrame:
@@ -91,16 +95,10 @@ def apply_log(base: DataFrame, changes: DataFrame, id_col: str = "product_id", s
 def updates_to_absent(base: DataFrame, changes: DataFrame, id_col: str = "product_id",
                       seq: str = "change_seq") -> DataFrame:
     """Update changes that found no document when applied in ``seq`` order."""
-    events = changes.select(id_col, seq, "op")
-    start = base.select(id_col).withColumn("_in_base", F.lit(True))
-    resets = events.where(F.col("op").isin("index", "delete"))
-    ups = events.where(F.col("op") == "update").join(start, id_col, "left")
-    # the latest reset before each update decides whether the document exists then
-    prior = ups.alias("u").join(resets.alias("r"), (F.col("u." + id_col) == F.col("r." + id_col))
-                                & (F.col("r." + seq) < F.col("u." + seq)), "left")
-    last_reset = prior.groupBy(F.col("u." + id_col).alias(id_col), F.col("u." + seq).alias(seq),
-                               F.col("u._in_base").alias("_in_base")).agg(
-        F.max_by(F.col("r.op"), F.col("r." + seq)).alias("_op"))
-    exists = F.when(F.col("_op").isNotNull(), F.col("_op") == "index").otherwise(F.coalesce("_in_base", F.lit(False)))
-    return last_reset.where(~exists).select(id_col, seq)
-
+    # a reset as one number, so that the largest so far is the last one: its place, and whether the document then exists
+    reset = F.when(F.col("op").isin("index", "delete"), 2 * F.col(seq) + (F.col("op") == "index").cast("long"))
+    keyed = ordered.with_key_and_bucket(changes.select(id_col, seq, "op"), [id_col], seq, SCAN_CHANGES)
+    scanned = ordered.running(keyed, [seq], {"_reset": (reset, "max")}, inclusive=False, cut=False)
+    updates = scanned.where(F.col("op") == "update").join(base.select(id_col, F.lit(True).alias("_in_base")), id_col, "left")
+    exists = F.coalesce(F.col("_reset") % 2 == 1, F.col("_in_base"), F.lit(False))
+    return updates.where(~exists).select(id_col, seq)

@@ -23,7 +23,7 @@ def distinct_alarms(alarms: DataFrame) -> DataFrame:
     return alarms.dropDuplicates(["alarm_seq"])
 
 
-def _runs(df: DataFrame, keys: list[str], breaks: F.Column, bucket_ms: int) -> DataFrame:
+def runs(df: DataFrame, keys: list[str], breaks: F.Column, bucket_ms: int = ordered.DEFAULT_BUCKET_MS) -> DataFrame:
     """Splits each key's sequence into runs; ``breaks`` is true where a new run starts.
 
     ``breaks`` may read ``_gap`` (ms since the previous alarm of the key, null for the
@@ -50,8 +50,8 @@ def escalate_sustained(routed: DataFrame, bucket_ms: int = ordered.DEFAULT_BUCKE
     times = F.element_at(F.create_map(*[x for m, t in BRANCH_TIMES.items() for x in (F.lit(m), F.lit(t))]),
                          F.col("minutes"))
     span = F.col("minutes").cast("long") * 60_000
-    runs = _runs(routed, ALARM_KEY, F.col("_gap") >= span, bucket_ms)
-    ready = runs.where((F.col("_pos") >= times + 1) & (F.col("ts_ms") - F.col("_run_start") >= span))
+    found = runs(routed, ALARM_KEY, F.col("_gap") >= span, bucket_ms)
+    ready = found.where((F.col("_pos") >= times + 1) & (F.col("ts_ms") - F.col("_run_start") >= span))
     first = ready.groupBy(*ALARM_KEY, "_run_start", "minutes").agg(
         F.min(F.struct("ts_ms", "alarm_seq")).alias("_f"))
     return first.select(
@@ -139,11 +139,11 @@ def alarm_lifecycle(alarms: DataFrame, quiet_ms: int = 600_000, raise_at: int =
     ``quiet_ms`` continues it). ``RECOVER`` is stamped ``quiet_ms`` after the last alarm.
     """
     base = distinct_alarms(alarms).select(*ALARM_KEY, "alarm_seq", "ts_ms")
-    runs = _runs(base, ALARM_KEY, F.col("_gap") > quiet_ms, bucket_ms)
-    raised = runs.where(F.col("_pos") >= raise_at).select(
+    episodes = runs(base, ALARM_KEY, F.col("_gap") > quiet_ms, bucket_ms)
+    raised = episodes.where(F.col("_pos") >= raise_at).select(
         *ALARM_KEY, F.col("_run_start").alias("episode_start"), F.lit("ALARM").alias("status"),
         F.col("ts_ms").alias("at_ts"), F.col("alarm_seq").alias("seq"), F.col("_pos").cast("int").alias("position"))
-    recover = runs.groupBy(*ALARM_KEY, "_run_start").agg(F.max("ts_ms").alias("_last"), F.count("*").alias("_n")) \
+    recover = episodes.groupBy(*ALARM_KEY, "_run_start").agg(F.max("ts_ms").alias("_last"), F.count("*").alias("_n")) \
         .select(*ALARM_KEY, F.col("_run_start").alias("episode_start"), F.lit("RECOVER").alias("status"),
                 (F.col("_last") + quiet_ms).alias("at_ts"), F.lit(None).cast("long").alias("seq"),
                 F.col("_n").cast("int").alias("position"))
@@ -160,3 +160,14 @@ def state_changes(alarms: DataFrame, keys: list[str] = ("syscode", "groupcode",
     first = F.size("_prev") == 0
     changed = ~F.col(col).eqNullSafe(F.get(F.col("_prev"), 0)[col])
     return prev.where(first | changed).select("alarm_seq", *keys, col, "ts_ms")
+
+
+def notices_by_arrival(alarms: DataFrame, quiet_ms: int = 600_000) -> DataFrame:
+    """The lifecycle by the clock of arrival: an alarm counts when it arrives, whenever it happened.
+
+    A notice once given therefore never has to be taken back.
+    """
+    arrived = alarms.select(*ALARM_KEY, "alarm_seq", F.unix_micros(F.col("arrival_ts").cast("timestamp")).alias("ts_ms"))
+    found = alarm_lifecycle(arrived, quiet_ms * 1000, bucket_ms=ordered.DEFAULT_BUCKET_MS * 1000)
+    return found.select(*ALARM_KEY, F.timestamp_micros("episode_start").alias("episode_start"), "status",
+                        F.timestamp_micros("at_ts").alias("at_ts"), F.col("seq").alias("alarm_seq"), "position")

@@ -70,3 +70,28 @@ def sequence_timeouts(events: DataFrame, key: str = "user_id", ts: str = "ts_ms"
     out = folded.where(F.col("_res.state") != 2)
     return out.select(key, F.col(seq).alias("first_event_seq"), F.col(ts).alias("first_ts"),
                       deadline.alias("timeout_ts"), F.col("_res.matched").cast("int").alias("matched"))
+
+
+def sequence(events: DataFrame, stages: list[tuple[str, F.Column]], within_ms: int, key: str = "user_id",
+             ts: str = "ts_ms", seq: str = "event_seq", carry: tuple[str, ...] = ("ip",),
+             bucket_ms: int = ordered.DEFAULT_BUCKET_MS) -> DataFrame:
+    """Adjacent events of a key that meet the conditions of named stages, one event per stage in order.
+
+    The first and last event lie less than ``within_ms`` apart. One row per match: the last event's
+    number, time and ``carry`` columns, and ``matched``, all events with the name of their stage.
+    """
+    n = len(stages)
+    meets = F.array(*[F.coalesce(condition, F.lit(False)) for _, condition in stages])
+    rows = _ordered_events(events, key, ts, seq, bucket_ms).withColumn("_meets", meets)
+    cols = [seq, ts, *carry, "_meets"]
+    here = F.array(F.struct(*cols))
+    if n > 1:
+        rows = ordered.previous_rows(rows, [ts, seq], cols, n - 1, cut=False)
+        here = F.concat("_prev", here)
+    rows = rows.withColumn("_all", here).where(F.size("_all") == n)
+    for i in range(n):
+        rows = rows.where(F.col("_all")[i]["_meets"][i])
+    names = F.array(*[F.lit(name) for name, _ in stages])
+    matched = F.transform("_all", lambda e, i: F.struct(F.get(names, i).alias("stage"), *[e[c].alias(c) for c in cols[:-1]]))
+    return rows.where(F.col(ts) - F.col("_all")[0][ts] < within_ms).select(
+        key, F.col(seq).alias("last_event_seq"), F.col(ts).alias("match_ts"), *carry, matched.alias("matched"))

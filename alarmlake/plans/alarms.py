@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alarmlake.operators import alarms, config, escalation
+from alarmlake.operators import alarms, config, escalation, incidents
 from alarmlake.operators import traffic
 from alarmlake.sources import metrics as msg
 from alarmlake.sources.tables import read_table
@@ -110,6 +112,29 @@ def alarm_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     return escalation.alarm_lifecycle(read_table(spark, root, "alarm_events"))
 
 
+def alarm_notices_by_arrival(spark: SparkSession, root: str) -> DataFrame:
+    """The same notices by arrival time, as a live job gives them: none is ever taken back."""
+    return escalation.notices_by_arrival(read_table(spark, root, "alarm_events"))
+
+
+def service_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Incident report per service: codes, escalation level, owner, and the traffic that failed meanwhile."""
+    return incidents.service_incidents(
+        read_table(spark, root, "alarm_events"), escalation_levels(spark, root),
+        config.hash_timeline(read_table(spark, root, "config_changes")), read_table(spark, root, "tps_samples"))
+
+
+def silent_services(spark: SparkSession, root: str, quiet_ms: int = 21_600_000) -> DataFrame:
+    """Services that reported no metrics for more than six hours, whether or not they came back."""
+    return incidents.silences(msg.metrics(spark, root, dedupe=False), quiet_ms)
+
+
+def error_code_anomalies(spark: SparkSession, root: str, since: str = "2026-03-12 00:00:00") -> DataFrame:
+    """Windows from ``since`` (UTC) on with unusually many errors of a code, by its ten days before."""
+    start = int(datetime.fromisoformat(since + "+00:00").timestamp() * 1000)
+    return incidents.unusual_counts(read_table(spark, root, "window_counts"), start, 10 * 86_400_000)
+
+
 def alarm_state_changes(spark: SparkSession, root: str) -> DataFrame:
     """Alarms where the alarm type changes, per service and code."""
     return escalation.state_changes(read_table(spark, root, "alarm_events"))
@@ -276,3 +301,33 @@ FROM lv
 LEFT JOIN st p ON p.store = 'primary' AND p.kind = lv.kind AND p.fire_seq = lv.fire_seq AND p.level = lv.level
 LEFT JOIN st b ON b.store = 'standby' AND b.kind = lv.kind AND b.fire_seq = lv.fire_seq AND b.level = lv.level
 """
+
+ALARM_NOTICES_BY_ARRIVAL_SQL = f"""
+WITH {_ALARMS_SQL},
+g AS (SELECT *, arrival_ts - lag(arrival_ts) OVER (PARTITION BY {_ALARM_KEY_SQL} ORDER BY arrival_ts, alarm_seq) AS gap FROM a),
+e AS (SELECT *, sum(CASE WHEN gap IS NULL OR gap > INTERVAL 10 MINUTE THEN 1 ELSE 0 END)
+        OVER (PARTITION BY {_ALARM_KEY_SQL} ORDER BY arrival_ts, alarm_seq) AS episode FROM g),
+p AS (SELECT *, min(arrival_ts) OVER (PARTITION BY {_ALARM_KEY_SQL}, episode) AS episode_start,
+        row_number() OVER (PARTITION BY {_ALARM_KEY_SQL}, episode ORDER BY arrival_ts, alarm_seq) AS position FROM e)
+SELECT {_ALARM_KEY_SQL}, episode_start, 'ALARM' AS status, arrival_ts AS at_ts, alarm_seq, position FROM p WHERE position >= 3
+UNION ALL
+SELECT {_ALARM_KEY_SQL}, episode_start, 'RECOVER', max(arrival_ts) + INTERVAL 10 MINUTE, NULL, count(*)
+FROM p GROUP BY {_ALARM_KEY_SQL}, episode, episode_start
+"""
+
+ERROR_CODE_ANOMALIES_SQL = """
+WITH v AS (SELECT syscode, groupcode, first_dim, window_start, arg_max_null(tps, count_id) AS value FROM window_counts
+           WHERE syscode IS NOT NULL AND groupcode IS NOT NULL AND first_dim IS NOT NULL GROUP BY ALL HAVING value IS NOT NULL),
+h AS (SELECT * FROM v WHERE window_start < epoch_ms(TIMESTAMP '2026-03-12') AND window_start >= epoch_ms(TIMESTAMP '2026-03-02')),
+m AS (SELECT *, avg(value) OVER w AS mean, stddev_pop(value) OVER w AS sd FROM h
+      WINDOW w AS (PARTITION BY syscode, groupcode, first_dim)),
+p AS (SELECT syscode, groupcode, first_dim, count(*) AS n, any_value(mean) AS mean, any_value(sd) AS sd, median(value) AS median,
+             avg(power((value - mean) / nullif(sd, 0), 3)) AS s, avg(power((value - mean) / nullif(sd, 0), 4)) - 3 AS k,
+             quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM m GROUP BY ALL),
+l AS (SELECT *, CASE WHEN n < 30 THEN false WHEN sd = 0 THEN true
+                     WHEN n < 50 THEN abs(mean - median) / sd < 0.1 AND abs(s) < 0.5 AND abs(k) < 1
+                     ELSE n * s * s / 6 + n * k * k / 24 < 5.991 END AS normal FROM p)
+SELECT v.*, normal, CASE WHEN normal THEN mean + 3 * sd ELSE q3 + 1.5 * (q3 - q1) END AS upper_limit
+FROM v JOIN l USING (syscode, groupcode, first_dim)
+WHERE window_start >= epoch_ms(TIMESTAMP '2026-03-12') AND value > CASE WHEN normal THEN mean + 3 * sd ELSE q3 + 1.5 * (q3 - q1) END
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from alarmlake.operators import patterns
 from alarmlake.sources.tables import read_table
@@ -25,6 +26,13 @@ def login_failure_timeouts(spark: SparkSession, root: str) -> DataFrame:
     return patterns.sequence_timeouts(read_table(spark, root, "login_events"), within_ms=5_000)
 
 
+def guessed_password_logins(spark: SparkSession, root: str, stages: list | None = None) -> DataFrame:
+    """Logins that succeed right after three failures in a row, all within 5 minutes."""
+    failed, entered = F.col("event_type") == "fail", F.col("event_type") == "success"
+    stages = stages or [("first_fail", failed), ("second_fail", failed), ("third_fail", failed), ("entered", entered)]
+    return patterns.sequence(read_table(spark, root, "login_events"), stages, within_ms=300_000)
+
+
 # Equivalent SQL (DuckDB dialect, tables as views).
 _EVENTS_SQL = """
 WITH e AS (SELECT DISTINCT ON (event_seq) * FROM login_events),
@@ -50,3 +58,16 @@ FROM l
 WHERE event_type = 'fail'
   AND (n1ts IS NULL OR n1ts >= ts_ms + 5000 OR (n1t = 'fail' AND (n2ts IS NULL OR n2ts >= ts_ms + 5000)))
 """
+
+GUESSED_PASSWORD_LOGINS_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_seq) * FROM login_events),
+l AS (SELECT *, lag(e, 1) OVER w AS c, lag(e, 2) OVER w AS b, lag(e, 3) OVER w AS a
+      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, event_seq))
+SELECT user_id, event_seq AS last_event_seq, ts_ms AS match_ts, ip,
+       [{'stage': 'first_fail', 'event_seq': a.event_seq, 'ts_ms': a.ts_ms, 'ip': a.ip},
+        {'stage': 'second_fail', 'event_seq': b.event_seq, 'ts_ms': b.ts_ms, 'ip': b.ip},
+        {'stage': 'third_fail', 'event_seq': c.event_seq, 'ts_ms': c.ts_ms, 'ip': c.ip},
+        {'stage': 'entered', 'event_seq': event_seq, 'ts_ms': ts_ms, 'ip': ip}] AS matched
+FROM l WHERE a.event_type = 'fail' AND b.event_type = 'fail' AND c.event_type = 'fail' AND event_type = 'success'
+  AND ts_ms - a.ts_ms < 300000
+"""

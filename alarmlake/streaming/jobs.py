@@ -176,6 +176,16 @@ def document_ingest_stream(messages: DataFrame, changes_path: str, checkpoint: s
     return _start(docs, changes_path, checkpoint, trigger or {"processingTime": "5 seconds"})
 
 
+def dated_ingest_stream(messages: DataFrame, changes_path: str, rejected_path: str, checkpoint: str,
+                        trigger: dict | None = None) -> list[StreamingQuery]:
+    """Documents of dated collections, and the records set aside, each appended to a folder.
+
+    ``ingest.last_documents`` reads the collections from the first folder; replays leave them unchanged.
+    """
+    return [_start(ingest.dated_documents(messages), changes_path, checkpoint + "/documents", trigger),
+            _start(msg.rejected_messages(messages, dedupe=False), rejected_path, checkpoint + "/rejected", trigger)]
+
+
 def keyed_collection(spark: SparkSession, changes_path: str) -> DataFrame:
     """The document collection: per ``doc_id`` the change last in (arrival_ts, partition, offset)."""
     changes = spark.read.parquet(changes_path)
