@@ -1,18 +1,15 @@
 """Finds benchmark items inside documents, exact or edited.
 
 An item and a passage are compared by the number of changed, added and missing words. To find
-passages without comparing everything, windows of about an item's size are embedded by a random
-walk: each step writes down the current word and moves on or stays, as a bit of that word's hash
-says. Two sequences a few edits apart fall back into step after each edit, so their walks agree in
-most places (edit distance becomes Hamming distance). A key samples a few places of the walk; equal
-keys of several independent walks give candidates, and the exact edit distance decides.
-
-Items are indexed from every starting word, so windows of documents need to start only every few
-words and still meet an aligned one.
+passages without comparing everything, an item that may have k edits is cut into k + 1 pieces. Each
+edit touches one piece at most, so every passage within the limit holds some piece unchanged, and
+none is missed. Equal pieces give candidates. Those whose surroundings hold too few of the item's
+words are dropped, since that many edits are over the limit, and the exact edit distance decides.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -30,9 +27,10 @@ MAX_EDITS = 0.2
 # Items with fewer words are everyday phrases that say nothing about a leak; they are left out.
 MIN_WORDS = 5
 
-# (items of at least so many words, words in a window, words between windows of a document)
-SIZES = ((39, 32, 8), (23, 16, 8), (12, 8, 4), (5, 4, 2))
-WALKS, SAMPLES = 5, 4
+# Words of a piece that are looked up; longer pieces are known by their first words.
+PIECE_WORDS = 8
+# Candidates, and words around them, that are looked at together.
+PAIRS_AT_ONCE, WORDS_AT_ONCE = 1 << 16, 1 << 21
 
 # The benchmark is searched in blocks of about this many characters, each sent to all tasks.
 BLOCK_CHARS = 8_000_000
@@ -41,64 +39,73 @@ _LEAKS = "__leaks"
 _FOUND_TYPE = pa.list_(pa.struct([("item", pa.int32()), ("edits", pa.int32()), ("first_word", pa.int32())]))
 
 
-def walk_keys(hashes: np.ndarray, starts: np.ndarray, window: int, walk: int) -> np.ndarray:
-    """A key for each window of words: sampled places of its random walk."""
-    places = set(np.random.default_rng([walk, window]).choice(2 * window, min(SAMPLES, 2 * window), replace=False).tolist())
-    at, last = starts.copy(), starts + (window - 1)
-    keys = np.full(len(starts), walk + 1, np.uint64)
-    for step in range(max(places) + 1):
-        word = hashes.take(at)
-        if step in places:
-            keys = mix(keys * np.uint64(31) + word)
-        at += ((word >> np.uint64((step * 7 + walk * 13) % 61)) & np.uint64(1)).astype(np.int64)
-        np.minimum(at, last, out=at)
+def piece_keys(hashes: np.ndarray, starts: np.ndarray | slice, size: int) -> np.ndarray:
+    """A key for each run of ``size`` words."""
+    keys = np.uint64(size)
+    for step in range(size):
+        keys = mix(keys * np.uint64(31) + hashes[step:][starts])
     return keys
 
 
+def known_bits(keys: np.ndarray) -> np.ndarray:
+    """A table for a quick no: whether any key has these last bits."""
+    table = np.zeros(1 << int(16 * len(keys)).bit_length(), bool)
+    table[last_bits(keys, table)] = True
+    return table
+
+
+def last_bits(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return (keys & np.uint64(len(table) - 1)).astype(np.int64)
+
+
 @dataclass
 class Table:
-    """Keys of one walk over items of one size, sorted, with each key's item and word offset."""
+    """Keys of all pieces of one size, sorted, with each key's item and word offset."""
 
-    window: int
-    stride: int
-    walk: int
+    size: int
     keys: np.ndarray
     items: np.ndarray
     offsets: np.ndarray
-    seen: np.ndarray  # for a quick no: whether any key has these last bits
+    seen: np.ndarray
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(position in ``keys``, entry) of all equal keys."""
-        likely = np.flatnonzero(self.seen.take((keys & np.uint64(len(self.seen) - 1)).astype(np.int64)))
+    def find(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(position in ``keys``, entry) of all equal keys, in parts of bounded size."""
+        likely = np.flatnonzero(self.seen.take(last_bits(keys, self.seen)))
         first = np.searchsorted(self.keys, keys[likely])
         count = np.searchsorted(self.keys, keys[likely], "right") - first
-        entry = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-        return np.repeat(likely, count), entry
+        ends = np.cumsum(count)
+        for at in range(0, int(count.sum()), PAIRS_AT_ONCE):
+            pair = np.arange(at, min(at + PAIRS_AT_ONCE, ends[-1]))
+            key = np.searchsorted(ends, pair, "right")
+            yield likely[key], first[key] + pair - (ends[key] - count[key])
 
 
 class BenchmarkIndex:
     """The searchable form of some benchmark texts."""
 
     def __init__(self, texts: list[str | None], max_edits: float = MAX_EDITS):
+        if not 0 <= max_edits < 1:
+            raise ValueError(f"max_edits must be at least 0 and under 1, not {max_edits}")
         words = split_words(texts)
-        self.max_edits = max_edits
         self.items = [words.hashes[a:b] for a, b in zip(words.bounds[:-1], words.bounds[1:])]
-        lengths, top = np.diff(words.bounds), np.inf
+        self.lengths = np.diff(words.bounds)
+        self.limits = (max_edits * self.lengths).astype(np.int64)
+        self.members = known_bits(self._member_keys(np.repeat(np.arange(len(texts)), self.lengths), words.hashes))
+        sizes = np.minimum(self.lengths // (self.limits + 1), PIECE_WORDS)
         self.tables = []
-        for least, window, stride in SIZES:
-            chosen = np.flatnonzero((lengths >= least) & (lengths < top))
-            top = least
-            if not len(chosen):
-                continue
-            places = lengths[chosen] - window + 1
-            items = np.repeat(chosen, places)
-            offsets = np.arange(places.sum()) - np.repeat(np.cumsum(places) - places, places)
-            for walk in range(WALKS):
-                keys = walk_keys(words.hashes, words.bounds[items] + offsets, window, walk)
-                order = np.argsort(keys, kind="stable")
-                seen = np.zeros(1 << int(16 * len(keys)).bit_length(), bool)
-                seen[(keys & np.uint64(len(seen) - 1)).astype(np.int64)] = True
-                self.tables.append(Table(window, stride, walk, keys[order], items[order], offsets[order], seen))
+        for size in np.unique(sizes[self.lengths >= MIN_WORDS]).tolist():
+            chosen = np.flatnonzero((sizes == size) & (self.lengths >= MIN_WORDS))
+            pieces = self.limits[chosen] + 1
+            items = np.repeat(chosen, pieces)
+            number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            offsets = number * self.lengths[items] // (self.limits[items] + 1)
+            keys = piece_keys(words.hashes, words.bounds[items] + offsets, size)
+            order = np.argsort(keys, kind="stable")
+            self.tables.append(Table(size, keys[order], items[order], offsets[order], known_bits(keys)))
+
+    @staticmethod
+    def _member_keys(items: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        return mix(hashes + items.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
     def search(self, texts: list[str | None]) -> list[list[dict]]:
         """For each text its items, each with its fewest edits and where that passage begins."""
@@ -111,7 +118,7 @@ class BenchmarkIndex:
                 best[text].setdefault(item, (0, begin))
         for text, item, begin in candidates:
             low, high, pattern = words.bounds[text], words.bounds[text + 1], self.items[item]
-            limit = int(self.max_edits * len(pattern))
+            limit = int(self.limits[item])
             known = best[text].get(item, (limit + 1, begin))
             if known[0] and limit:
                 part = words.hashes[max(low, begin - limit) : min(high, begin + len(pattern) + limit)]
@@ -125,16 +132,31 @@ class BenchmarkIndex:
         """Distinct (text, item, word where the item would begin)."""
         found = []
         for table in self.tables:
-            starts = np.arange(0, len(words.hashes) - table.window + 1, table.stride)
-            for at in range(0, len(starts), 1 << 15):
-                part = starts[at : at + (1 << 15)]
-                position, entry = table.find(walk_keys(words.hashes, part, table.window, table.walk))
-                if len(position):
-                    window, offset = part[position], table.offsets[entry]
-                    text = np.searchsorted(words.bounds, window, "right") - 1
-                    found.append(np.column_stack([text, table.items[entry], window - offset]))
+            last = len(words.hashes) - table.size + 1
+            for at in range(0, last, 1 << 15):
+                keys = piece_keys(words.hashes, slice(at, min(last, at + (1 << 15))), table.size)
+                for position, entry in table.find(keys):
+                    text = np.searchsorted(words.bounds, at + position, "right") - 1
+                    rows = np.column_stack([text, table.items[entry], at + position - table.offsets[entry]])
+                    found.append(rows[self._near(words.hashes, rows[:, 1], rows[:, 2])])
         return np.unique(np.concatenate(found), axis=0).tolist() if found else []
 
+    def _near(self, hashes: np.ndarray, items: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """Whether the words around each place can hold the item: all but the limit must be words of it."""
+        limits, near = self.limits[items], np.empty(len(items), bool)
+        widths = self.lengths[items] + 2 * limits
+        ends, at = np.cumsum(widths), 0
+        while at < len(items):
+            before = ends[at] - widths[at]
+            to = max(at + 1, int(np.searchsorted(ends, before + WORDS_AT_ONCE, "right")))
+            width, first = widths[at:to], ends[at:to] - widths[at:to] - before
+            place = np.arange(width.sum()) + np.repeat(begins[at:to] - limits[at:to] - first, width)
+            keys = self._member_keys(np.repeat(items[at:to], width), hashes.take(place, mode="clip"))
+            member = self.members.take(last_bits(keys, self.members)) & (place >= 0) & (place < len(hashes))
+            near[at:to] = np.add.reduceat(member, first, dtype=np.int64) >= (self.lengths - self.limits)[items[at:to]]
+            at = to
+        return near
+
 
 def fewest_edits(pattern: list, words: list) -> int:
     """The edit distance of ``pattern`` to the part of ``words`` nearest to it.

@@ -115,6 +115,24 @@ def test_exact_passages_are_always_found_and_edited_ones_nearly_always(length):
     assert index.search([" ".join(prose(rng, 3000)), None, ""]) == [[], [], []]
 
 
+@pytest.mark.parametrize("max_edits", [0.2, 0.05, 0.5])
+def test_passages_with_as_many_edits_as_allowed_are_all_found(max_edits):
+    rng = random.Random(4)
+    items = [prose(rng, length) for length in [*range(5, 61), 150] for _ in range(10)]
+    index = decontaminate.BenchmarkIndex([" ".join(i) for i in items], max_edits)
+    missed = []
+    for number, item in enumerate(items):
+        passage = list(item)
+        places = sorted(rng.sample(range(len(item)), int(max_edits * len(item))), reverse=True)
+        for place in places:
+            passage[place : place + rng.randint(0, 1)] = ["other"] * rng.randint(0, 1)
+        text = " ".join(prose(rng, rng.randint(0, 50)) + passage + prose(rng, rng.randint(0, 50)))
+        found = {f["item"]: f["edits"] for f in index.search([text])[0]}
+        if found.get(number, len(item)) > len(places):
+            missed.append((len(item), len(places)))
+    assert not missed
+
+
 def test_leaks_in_tables(spark):
     said = "what is the name of the highest hill near the old town"
     documents = odd_documents(spark, [*ODD_TEXTS, f"He asked: {said}? Nobody knew.", said.replace("hill", "tower")])
