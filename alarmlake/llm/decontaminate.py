@@ -24,8 +24,6 @@ from alarmlake.llm.text import Words, attach, mix, quoted, split_words, text_udf
 
 # A match may differ from the item in this share of its words.
 MAX_EDITS = 0.2
-# Items with fewer words are everyday phrases that say nothing about a leak; they are left out.
-MIN_WORDS = 5
 
 # Words of a piece that are looked up; longer pieces are known by their first words.
 PIECE_WORDS = 8
@@ -86,15 +84,15 @@ class BenchmarkIndex:
     def __init__(self, texts: list[str | None], max_edits: float = MAX_EDITS):
         if not 0 <= max_edits < 1:
             raise ValueError(f"max_edits must be at least 0 and under 1, not {max_edits}")
-        words = split_words(texts)
+        words = split_words(texts, unspaced=True)
         self.items = [words.hashes[a:b] for a, b in zip(words.bounds[:-1], words.bounds[1:])]
         self.lengths = np.diff(words.bounds)
         self.limits = (max_edits * self.lengths).astype(np.int64)
         self.members = known_bits(self._member_keys(np.repeat(np.arange(len(texts)), self.lengths), words.hashes))
         sizes = np.minimum(self.lengths // (self.limits + 1), PIECE_WORDS)
         self.tables = []
-        for size in np.unique(sizes[self.lengths >= MIN_WORDS]).tolist():
-            chosen = np.flatnonzero((sizes == size) & (self.lengths >= MIN_WORDS))
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            chosen = np.flatnonzero(sizes == size)
             pieces = self.limits[chosen] + 1
             items = np.repeat(chosen, pieces)
             number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -109,10 +107,12 @@ class BenchmarkIndex:
 
     def search(self, texts: list[str | None]) -> list[list[dict]]:
         """For each text its items, each with its fewest edits and where that passage begins."""
-        words = split_words(texts)
+        words = split_words(texts, unspaced=True)
         best: list[dict] = [{} for _ in texts]
         candidates = self._candidates(words)
         for text, item, begin in candidates:
+            if item in best[text]:
+                continue
             low, high, pattern = words.bounds[text], words.bounds[text + 1], self.items[item]
             if low <= begin and np.array_equal(words.hashes[begin : min(high, begin + len(pattern))], pattern):
                 best[text].setdefault(item, (0, begin))
@@ -188,9 +188,11 @@ def find_leaks(df: DataFrame, text: str, benchmark: DataFrame, item_id: str, ite
 
     A passage matches if at most ``max_edits`` of the item's words are changed, added or missing;
     case, punctuation and white space do not count. ``edits`` is the fewest such words of any
-    passage, ``first_word`` about where that passage begins. Null and empty texts hold nothing, and
-    items under MIN_WORDS words are left out. Equal items are all reported. Columns of ``df`` named
-    like those of the result are replaced. Documents are read once per block of the benchmark.
+    passage, ``first_word`` about where that passage begins. In scripts written without spaces each
+    character counts as a word. Short items, by default those under five words, match only unchanged;
+    an everyday phrase among them is found wherever it is used. Texts without words hold nothing.
+    Equal items are all reported. Columns of ``df`` named like those of the result are replaced.
+    Documents are read once per block of the benchmark.
     """
     kept = [quoted(c) for c in df.columns if c.lower() not in ("item_id", "edits", "first_word")]
     found = []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import unicodedata
 import zipfile
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -62,6 +63,25 @@ def _letters_table() -> np.ndarray:
     return table
 
 
+# Scripts written without spaces, such as Thai, Tibetan, Burmese, Khmer, Chinese and Japanese.
+_UNSPACED = ((0xE00, 0xEFF), (0xF00, 0xFFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1980, 0x19DF), (0x1A20, 0x1AAF),
+             (0x1B00, 0x1B7F), (0x3005, 0x3007), (0x3040, 0x312F), (0x31A0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF),
+             (0xA980, 0xA9DF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF))
+
+
+@cache
+def _units_table() -> np.ndarray:
+    """For each code point 1 if it belongs to words, 2 if it is a word of its own, else 0."""
+    table = np.zeros(0x110000, np.uint8)
+    table[:0x3100] = _letters_table()[:0x3100]
+    for c in range(0x3100, 0x40000):  # later ones are no letters
+        table[c] = 1 if chr(c).isalnum() else 2 * (unicodedata.category(chr(c)) == "So")  # pictures
+    for first, last in _UNSPACED:
+        for c in range(first, last + 1):
+            table[c] = 2 * (unicodedata.category(chr(c))[0] in "LMN")
+    return table
+
+
 @dataclass
 class Words:
     """The words of several texts: hashes, first and end character, and each text's word range."""
@@ -73,16 +93,24 @@ class Words:
     bounds: np.ndarray  # text i has the words bounds[i] to bounds[i + 1]
 
 
-def split_words(texts: list[str | None]) -> Words:
-    """Lower-cased runs of letters and digits, hashed to 64 bits; null texts have no words."""
+def split_words(texts: list[str | None], unspaced: bool = False) -> Words:
+    """Lower-cased runs of letters and digits, hashed to 64 bits; null texts have no words.
+
+    With ``unspaced``, each character of a script written without spaces is a word; else their runs are.
+    """
     parts = [(t or "").lower() for t in texts]
     chars = code_points("\n".join(parts) + "\n")
     ends_of_text = np.cumsum([len(p) + 1 for p in parts], dtype=np.int64)
-    inside = _letters_table()[np.minimum(chars, 0x3100)]
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    if inside[0]:
-        edges = np.r_[0, edges]
-    starts, ends = edges[::2], edges[1::2]
+    if unspaced:
+        units = np.r_[np.uint8(0), _units_table()[chars]]
+        changes = (units[1:] != units[:-1]) | (units[1:] == 2)
+        starts, ends = np.flatnonzero(changes & (units[1:] > 0)), np.flatnonzero(changes & (units[:-1] > 0))
+    else:
+        inside = _letters_table()[np.minimum(chars, 0x3100)]
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        if inside[0]:
+            edges = np.r_[0, edges]
+        starts, ends = edges[::2], edges[1::2]
     hashes, at = np.empty(len(starts), np.uint64), 0
     while at < len(starts):  # in blocks, so that tables and sums stay small for any text
         first = starts[at]

@@ -133,12 +133,31 @@ def test_passages_with_as_many_edits_as_allowed_are_all_found(max_edits):
     assert not missed
 
 
+def test_short_items_and_scripts_without_spaces():
+    # questions made up for this test
+    items = ["Photosynthesis", "Who wrote Hamlet?", "水的沸点是多少？", "日本の首都は、どこですか？", "เมืองหลวง", "서울은 어디에 있나요", "🦁👑"]
+    index = decontaminate.BenchmarkIndex(items)
+
+    def found(text):
+        return [(f["item"], f["edits"], f["first_word"]) for f in index.search([text])[0]]
+
+    assert found("It is called photosynthesis.") == [(0, 0, 3)]
+    assert found("who wrote, hamlet") == [(1, 0, 0)] and found("who wrote the hamlet") == []
+    assert found("请问水的沸点是多少，谢谢") == [(2, 0, 2)]
+    assert found("请问水的熔点是多少，谢谢") == [(2, 1, 2)]
+    assert found("日本の首都はどこですか") == [(3, 0, 0)]
+    assert found("ชื่อเมืองหลวงคือ") == [(4, 0, 4)]
+    assert found("서울은 어디에 있나요?") == [(5, 0, 0)] and found("서울은 어디에") == []
+    assert found("film: 🦁👑!") == [(6, 0, 1)]
+    assert found("水") == found("？") == []
+
+
 def test_leaks_in_tables(spark):
     said = "what is the name of the highest hill near the old town"
     documents = odd_documents(spark, [*ODD_TEXTS, f"He asked: {said}? Nobody knew.", said.replace("hill", "tower")])
     benchmark = spark.createDataFrame([(1, said), (2, said), (3, None), (4, ""), (5, "the name")], "id bigint, question string")
     found = decontaminate.find_leaks(documents, "text", benchmark, "id", "question")
-    assert sorted((r.doc_id, r.item_id, r.edits) for r in found.collect()) == [(9, 1, 0), (9, 2, 0), (10, 1, 1), (10, 2, 1)]
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found.collect()) == [(9, 1, 0), (9, 2, 0), (9, 5, 0), (10, 1, 1), (10, 2, 1), (10, 5, 0)]
     clean = decontaminate.drop_leaks(documents, "text", benchmark, "id", "question")
     assert sorted(r.doc_id or 0 for r in clean.collect()) == list(range(9)) and clean.columns == documents.columns
     assert decontaminate.find_leaks(documents, "text", benchmark.limit(0), "id", "question").isEmpty()
