@@ -18,6 +18,14 @@ from alarmlake.llm.text import quoted
 
 TURNS = "array<struct<role: string, text: string>>"
 
+# Strict JSON, with texts as long as a column can hold. The reader's own limit is 20 million characters.
+JSON = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A text in JSON that is a field name (group 1), or a value between its quotes (groups 2 and 3).
+_CHARS = r'(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+'
+_NAME_OR_VALUE = rf'("{_CHARS}"\s*+:)|("){_CHARS}(")'
+# A variant holds 128 MB; outlines of up to so many characters always fit.
+SURELY_FITS = 1 << 24
+
 
 @dataclass(frozen=True)
 class Single:
@@ -29,8 +37,11 @@ class Single:
     def paths(self) -> set[str]:
         return set(self.fields)
 
-    def turns(self, record: Column) -> Column:
-        parts = F.array(*[F.coalesce(_field(record, f"$.{f}", "string"), F.lit("")) for f in self.fields])
+    def schema(self) -> str:
+        return ", ".join(f"`{f}` string" for f in self.fields)
+
+    def turns(self, values: Column) -> Column:
+        parts = F.array(*[F.coalesce(values[f], F.lit("")) for f in self.fields])
         text = F.array_join(F.filter(parts, lambda p: p != ""), "\n\n")
         return F.array(F.struct(F.lit(self.role).alias("role"), text.alias("text")))
 
@@ -47,9 +58,10 @@ class Several:
     def paths(self) -> set[str]:
         return {self.field, f"{self.field}[].{self.role}", f"{self.field}[].{self.text}"}
 
-    def turns(self, record: Column) -> Column:
-        rows = _field(record, f"$.{self.field}", f"array<struct<`{self.role}`: string, `{self.text}`: string>>")
+    def schema(self) -> str:
+        return f"`{self.field}` array<struct<`{self.role}`: string, `{self.text}`: string>>"
 
+    def turns(self, values: Column) -> Column:
         def turn(row: Column) -> Column:
             role = F.coalesce(row[self.role], F.lit(""))
             named = role
@@ -57,7 +69,7 @@ class Several:
                 named = F.when(role == theirs, ours).otherwise(named)
             return F.struct(named.alias("role"), F.coalesce(row[self.text], F.lit("")).alias("text"))
 
-        return F.coalesce(F.transform(rows, turn), F.array().cast(TURNS))
+        return F.coalesce(F.transform(values[self.field], turn), F.array().cast(TURNS))
 
 
 # One mapping per layout: its parts in the order of the turns they give.
@@ -100,19 +112,29 @@ def record_fingerprint(record: Column) -> Column:
     return F.sha2(F.array_join(paths, "\n"), 256)
 
 
+def outline(record: Column) -> Column:
+    """A JSON text as a variant with all its fields but empty texts, so that long texts fit; null if it is not JSON.
+
+    Only well-formed texts are emptied, so others still show. An outline too large for a variant raises an error.
+    """
+    short = F.regexp_replace(record, F.lit(_NAME_OR_VALUE), F.lit("$1$2$3"))
+    return F.when(F.length(short) > SURELY_FITS, F.parse_json(short)).otherwise(F.try_parse_json(short))
+
+
 def canonical_turns(df: DataFrame, record: str) -> DataFrame:
     """``df`` with ``layout``, the fingerprint of its JSON column ``record``, and its canonical ``turns``.
 
     Null fields count as empty. ``turns`` is null where the record is null, not a JSON object, or of a
     layout without a mapping; its fingerprint then says which mapping is missing.
     """
-    parsed = df.withColumn("__record", F.try_parse_json(quoted(record)))
-    known = parsed.withColumn("layout", record_fingerprint(F.col("__record")))
+    parsed = df.withColumn("__outline", outline(quoted(record)))
+    known = parsed.withColumn("layout", record_fingerprint(F.col("__outline")))
     turns = F.lit(None).cast(TURNS)
     for layout in LAYOUTS:
-        found = F.concat(*[part.turns(F.col("__record")) for part in layout])
+        values = F.from_json(quoted(record), ", ".join(part.schema() for part in layout), JSON)
+        found = F.transform(F.array(values), lambda v: F.concat(*[part.turns(v) for part in layout]))[0]  # reads once
         turns = F.when(F.col("layout") == fingerprint(set().union(*[part.paths() for part in layout])), found).otherwise(turns)
-    return known.withColumn("turns", turns).drop("__record")
+    return known.withColumn("turns", turns).drop("__outline")
 
 
 def escape(text: Column) -> Column:

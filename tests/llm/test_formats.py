@@ -66,6 +66,14 @@ def test_chat_layouts_give_the_same_turns(spark):
     assert found[15].turns == found[15].back == [("", "")]
 
 
+def test_long_texts_keep_their_turns(spark):
+    # made up: a text of 21 million characters with many escapes
+    text = F.repeat(F.lit(r'line\n\"'), F.col("id").cast("int"))
+    record = F.concat(F.lit('{"prompt": "'), text, F.lit('", "completion": "yes"}'))
+    turns = chat.canonical_turns(spark.range(2_625_000, 2_625_001).select(record.alias("record")), "record")
+    assert turns.select(F.transform("turns", lambda t: F.length(t["text"]))).first()[0] == [2_625_000 * 6, 3]
+
+
 def test_archives_give_back_every_page(spark):
     rows = [(i, f"http://example.org/{i}\n%", f"<p>page {i % 40}</p>" * (i % 40)) for i in range(400)]
     rows += [(1000, None, None), (1001, "u", ""), (None, "u", "<p>page 3</p>" * 3), (1002, "u", "x" * 300_000)]
