@@ -35,6 +35,8 @@ NEUTRAL = frozenset("html body div section p ul ol li h1 h2 h3 h4 h5 h6 table tr
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)\s*(?:=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+# A slash at the end of a tag belongs to an attribute's value if that has no quotes.
+_BARE_VALUE_LAST = re.compile(r"=\s*[^\s\"'>]+\Z")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 _RESULT = pa.schema([("main_text", pa.string())])
@@ -66,6 +68,11 @@ def features(tag: str, attributes: str) -> tuple[str, ...]:
     return tuple(found)
 
 
+def is_empty_element(tag: str, attributes: str) -> bool:
+    """Whether a tag stands for a whole element: drawings and formulas may end in their own tag."""
+    return tag in VOID or tag in ("svg", "math") and attributes.endswith("/") and not _BARE_VALUE_LAST.search(attributes)
+
+
 def pieces(html: str) -> Iterable[Piece]:
     """The visible texts of a page in order. Tags may be left open or closed twice."""
     open_tags: list[str] = []
@@ -91,10 +98,12 @@ def pieces(html: str) -> Iterable[Piece]:
                 while open_tags.pop() != tag:
                     around.pop()
                 around.pop()
+        elif is_empty_element(tag, token.group(3)):
+            continue
         elif tag in SILENT:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             at = end.end() if end else at if tag == "head" else len(html)
-        elif tag not in VOID:
+        else:
             if tag in ("p", "li") and open_tags and open_tags[-1] == tag:  # the next one ends it
                 open_tags.pop()
                 around.pop()

@@ -115,6 +115,17 @@ def test_compression_bands_reject_noise_and_repetition(spark):
     assert len(rows) == len(ODD_TEXTS) and rows[None].n_words == 0 and rows[None].base_failed and not rows[None].kept
 
 
+def test_only_drawings_with_content_are_skipped():
+    def texts(html):
+        return [piece.text for piece in html_text.pieces(html)]
+
+    for tag in ('<svg/>', '<svg class="icon" />', "<svg hidden/>", '<math id="a=b"/>', '<SVG width="1"/>'):
+        assert texts(f"<p>one{tag}two</p>") == ["one", "two"]
+    for tag in ("<svg>", "<svg class=icon/>"):  # this slash is part of the class name
+        assert texts(f"<p>one{tag}drawn</svg>two</p>") == ["one", "two"]
+        assert texts(f"<p>one{tag}drawn") == ["one"]
+
+
 def test_main_text_of_pages(spark):
     page = """<html><head><title>no</title></head><body class="has-sidebar"><div id=nav><a>x</a> <a>y</a></div>
     <div class="main-content"><h1>T&eacute;st</h1><p>One <b>t</b>wo&nbsp;three.<p>Four<script>a<b</script> five
