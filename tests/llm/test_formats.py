@@ -70,8 +70,8 @@ def test_long_texts_keep_their_turns(spark):
     # made up: a text of 21 million characters with many escapes
     text = F.repeat(F.lit(r'line\n\"'), F.col("id").cast("int"))
     record = F.concat(F.lit('{"prompt": "'), text, F.lit('", "completion": "yes"}'))
-    turns = chat.canonical_turns(spark.range(2_625_000, 2_625_001).select(record.alias("record")), "record")
-    assert turns.select(F.transform("turns", lambda t: F.length(t["text"]))).first()[0] == [2_625_000 * 6, 3]
+    turns = chat.canonical_turns(spark.range(3_500_000, 3_500_001).select(record.alias("record")), "record")
+    assert turns.select(F.transform("turns", lambda t: F.length(t["text"]))).first()[0] == [3_500_000 * 6, 3]
 
 
 def test_archives_give_back_every_page(spark):
