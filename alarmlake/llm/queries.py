@@ -9,12 +9,12 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from alarmlake.llm import bpe, decontaminate, html_text, language, quality, rules, simhash, toxicity, warc
+from alarmlake.llm import bpe, decontaminate, html_text, language, mixing, quality, rules, simhash, toxicity, warc
 from alarmlake.llm.text import labelled_sample, sample_texts
-from alarmlake.session import state_path
+from alarmlake.session import materialize, state_path
 from alarmlake.sources.tables import read_table
 
 # A document stays if it reaches the lowest sound grade with at least this chance.
@@ -116,3 +116,21 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of each page."""
     found = html_text.extract_main_text(read_table(spark, root, "pages").select("page_id", "url", "html"), "html")
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words a training mix takes from each document.
+
+    In the order of their names, null last, the sources weigh 3, 1, 2, 3, 1, 2 and so on. The mix has half
+    as many words again as all documents, and repeats no source more than twice.
+    """
+    docs = read_table(spark, root, "documents")
+    sized = mixing.sized_documents(docs, "doc_id", "text", "source")
+    number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    sources = sized.groupBy("source").agg(F.sum("size").alias("size"))
+    weighted = sources.withColumn("weight", F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), (number - 1) % 3 + 1))
+    targets = materialize(mixing.share_targets(weighted, share=1.5, most=2.0))
+    taken = mixing.taken_words(sized, mixing.mix_sources(sized, targets, passes=2))
+    known = targets.select(F.struct("source").alias("of"), F.col("size").alias("source_size"), "target")
+    return taken.withColumn("of", F.struct("source")).join(known, "of").select(
+        F.col("key").alias("doc_id"), "size", "source_size", "target", "taken")
