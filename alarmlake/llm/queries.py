@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from alarmlake.llm import bpe, decontaminate, html_text, language, mixing, quality, rules, simhash, toxicity, warc
+from alarmlake.llm import bpe, decontaminate, html_text, language, mixing, phrases, quality, rules, simhash, toxicity, warc
 from alarmlake.llm.text import labelled_sample, sample_texts
 from alarmlake.session import materialize, state_path
 from alarmlake.sources.tables import read_table
@@ -134,3 +134,8 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     known = targets.select(F.struct("source").alias("of"), F.col("size").alias("source_size"), "target")
     return taken.withColumn("of", F.struct("source")).join(known, "of").select(
         F.col("key").alias("doc_id"), "size", "source_size", "target", "taken")
+
+
+def top_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language that hold together best, of those that occur 30 times or more."""
+    return phrases.top_phrases(read_table(spark, root, "documents"), "text", "lang", least=30, top=2000)
