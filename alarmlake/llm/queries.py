@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from alarmlake.llm import bpe, decontaminate, html_text, language, mixing, phrases, quality, rules, simhash, toxicity, warc
+from alarmlake.llm import alignment, bpe, decontaminate, html_text, language, mixing, phrases, quality, rules, simhash, toxicity, warc
 from alarmlake.llm.text import labelled_sample, sample_texts
 from alarmlake.session import materialize, state_path
 from alarmlake.sources.tables import read_table
@@ -139,3 +139,19 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
 def top_phrases(spark: SparkSession, root: str) -> DataFrame:
     """The 2,000 phrases of each language that hold together best, of those that occur 30 times or more."""
     return phrases.top_phrases(read_table(spark, root, "documents"), "text", "lang", least=30, top=2000)
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, and how common its matches are.
+
+    ``tokenizers`` is the folder of both tokenizers, by default that named by TOKENIZER_DIR.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    both = alignment.load_tokenizers(spark, *[os.path.join(folder, f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")])
+    found = alignment.align_texts(read_table(spark, root, "documents"), "doc_id", "text", both)
+    # only the digests of the groups are kept, as both joins below read the table again
+    digest = F.when(F.col("a").isNull(), F.coalesce(F.sha2("groups", 256), F.lit("")))
+    kept = alignment.written(found.withColumn("groups", digest))
+    scored = alignment.score_documents(kept, materialize(alignment.count_links(kept)))
+    return scored.select(F.col("key").cast("long").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                         F.col("groups").alias("groups_sha256"))
