@@ -7,11 +7,20 @@ same key always does. Previous and following events come from the bucketed scans
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import sys
+from bisect import bisect_left
+from itertools import groupby
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alarmlake.operators import ordered
 
+# One function below runs in Python workers; ship its code with the tasks.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _ordered_events(events: DataFrame, key: str, ts: str, seq: str, bucket_ms: int) -> DataFrame:
     base = events.dropDuplicates([seq])
@@ -95,3 +104,63 @@ def sequence(events: DataFrame, stages: list[tuple[str, F.Column]], within_ms: i
     matched = F.transform("_all", lambda e, i: F.struct(F.get(names, i).alias("stage"), *[e[c].alias(c) for c in cols[:-1]]))
     return rows.where(F.col(ts) - F.col("_all")[0][ts] < within_ms).select(
         key, F.col(seq).alias("last_event_seq"), F.col(ts).alias("match_ts"), *carry, matched.alias("matched"))
+
+
+ALERT_HISTORY = "user_id string, stretch long, first_event_seq long, last_event_seq long, match_ts long, ip string, " \
+                "raised long, withdrawn long"
+
+
+def in_stretches(events: DataFrame, within_ms: int, ts: str = "ts_ms") -> DataFrame:
+    """Each event under its stretch of ``within_ms`` and the next one, as ``stretch``.
+
+    A stretch so holds all events that can take part in a match of up to ``within_ms`` that ends in it.
+    """
+    own = F.floor(F.col(ts) / F.lit(within_ms)).cast("long")
+    return events.withColumn("stretch", F.explode(F.array(own, own + 1)))
+
+
+def alert_history(events: DataFrame, within_ms: int = 300_000, match_type: str = "fail") -> DataFrame:
+    """Every alert on three events in a row that stood at some time while a user's events arrived.
+
+    ``events`` comes from :func:`in_stretches`. Events that arrive at one instant count together. Three
+    adjacent events of ``match_type``, first to last below ``within_ms``, raise an alert when the last of
+    them arrives; any event of the user that later arrives between them ends it.
+    """
+    def follow(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        user, stretch = key
+        line, details, standing, found = [], {}, {}, []
+        events_of = sorted(zip(*[rows[c].tolist() for c in ("arrived", "ts_ms", "event_seq", "event_type", "ip")]), key=lambda e: e[:3])
+        for arrived, now in groupby(events_of, key=lambda e: e[0]):
+            new = []
+            for _, ts, seq, *detail in now:
+                new.append((ts, seq))
+                details[ts, seq] = detail
+            for event in new:
+                at = bisect_left(line, event)
+                for first in (at - 2, at - 1):  # matches that hold both neighbours of the new event
+                    alert = standing.pop(tuple(line[first:first + 3]), None) if first >= 0 else None
+                    if alert:
+                        alert[-1] = arrived
+                line.insert(at, event)
+            for event in new:
+                at = bisect_left(line, event)
+                for first in range(max(0, at - 2), at + 1):
+                    three = tuple(line[first:first + 3])
+                    if (len(three) == 3 and three not in standing and three[2][0] - three[0][0] < within_ms
+                            and all(details[e][0] == match_type for e in three)):
+                        alert = [user, stretch, three[0][1], three[2][1], three[2][0], details[three[2]][1], arrived, None]
+                        standing[three] = alert
+                        found.append(alert)
+        own = [a for a in found if a[4] // within_ms == stretch]
+        out = pd.DataFrame(own, columns=[c.split()[0] for c in ALERT_HISTORY.split(", ")])
+        return out.astype({"withdrawn": "Int64"})
+
+    once = events.dropDuplicates(["event_seq", "stretch"])
+    # most stretches cannot hold a match and need no Python
+    matching = F.count_if(F.col("event_type") == match_type).over(Window.partitionBy("user_id", "stretch"))
+    once = once.withColumn("matching", matching).where("matching >= 3")
+    arrived = F.unix_micros(F.col("arrival_ts").cast("timestamp")).alias("arrived")
+    alerts = once.select("user_id", "stretch", "event_seq", "event_type", "ip", "ts_ms", arrived) \
+                 .groupBy("user_id", "stretch").applyInPandas(follow, ALERT_HISTORY)
+    return alerts.select("user_id", "stretch", "first_event_seq", "last_event_seq", "match_ts", "ip",
+                         F.timestamp_micros("raised").alias("raised_at"), F.timestamp_micros("withdrawn").alias("withdrawn_at"))

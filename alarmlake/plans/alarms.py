@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,10 @@ from pyspark.sql import functions as F
 from alarmlake.operators import alarms, config, escalation, incidents
 from alarmlake.operators import traffic
 from alarmlake.sources import metrics as msg
-from alarmlake.sources.tables import read_table
+from alarmlake.session import state_path
+from alarmlake.sources.tables import read_table, stream_table
+from alarmlake.streaming import jobs
+from alarmlake.streaming.corrections import current_rows
 
 ALARM_COLUMNS = ["alarm_seq", "syscode", "groupcode", "first_dim", "alarm_type", "ts_ms"]
 
@@ -98,6 +102,14 @@ def escalation_levels(spark: SparkSession, root: str) -> DataFrame:
     return escalation.escalation_levels(escalate_sustained(spark, root), escalate_bursts(spark, root))
 
 
+def streamed_escalation_levels(spark: SparkSession, root: str) -> DataFrame:
+    """The escalations that stand after all alarms have been read as a stream, in whatever order they lie."""
+    folder = state_path(spark, "escalations", uuid.uuid4().hex)
+    jobs.wait_all([jobs.escalation_stream(stream_table(spark, root, "alarm_events", max_files=8),
+                                          lambda: read_table(spark, root, "config_changes"), folder)])
+    return current_rows(spark, folder + "/levels")
+
+
 def escalated_alarm_notices(spark: SparkSession, root: str) -> DataFrame:
     """Escalations with owner and channel configured for the service at firing time."""
     levels = escalation_levels(spark, root)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alarmlake.operators import patterns
-from alarmlake.sources.tables import read_table
+from alarmlake.session import state_path
+from alarmlake.sources.tables import read_table, stream_table
+from alarmlake.streaming import jobs
+from alarmlake.streaming.corrections import current_rows
 
 
 def consecutive_login_failures(spark: SparkSession, root: str) -> DataFrame:
@@ -21,6 +26,14 @@ def login_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
     return hits.select("user_id", "first_event_seq", "last_event_seq", hits["last_ts"].alias("match_ts"), "ip")
 
 
+def streamed_login_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts on three failed logins in a row while attempts stream in out of order: when each was
+    raised, and when a late attempt disproved it."""
+    folder = state_path(spark, "login-alerts", uuid.uuid4().hex)
+    jobs.wait_all([jobs.login_alert_stream(stream_table(spark, root, "login_feed", max_files=8), folder)])
+    return current_rows(spark, folder + "/alerts").drop("stretch")
+
+
 def login_failure_timeouts(spark: SparkSession, root: str) -> DataFrame:
     """Partial failure sequences that expire before a third failure within 5 seconds."""
     return patterns.sequence_timeouts(read_table(spark, root, "login_events"), within_ms=5_000)

@@ -21,12 +21,12 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
 
     Stands in for a topic: files added to the folder later are read by the next batch.
     """
-    path = table_path(root, name)
-    schema = spark.read.parquet(path).schema
+    schema = read_table(spark, root, name).schema
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    # streams read folders and patterns, but a table may be a single file
+    return reader.parquet(table_path(root, f"{{{name}}}"))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -35,6 +35,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def table_versions(spark: SparkSession, root: str) -> list[int]:
     """Committed versions (folders ``v=<n>`` with ``_SUCCESS``) of a versioned table, ascending."""
     fs, p = _fs(spark, root)

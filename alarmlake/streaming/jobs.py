@@ -16,14 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from alarmlake.operators import alarms, ingest, novelty, traffic
+from alarmlake.operators import alarms, config, escalation, ingest, novelty, patterns, traffic
 from alarmlake.functions.jsonfields import strict_long
 from alarmlake.sources import metrics as msg
-from alarmlake.streaming.outbox import Outbox
-from alarmlake.streaming.sinks import alerts_as_records
-
-# Late rows arrive up to 30 hours after their window; state is kept that long.
-METRIC_LATENESS = "30 hours"
+from alarmlake.streaming.corrections import keep_current
+from alarmlake.streaming.sinks import with_record
 
 
 def _start(df: DataFrame, path: str, checkpoint: str, trigger: dict | None, fmt: str = "parquet",
@@ -51,20 +48,23 @@ def read_once(spark: SparkSession, path: str) -> DataFrame:
     return msg.dedupe_positions(spark.read.parquet(path))
 
 
-def new_code_alert_stream(messages: DataFrame, rule_snapshots: DataFrame, history_snapshots: DataFrame,
-                          outbox_path: str, checkpoint: str, trigger: dict | None = None,
-                          watermark: str = "10 minutes") -> StreamingQuery:
-    """New-code alerts per 5-minute arrival window, written once each to an outbox.
+def new_code_alert_stream(messages: DataFrame, rule_snapshots: Callable[[], DataFrame],
+                          history_snapshots: Callable[[], DataFrame], folder: str,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """New-code alerts per 5-minute arrival window, each with its topic record, in ``<folder>/alerts``.
 
-    Rules and history join as stream-static as-of joins on arrival time; a window is
-    emitted when the arrival watermark passes its end. Outbox rows are the topic record
-    (``key`` is a hash of the JSON ``value``) plus ``alert_id`` = ``key``.
+    Every micro-batch reads rules and history anew, so new snapshots take effect while the query runs.
+    A late detail replaces the alert of its window; see :mod:`alarmlake.streaming.corrections`.
     """
-    rows = msg.parse_messages(messages, dedupe=False)
-    alerts = novelty.new_code_alerts(rows, novelty.mute_intervals(rule_snapshots),
-                                     novelty.known_code_intervals(history_snapshots), watermark=watermark)
-    records = alerts_as_records(alerts).withColumn("alert_id", F.col("key"))
-    return _start(records, outbox_path, checkpoint, trigger)
+    rows = novelty.require(msg.parse_messages(messages)).select(*novelty.KEYS, "sec_dim", "arrival_ts")
+    rows = rows.withColumn("window_start", F.window("arrival_ts", "5 minutes")["start"])
+
+    def alerts(found: DataFrame) -> DataFrame:
+        return with_record(novelty.new_code_alerts(found, novelty.mute_intervals(rule_snapshots()),
+                                                   novelty.known_code_intervals(history_snapshots())))
+
+    return keep_current(rows, [*novelty.KEYS, "window_start"], alerts, folder + "/rows", folder + "/alerts",
+                        folder + "/checkpoint", trigger)
 
 
 def run_with_refresh(start: Callable[[], StreamingQuery | list[StreamingQuery]], every_s: float,
@@ -85,38 +85,37 @@ def run_with_refresh(start: Callable[[], StreamingQuery | list[StreamingQuery]],
         n += 1
 
 
-def total_driven_alarm_stream(messages: DataFrame, threshold_rules_loader: Callable[[], DataFrame],
-                              outbox_path: str, checkpoint: str, trigger: dict | None = None,
-                              watermark: str = METRIC_LATENESS) -> StreamingQuery:
-    """TOTAL-driven alarms with event time ``window_end``.
+def total_driven_alarm_stream(messages: DataFrame, threshold_rules: Callable[[], DataFrame], folder: str,
+                              trigger: dict | None = None) -> StreamingQuery:
+    """TOTAL-driven alarms in ``<folder>/alarms``. Every row counts, however late; every micro-batch
+    reads the rules anew."""
+    rows = msg.parse_messages(messages).dropna(subset=["window_start", "window_end", "first_dim"])
+    rows = rows.select(*msg.POSITION, *alarms.WINDOW_KEY, "sec_dim", "tps")
+    return keep_current(
+        rows, alarms.WINDOW_KEY,
+        lambda found: alarms.total_driven_alarms(msg.dedupe_positions(found), alarms.code_rules(threshold_rules())),
+        folder + "/rows", folder + "/alarms", folder + "/checkpoint", trigger)
 
-    The default lateness keeps a window open as long as late rows can still arrive, so
-    every row counts; a shorter one trades completeness for earlier alarms.
 
-    The stream aggregates each window key (largest supplied total, detail list); each
-    micro-batch joins the rules as read at that moment (``threshold_rules_loader``), so
-    rule changes are seen while running, and writes firing windows to an outbox.
-    """
-    rows = msg.parse_messages(messages, dedupe=False).dropna(subset=["window_start", "window_end", "first_dim"])
-    rows = rows.withColumn("_end_ts", F.timestamp_millis("window_end")).withWatermark("_end_ts", watermark)
-    # a record read twice has the same event time, so its copies meet in this state
-    rows = rows.dropDuplicates([*msg.POSITION, "_end_ts"])
-    is_total = F.coalesce(F.col("sec_dim") == "TOTAL", F.lit(False))
-    grouped = rows.groupBy(*alarms.WINDOW_KEY, F.window("_end_ts", "1 second").alias("_w")).agg(
-        F.max(F.when(is_total, F.col("tps"))).alias("_top_total"),
-        F.collect_list(F.when(~is_total, F.struct("sec_dim", "tps"))).alias("_details"))
-    box = Outbox(outbox_path)
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        rules = alarms.code_rules(threshold_rules_loader())
-        ruled = alarms.rules_as_of(batch.where(F.size("_details") > 0), rules,
-                                   ["syscode", "groupcode", "first_dim"], "window_end")
-        fired = ruled.where(F.col("threshold").isNotNull() & (F.col("_top_total") >= F.col("threshold")))
-        box.write(fired.select(*alarms.WINDOW_KEY, "threshold",
-                               F.sort_array("_details").alias("sec_dim_details")), batch_id)
-
-    return (grouped.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(**(trigger or {"availableNow": True})).start())
+def escalation_stream(events: DataFrame, config_changes: Callable[[], DataFrame], folder: str,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Sustained and burst escalations of all alarms in ``<folder>/levels``. A late alarm takes its place
+    among its key's alarms: escalations that no longer hold are withdrawn, and new ones added."""
+    def levels(found: DataFrame) -> DataFrame:
+        routed = config.route_by_rule(escalation.distinct_alarms(found), config_changes())
+        return escalation.escalation_levels(escalation.escalate_sustained(routed), escalation.escalate_bursts(found))
+
+    rows = events.select(*escalation.ALARM_KEY, "alarm_seq", "ts_ms")
+    return keep_current(rows, escalation.ALARM_KEY, levels, folder + "/rows", folder + "/levels",
+                        folder + "/checkpoint", trigger)
+
+
+def login_alert_stream(events: DataFrame, folder: str, trigger: dict | None = None, within_ms: int = 300_000) -> StreamingQuery:
+    """Alerts on three failed logins in a row in ``<folder>/alerts``, with the times at which each was
+    raised and, if a late attempt disproved it, withdrawn."""
+    rows = patterns.in_stretches(events.select("user_id", "event_seq", "event_type", "ip", "ts_ms", "arrival_ts"), within_ms)
+    return keep_current(rows, ["user_id", "stretch"], lambda found: patterns.alert_history(found, within_ms),
+                        folder + "/rows", folder + "/alerts", folder + "/checkpoint", trigger)
 
 
 def tumbling_stream(samples: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None,
@@ -201,20 +200,25 @@ def lines_stream(lines: DataFrame, changes_path: str, checkpoint: str, trigger:
     return _start(docs, changes_path, checkpoint, trigger)
 
 
-def complete_totals_stream(messages: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None,
-                           lateness: str = METRIC_LATENESS, prefix: str = "uops5_index") -> StreamingQuery:
-    """TOTAL rows as JSON documents in one folder per day route.
+def complete_totals_stream(messages: DataFrame, folder: str, trigger: dict | None = None) -> StreamingQuery:
+    """TOTAL rows as JSON documents (``doc``) in ``<folder>/documents``, in one folder per day route.
 
-    Event time is the metric's window start; a group is final once the watermark passes
-    it by ``lateness``. Rows without a window start have no event time and are not
-    emitted by the stream (the batch job covers them).
+    A late row replaces its group's document. Groups without a window start are kept like all others.
     """
-    rows = msg.parse_messages(messages, dedupe=False).withColumn("_ws", F.timestamp_millis("window_start")) \
-        .withWatermark("_ws", lateness).dropDuplicates([*msg.POSITION, "_ws"])
-    totals = ingest.complete_totals(rows, keys=("syscode", "groupcode", "first_dim", "kpidate", "_ws"))
-    docs = totals.select("route", F.to_json(F.struct(*[c for c in totals.columns if c not in ("route",)]))
-                         .alias("doc"))
-    return _start(docs, out_path, checkpoint, trigger, fmt="text", partition_by=["route"])
+    def documents(found: DataFrame) -> DataFrame:
+        totals = ingest.complete_totals(msg.dedupe_positions(found))
+        return totals.select(*ingest.TOTAL_KEY, F.to_json(F.struct(*[c for c in totals.columns if c != "route"])).alias("doc"), "route")
+
+    return keep_current(msg.parse_messages(messages), ingest.TOTAL_KEY, documents, folder + "/rows", folder + "/documents",
+                        folder + "/checkpoint", trigger, folders=("route",))
+
+
+def total_correction_stream(messages: DataFrame, folder: str, trigger: dict | None = None,
+                            delay_ms: int = 600_000) -> StreamingQuery:
+    """Corrections of published window totals in ``<folder>/corrections``; see ``ingest.total_corrections``."""
+    return keep_current(msg.parse_messages(messages), ingest.TOTAL_KEY,
+                        lambda found: ingest.total_corrections(msg.dedupe_positions(found), delay_ms),
+                        folder + "/rows", folder + "/corrections", folder + "/checkpoint", trigger)
 
 
 def wait_all(queries) -> None:

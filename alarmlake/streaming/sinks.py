@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def alerts_as_records(alerts: DataFrame) -> DataFrame:
-    """New-code alerts as ``(key, value)`` topic records.
+def with_record(alerts: DataFrame) -> DataFrame:
+    """New-code alerts with the ``key`` and ``value`` of their topic record.
 
     ``value`` is JSON with fields syscode, groupcode, systemcase, firstDim, secDims and
     windowTime (window start, epoch ms), nulls written out; ``key`` is the SHA-256 of the
@@ -17,8 +17,13 @@ def alerts_as_records(alerts: DataFrame) -> DataFrame:
         F.col("syscode"), F.col("groupcode"), F.col("systemcase"),
         F.col("first_dim").alias("firstDim"), F.col("sec_dims").alias("secDims"),
         F.unix_millis(F.col("window_start")).alias("windowTime"))
-    value = F.to_json(payload, {"ignoreNullFields": "false"})
-    return alerts.select(value.alias("value")).select(F.sha2(F.col("value"), 256).alias("key"), "value")
+    valued = alerts.select("*", F.to_json(payload, {"ignoreNullFields": "false"}).alias("value"))
+    return valued.withColumn("key", F.sha2(F.col("value"), 256))
+
+
+def alerts_as_records(alerts: DataFrame) -> DataFrame:
+    """New-code alerts as ``(key, value)`` topic records."""
+    return with_record(alerts).select("key", "value")
 
 
 def write_topic(records: DataFrame, servers: str, topic: str, checkpoint: str | None = None):

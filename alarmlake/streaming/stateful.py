@@ -69,106 +69,6 @@ def alarm_lifecycle_stream(alarms: DataFrame, quiet_ms: int = 600_000, raise_at:
         "append", GroupStateTimeout.EventTimeTimeout)
 
 
-MATCH_SCHEMA = "user_id string, first_event_seq long, last_event_seq long, match_ts long, ip string"
-
-
-def _consecutive_fn(n: int, within_ms: int, match_type: str):
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches)).sort_values(["ts_ms", "event_seq"])
-        recent = list(state.get[0]) if state.exists else []  # (ts, seq, is_match) of the last n-1 events
-        out = []
-        for ts, seq, typ, ip in zip(rows["ts_ms"].tolist(), rows["event_seq"].tolist(),
-                                    rows["event_type"].tolist(), rows["ip"].tolist()):
-            ok = typ == match_type
-            window = recent[-(n - 1):]
-            if ok and len(window) == n - 1 and all(w[2] for w in window) and ts - window[0][0] < within_ms:
-                out.append((key[0], window[0][1], seq, ts, ip))
-            recent = (window + [(ts, seq, ok)])[-(n - 1):]
-        state.update(([tuple(r) for r in recent],))
-        cols = ["user_id", "first_event_seq", "last_event_seq", "match_ts", "ip"]
-        yield pd.DataFrame(out, columns=cols) if out else pd.DataFrame(
-            {"user_id": pd.Series(dtype="object"), "first_event_seq": pd.Series(dtype="int64"),
-             "last_event_seq": pd.Series(dtype="int64"), "match_ts": pd.Series(dtype="int64"),
-             "ip": pd.Series(dtype="object")})
-    return fn
-
-
-def consecutive_stream(events: DataFrame, n: int = 3, within_ms: int = 300_000, match_type: str = "fail",
-                       delay: str = "1 hour") -> DataFrame:
-    """Adjacent-event matches per user from a stream; state keeps the last ``n - 1`` events."""
-    rows = events.withColumn("_event_ts", F.timestamp_millis("ts_ms")).withWatermark("_event_ts", delay) \
-                 .dropDuplicatesWithinWatermark(["event_seq"])
-    return rows.select("user_id", "event_seq", "ts_ms", "event_type", "ip").groupBy("user_id").applyInPandasWithState(
-        _consecutive_fn(n, within_ms, match_type), MATCH_SCHEMA,
-        "recent array<struct<ts:long,seq:long,ok:boolean>>", "append", GroupStateTimeout.NoTimeout)
-
-
-LEVELS_SCHEMA = ("kind string, syscode string, groupcode string, first_dim string, alarm_type string, level int, "
-                 "first_ts long, fire_ts long, fire_seq long, minutes int, duration_ms long, count int")
-LEVELS_STATE = ("idx long, recent array<struct<ts:long,idx:long>>, last_fire array<long>, "
-                "run_start long, run_pos long, run_last long, run_fired boolean")
-# Burst tiers (alarms needed, span in minutes, level) and sustained repeat counts per branch.
-BURST_TIERS = [(3, 3, 1), (5, 5, 2), (10, 10, 3)]
-BRANCH_TIMES = {3: 2, 5: 4, 10: 9}
-
-
-def _levels_fn():
-    max_back = max(n for n, _, _ in BURST_TIERS) - 1
-    cols = ["kind", *ALARM_KEY, "level", "first_ts", "fire_ts", "fire_seq", "minutes", "duration_ms", "count"]
-
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches)).sort_values(["ts_ms", "alarm_seq"])
-        if state.exists:
-            idx, recent, last_fire, run_start, run_pos, run_last, run_fired = state.get
-            recent = [(r[0], r[1]) for r in recent]
-            last_fire = list(last_fire)
-        else:
-            idx, recent, last_fire, run_start, run_pos, run_last, run_fired = 0, [], [0, 0, 0], None, 0, None, False
-        out = []
-        for ts, seq, minutes in zip(rows["ts_ms"].tolist(), rows["alarm_seq"].tolist(), rows["minutes"].tolist()):
-            idx += 1
-            for t, (n, span_min, level) in enumerate(BURST_TIERS):
-                if len(recent) >= n - 1:
-                    first_ts, first_idx = recent[-(n - 1)]
-                    if ts - first_ts < span_min * 60_000 and first_idx > last_fire[t]:
-                        last_fire[t] = idx
-                        out.append(("burst", *key, level, first_ts, ts, seq, None, None, n))
-            if minutes is not None and not pd.isna(minutes):
-                minutes = int(minutes)
-                span = minutes * 60_000
-                if run_last is None or ts - run_last >= span:
-                    run_start, run_pos, run_fired = ts, 0, False
-                run_pos += 1
-                run_last = ts
-                if not run_fired and run_pos >= BRANCH_TIMES[minutes] + 1 and ts - run_start >= span:
-                    run_fired = True
-                    out.append(("sustained", *key, 1, run_start, ts, seq, minutes, ts - run_start, None))
-            recent = (recent + [(ts, idx)])[-max_back:]
-        state.update((idx, recent, last_fire, run_start, run_pos, run_last, run_fired))
-        frame = pd.DataFrame(out, columns=cols)
-        yield frame.astype({"level": "int32"}) if out else pd.DataFrame(
-            {c: pd.Series(dtype="object") for c in cols}).astype(
-            {"level": "int32", "first_ts": "int64", "fire_ts": "int64", "fire_seq": "int64"})
-    return fn
-
-
-def escalation_levels_stream(alarms: DataFrame, branches: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Sustained and burst escalations from a stream of alarms, in one keyed state per key.
-
-    ``branches`` is a static table ``(syscode, groupcode, minutes)`` (see
-    :func:`alarmlake.operators.config.route_by_rule`); alarms of services without one take
-    part in bursts only. State per key: position, the last nine alarm times, each tier's
-    last firing position and the current run of the sustained check.
-    """
-    rows = alarms.withColumn("_event_ts", F.timestamp_millis("ts_ms")).withWatermark("_event_ts", delay) \
-                 .dropDuplicatesWithinWatermark(["alarm_seq"])
-    b = branches.select(F.col("syscode").alias("_b_sys"), F.col("groupcode").alias("_b_grp"), "minutes")
-    rows = rows.join(F.broadcast(b), (F.col("syscode") == F.col("_b_sys")) & (F.col("groupcode") == F.col("_b_grp")),
-                     "left")
-    return rows.select(*ALARM_KEY, "alarm_seq", "ts_ms", "minutes", "_event_ts").groupBy(*ALARM_KEY) \
-               .applyInPandasWithState(_levels_fn(), LEVELS_SCHEMA, LEVELS_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
 TIMEOUT_SCHEMA = "user_id string, first_event_seq long, first_ts long, timeout_ts long, matched int"
 
 

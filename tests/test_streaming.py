@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from alarmlake.plans import novelty
 from alarmlake.sources.tables import read_table
 from alarmlake.streaming import jobs
-from alarmlake.streaming.outbox import Outbox
 from tests.conftest import DATA_ROOT, as_bag
 
 ROOT = os.path.join(DATA_ROOT, "sf0.01")
@@ -53,40 +52,6 @@ def test_parse_stream_resumes_without_loss_or_repeats(spark, scratch):
     assert got.count() + jobs.read_once(spark, bad).count() == positions
 
 
-def test_new_code_alert_stream_equals_batch_for_closed_windows(spark, scratch):
-    src = os.path.join(scratch, "in")
-    table, step = _split_source(spark, "metric_messages", src, "log_offset")
-    rules, hist = read_table(spark, ROOT, "rule_snapshots"), read_table(spark, ROOT, "code_history_snapshots")
-    box, ck = os.path.join(scratch, "outbox"), os.path.join(scratch, "ck")
-    for i in range(2):
-        step(i)
-        stream = spark.readStream.schema(table.schema).parquet(src)
-        jobs.wait_all([jobs.new_code_alert_stream(stream, rules, hist, box, ck)])
-    # Later valid records move the arrival watermark past every real window; the second
-    # run lets the watermark set by the first take effect.
-    last = table.agg(F.max("arrival_ts")).first()[0]
-    real = table.where(F.col("payload").startswith('{"aggTime"')).limit(1)
-    for days in (1, 2):
-        sentinel = real.withColumn("arrival_ts", F.lit(last) + F.expr(f"INTERVAL {days} DAY")) \
-                       .withColumn("log_offset", F.lit(-days).cast("long"))
-        sentinel.write.mode("append").parquet(src)
-        stream = spark.readStream.schema(table.schema).parquet(src)
-        jobs.wait_all([jobs.new_code_alert_stream(stream, rules, hist, box, ck)])
-    cutoff = int(last.timestamp() * 1000) + 3_600_000
-    got = spark.read.parquet(box).where(F.get_json_object("value", "$.windowTime").cast("long") < cutoff)
-    want = novelty.alerts_to_topic(spark, ROOT)
-    assert as_bag(got.select("key", "value").collect()) == as_bag(want.collect())
-
-
-def test_outbox_skips_committed_batches(spark, scratch):
-    box = Outbox(os.path.join(scratch, "box"))
-    df = spark.range(3)
-    box.write(df, 0)
-    box.write(df, 0)  # a replayed batch
-    box.write(df, 1)
-    assert box.read(spark).count() == 6
-
-
 def _closing_runs(spark, table, src, start_query, order_col, key_col, make_sentinel):
     """Feeds two far-future sentinel rows in separate runs so event-time timers fire."""
     last = table.agg(F.max(order_col)).first()[0]
@@ -117,20 +82,6 @@ def test_alarm_lifecycle_stream_equals_batch(spark, scratch):
     assert as_bag(got.collect(), want.columns) == as_bag(want.collect(), want.columns)
 
 
-def test_login_failure_stream_equals_batch(spark, scratch):
-    from alarmlake.plans import patterns
-    from alarmlake.streaming.stateful import consecutive_stream
-    src, out, ck = (os.path.join(scratch, x) for x in ("in", "out", "ck"))
-    table, step = _split_source(spark, "login_events", src, "ts_ms", parts=3)
-    for i in range(3):
-        step(i)
-        stream = spark.readStream.schema(table.schema).parquet(src)
-        jobs.wait_all([jobs._start(consecutive_stream(stream), out, ck, None)])
-    got = spark.read.parquet(out)
-    want = patterns.login_failure_alerts(spark, ROOT)
-    assert as_bag(got.collect(), want.columns) == as_bag(want.collect(), want.columns)
-
-
 def _replay_twice(spark, scratch, name, start_query, order_col="log_offset"):
     src = os.path.join(scratch, "in")
     table, step = _split_source(spark, name, src, order_col)
@@ -164,27 +115,6 @@ def test_document_ingest_stream_replays_to_same_collection(spark, scratch):
     assert as_bag(got.collect(), want.columns) == as_bag(want.collect(), want.columns)
 
 
-def test_total_driven_alarm_stream_equals_batch(spark, scratch):
-    from alarmlake.plans import alarms
-    box, ck = os.path.join(scratch, "box"), os.path.join(scratch, "ck")
-    def loader():
-        return read_table(spark, ROOT, "threshold_rules")
-
-    def run(s):
-        return [jobs.total_driven_alarm_stream(s, loader, box, ck, watermark="2 days")]
-    table, src = _replay_twice(spark, scratch, "metric_messages", run)
-    real = table.where(F.col("payload").startswith('{"aggTime"')).limit(1)
-    for k in (1, 2):
-        far = F.lit(4_000_000_000_000 + k * 86_400_000 * 10)
-        payload = F.regexp_replace("payload", r'"windowEnd":[0-9]+', F.concat(F.lit('"windowEnd":'), far.cast("string")))
-        real.withColumn("payload", payload).withColumn("log_offset", F.lit(-k).cast("long")) \
-            .write.mode("append").parquet(src)
-        jobs.wait_all(run(spark.readStream.schema(table.schema).parquet(src)))
-    got = Outbox(box).read(spark).where(F.col("window_end") < 4_000_000_000_000)
-    want = alarms.total_driven_alarms(spark, ROOT)
-    assert as_bag(got.collect(), want.columns) == as_bag(want.collect(), want.columns)
-
-
 def test_tumbling_and_coarser_streams_run(spark, scratch):
     five, fifteen = os.path.join(scratch, "five"), os.path.join(scratch, "fifteen")
     ck = os.path.join(scratch, "ck")
@@ -202,45 +132,6 @@ def test_tumbling_and_coarser_streams_run(spark, scratch):
     assert spark.read.parquet(fifteen).agg(F.sum("total_tps")).first()[0] <= first.agg(F.sum("total_tps")).first()[0]
 
 
-def test_complete_totals_stream_writes_routed_documents(spark, scratch):
-    from alarmlake.plans import ingest
-    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    def run(s):
-        return [jobs.complete_totals_stream(s, out, ck, lateness="400 days")]
-    table, src = _replay_twice(spark, scratch, "metric_messages", run)
-    real = table.where(F.col("payload").startswith('{"aggTime"')).limit(1)
-    for k in (1, 2):
-        far = F.lit(40_000_000_000_000 + k * 86_400_000 * 1000)
-        payload = F.regexp_replace("payload", r'"windowStart":[0-9]+', F.concat(F.lit('"windowStart":'), far.cast("string")))
-        real.withColumn("payload", payload).withColumn("log_offset", F.lit(-k).cast("long")) \
-            .write.mode("append").parquet(src)
-        jobs.wait_all(run(spark.readStream.schema(table.schema).parquet(src)))
-    docs = spark.read.text(out)
-    got = docs.select(F.from_json("value", "syscode string, first_dim string, window_start long, tps long").alias("d")) \
-              .where(F.col("d.window_start") < 40_000_000_000_000).select("d.*")
-    want = ingest.complete_totals_daily(spark, ROOT).where(F.col("window_start").isNotNull()) \
-                 .select("syscode", "first_dim", "window_start", "tps")
-    assert as_bag(got.collect(), want.columns) == as_bag(want.collect(), want.columns)
-
-
-def test_escalation_levels_stream_equals_batch(spark, scratch):
-    from alarmlake.operators import config
-    from alarmlake.plans import alarms
-    from alarmlake.streaming.stateful import escalation_levels_stream
-    src, out, ck = (os.path.join(scratch, x) for x in ("in", "out", "ck"))
-    table, step = _split_source(spark, "alarm_events", src, "ts_ms", parts=3)
-    changes = read_table(spark, ROOT, "config_changes")
-    services = table.select("syscode", "groupcode").distinct()
-    branches = config.route_by_rule(services, changes).select("syscode", "groupcode", "minutes")
-    for i in range(3):
-        step(i)
-        stream = spark.readStream.schema(table.schema).parquet(src)
-        jobs.wait_all([jobs._start(escalation_levels_stream(stream, branches), out, ck, None)])
-    got = spark.read.parquet(out)
-    want = alarms.escalation_levels(spark, ROOT)
-    assert as_bag(got.collect(), want.columns) == as_bag(want.collect(), want.columns)
-
-
 def test_login_timeouts_stream_equals_batch(spark, scratch):
     from alarmlake.plans import patterns
     from alarmlake.streaming.stateful import sequence_timeouts_stream
@@ -302,8 +193,7 @@ def test_run_with_refresh_restarts_from_checkpoint(spark, scratch):
         stream = spark.readStream.schema(table.schema).parquet(src)
         return list(jobs.parse_stream(stream, out, bad, ck, trigger={"processingTime": "1 second"}))
     jobs.run_with_refresh(start, every_s=8, rounds=2)
-    from alarmlake.plans import novelty
-    assert spark.read.parquet(out).count() == novelty.parse_metric_messages(spark, ROOT).count()
+    assert jobs.read_once(spark, out).count() == novelty.parse_metric_messages(spark, ROOT).count()
     assert not spark.streams.active
 
 
