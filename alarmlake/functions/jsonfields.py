@@ -27,14 +27,14 @@ def strict_int(text: Column) -> Column:
 def json_object(text: Column, fields: str) -> Column:
     """The named fields of a text that is exactly one JSON object, as a struct; else null.
 
-    The reader alone would accept text behind the object and single quotes. As the only element of
-    a list, the object must be followed by the list's end; quotes are an option of the reader.
+    The reader alone would accept text behind the object. As the only element of a list, the object must
+    be followed by the list's end; the list is read once, and single quotes are an option of the reader.
     """
     whole = text.rlike(r"\A[ \t\r\n]*\{") & text.rlike(r"\}[ \t\r\n]*\z")
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    read = F.from_json(text, fields + ", _corrupt string",
-                       {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt"})
-    return F.when(whole & alone & read["_corrupt"].isNull(), read)
+    read = F.from_json(F.when(whole, F.concat(F.lit("["), text, F.lit("]"))), f"array<struct<{fields}>>",
+                       {"allowSingleQuotes": "false"})
+    # a function of the list, so that the reader is not run again for each use of it
+    return F.get(F.transform(F.array(read), lambda found: F.when(F.size(found) == 1, F.get(found, 0))), 0)
 
 
 def is_json_object(text: Column) -> Column:
@@ -43,5 +43,7 @@ def is_json_object(text: Column) -> Column:
 
 
 def is_json_array(text: Column) -> Column:
-    """True when the text is a JSON array."""
-    return F.json_array_length(text).isNotNull()
+    """True when the text is exactly one JSON array."""
+    whole = text.rlike(r"\A[ \t\r\n]*\[") & text.rlike(r"\][ \t\r\n]*\z")
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return whole & alone & is_json_object(F.concat(F.lit('{"_any":'), text, F.lit("}")))

@@ -17,6 +17,11 @@ def utc_instant(text: str) -> Column:
     return F.lit(f"{text}+00:00").cast("timestamp")
 
 
+def millis_from(ts: Column) -> Column:
+    """The first whole epoch millisecond at or after an instant: from there on, "at or before" holds."""
+    return F.ceil(F.unix_micros(ts.cast("timestamp")) / F.lit(1000)).cast("long")
+
+
 def local_compact_to_utc(text: Column, tz: str = LOCAL_TZ) -> Column:
     """``yyyyMMddHHmmss`` local wall-clock text to an instant; null unless 14 digits of a real time."""
     offset = tz.replace(":", "")

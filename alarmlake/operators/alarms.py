@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from alarmlake.functions.timefmt import millis_from
 
 WINDOW_KEY = ["syscode", "groupcode", "first_dim", "window_start", "window_end"]
 
@@ -20,8 +21,8 @@ def rule_validity(rules: DataFrame, keys: list[str]) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy("received_at", "rule_id")
     return distinct.select(
         *keys, "rule_id", "threshold",
-        F.unix_millis(F.col("received_at").cast("timestamp")).alias("from_ms"),
-        F.unix_millis(F.lead("received_at").over(w).cast("timestamp")).alias("to_ms"))
+        millis_from(F.col("received_at")).alias("from_ms"),
+        millis_from(F.lead("received_at").over(w)).alias("to_ms"))
 
 
 def rules_as_of(df: DataFrame, validity: DataFrame, on: list[str], ts_ms: str, how: str = "inner") -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from alarmlake.functions.timefmt import millis_from
+from alarmlake.operators.escalation import BRANCH_TIMES
 
 HASH = ["store", "hash_key"]
 
@@ -45,7 +47,7 @@ def hash_timeline(changes: DataFrame, fields: tuple[str, ...] = ("owner", "notif
     instant t, each field holds the value of its largest-``change_seq`` write with
     ``set_at <= t``, whatever order times and sequence numbers come in.
     """
-    writes = distinct_changes(changes).withColumn("t", F.unix_millis(F.col("set_at").cast("timestamp")))
+    writes = distinct_changes(changes).withColumn("t", millis_from(F.col("set_at")))
     upto = Window.partitionBy(*HASH, "field").orderBy("t").rangeBetween(Window.unboundedPreceding, 0)
     states = writes.select(*HASH, "field", "t",
                            F.max_by(F.struct("value"), "change_seq").over(upto).alias("state")).distinct()
@@ -106,10 +108,6 @@ def attach_setting(df: DataFrame, setting: DataFrame, hash_key: str, drop_on_mis
     return joined.drop("_hk")
 
 
-# Escalation branches: minutes of the branch and the repeat count it needs.
-BRANCH_TIMES = {3: 2, 5: 4, 10: 9}
-
-
 def route_by_rule(alarms: DataFrame, changes: DataFrame, store: str = "primary",
                   field: str = "escalate_minutes") -> DataFrame:
     """Adds ``minutes`` (3, 5 or 10) from each service's merged config; other alarms are dropped."""

@@ -2,35 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alarmlake.functions.timefmt import epoch_floor, local_compact_to_utc, local_display
-from alarmlake.operators import ordered
+from alarmlake.session import materialize
 
 SERVICE = ["syscode", "groupcode"]
 CODES = ["trans_code", "error_code"]
 
 
-def with_lateness(samples: DataFrame, delay_ms: int = 10_000, size_ms: int = 300_000,
-                  bucket_ms: int = 60_000) -> DataFrame:
+def with_lateness(samples: DataFrame, delay_ms: int = 10_000, size_ms: int = 300_000) -> DataFrame:
     """Adds ``watermark_ms``, ``window_end`` and ``late`` to every sample.
 
     Samples are taken in ``(arrival_ts, sample_id)`` order; a sample's watermark is the
     largest ``event_ms`` of all samples strictly before it, minus ``delay_ms``. It is late
-    when its ``size_ms`` window has already ended at that watermark. The running maximum
-    is computed per arrival bucket plus a carry from earlier buckets, so no single task
-    sees the whole log.
+    when its ``size_ms`` window has already ended at that watermark. The order is cut into
+    ranges of about equally many samples, so a busy instant is spread over tasks too; each
+    range gets the largest time of those before it.
     """
-    arrival_ms = F.unix_millis(F.col("arrival_ts").cast("timestamp"))
-    keyed = samples.withColumn("_arrival_ms", arrival_ms)
-    keyed = ordered.with_key_and_bucket(keyed, [], "_arrival_ms", bucket_ms)
-    scanned = ordered.running(keyed, ["_arrival_ms", "sample_id"], {"_seen": (F.col("event_ms"), "max")},
-                              inclusive=False, cut=False)
-    out = scanned.withColumn("watermark_ms", F.col("_seen") - F.lit(delay_ms)) \
-                 .withColumn("window_end", epoch_floor(F.col("event_ms"), size_ms) + F.lit(size_ms))
+    order = ["arrival_ts", "sample_id"]
+    ranges = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid = materialize(samples.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()))
+    # one row for each range
+    before = laid.groupBy("_range").agg(F.max("event_ms").alias("_top")).select(
+        "_range", F.max("_top").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    inside = F.max("event_ms").over(Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    seen = laid.withColumn("_inside", inside).join(F.broadcast(before), "_range")
+    out = seen.withColumn("watermark_ms", F.greatest("_inside", "_before") - F.lit(delay_ms)) \
+              .withColumn("window_end", epoch_floor(F.col("event_ms"), size_ms) + F.lit(size_ms))
     out = out.withColumn("late", F.coalesce(F.col("window_end") <= F.col("watermark_ms"), F.lit(False)))
-    return out.drop("_seen", "_arrival_ms", ordered.KEY, ordered.BUCKET)
+    return out.drop("_range", "_inside", "_before")
 
 
 def with_codes(samples: DataFrame) -> DataFrame:

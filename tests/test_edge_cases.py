@@ -151,3 +151,32 @@ def test_texts_that_look_like_lists_or_objects_give_no_rules_or_codes(spark):
     assert sorted((r.service_key, r.code) for r in code_history(history).collect()) == [("j", "1"), ("j", "a")]
     rules = spark.createDataFrame([(1, "s", None, 200, '["{\\"syscode\\":\\"x\\"}", {"syscode": "y", "alertSpec": -1}]')], schema)
     assert [(r.syscode, r.alert_spec) for r in mute_rules(rules).collect()] == [("y", -1)]
+
+
+def test_malformed_rule_arrays_are_not_usable(spark):
+    from alarmlake.functions.jsonfields import is_json_array
+    texts = {'[]': True, ' [{"a":1}]\n': True, '[1, "]"]': True, '[1] junk': False, "['a']": False, '[1],[2]': False,
+             '{"a":[]}': False, '[1': False, '': False, '[1],"b":[2]': False, '[[1]]': True}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_json_array(F.col("t")).alias("ok")).collect()
+    assert {r["t"]: bool(r["ok"]) for r in rows} == texts
+
+
+def test_changes_apply_from_their_microsecond_on(spark):
+    """A rule and a setting made within the millisecond after an event do not apply to it."""
+    from alarmlake.operators import alarms, config
+    changed = spark.sql("select 1L rule_id, 's' syscode, 'g' groupcode, 5L threshold, timestamp_micros(1000700) received_at")
+    at = spark.createDataFrame([("s", "g", 1000), ("s", "g", 1001)], "syscode string, groupcode string, at long")
+    ruled = alarms.rules_as_of(at, alarms.rule_validity(changed, ["syscode", "groupcode"]), ["syscode", "groupcode"], "at")
+    assert [r["at"] for r in ruled.collect()] == [1001]
+    written = spark.sql("select 1L change_seq, 'primary' store, 'cfg:s:g' hash_key, 'owner' field, 'me' value, "
+                        "timestamp_micros(1000700) set_at")
+    found = config.with_config_as_of(at, config.hash_timeline(written), "at").collect()
+    assert {r["at"]: r["owner"] for r in found} == {1000: "unassigned", 1001: "me"}
+
+
+def test_samples_are_ordered_by_microseconds(spark):
+    """The larger event time arrives second within one millisecond, so the first sample is on time."""
+    from alarmlake.operators.traffic import with_lateness
+    rows = spark.sql("select * from values (2L, 0L, timestamp_micros(1000100)), (1L, 900000L, timestamp_micros(1000200)), "
+                     "(3L, 0L, timestamp_micros(1000300)) as t(sample_id, event_ms, arrival_ts)")
+    assert {r["sample_id"]: r["late"] for r in with_lateness(rows).collect()} == {1: False, 2: False, 3: True}
