@@ -21,6 +21,7 @@ from alarmlake.functions.jsonfields import strict_long
 from alarmlake.sources import metrics as msg
 from alarmlake.streaming.corrections import keep_current
 from alarmlake.streaming.sinks import with_record
+from alarmlake.streaming.stateful import live_notices
 
 
 def _start(df: DataFrame, path: str, checkpoint: str, trigger: dict | None, fmt: str = "parquet",
@@ -110,6 +111,31 @@ def escalation_stream(events: DataFrame, config_changes: Callable[[], DataFrame]
                         folder + "/checkpoint", trigger)
 
 
+def alarm_lifecycle_stream(events: DataFrame, folder: str, trigger: dict | None = None) -> StreamingQuery:
+    """Alarm and recovery of all episodes by the time of the alarms, in ``<folder>/lifecycle``.
+
+    A late alarm may join two episodes or change positions, which withdraws what no longer holds. Notices
+    that must stay once they are given come from :func:`alarm_notice_stream`."""
+    rows = events.select(*escalation.ALARM_KEY, "alarm_seq", "ts_ms")
+    return keep_current(rows, escalation.ALARM_KEY, escalation.alarm_lifecycle, folder + "/rows", folder + "/lifecycle",
+                        folder + "/checkpoint", trigger)
+
+
+def alarm_notice_stream(events: DataFrame, clock: DataFrame, out_path: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Live notices by the clock of arrival; see :func:`alarmlake.streaming.stateful.live_notices`."""
+    found = live_notices(events, clock)
+    times = {c: F.timestamp_micros(c) for c in ("episode_start", "at_ts")}
+    return _start(found.withColumns(times), out_path, checkpoint, trigger)
+
+
+def login_timeout_stream(events: DataFrame, folder: str, trigger: dict | None = None, within_ms: int = 5_000) -> StreamingQuery:
+    """Series of failed logins that ran out of time, in ``<folder>/timeouts``."""
+    rows = events.select("user_id", "event_seq", "event_type", "ts_ms")
+    return keep_current(rows, ["user_id"], lambda found: patterns.sequence_timeouts(found, within_ms=within_ms),
+                        folder + "/rows", folder + "/timeouts", folder + "/checkpoint", trigger)
+
+
 def login_alert_stream(events: DataFrame, folder: str, trigger: dict | None = None, within_ms: int = 300_000) -> StreamingQuery:
     """Alerts on three failed logins in a row in ``<folder>/alerts``, with the times at which each was
     raised and, if a late attempt disproved it, withdrawn."""

@@ -1,8 +1,7 @@
-"""Keyed-state streaming forms of the sequence operators.
+"""Live alarm notices by the clock of arrival, from keyed state with timers.
 
-Rows of a key reach the state function unsorted within a micro-batch, so each call
-sorts them by (time, sequence) and folds them into the key's state. Results equal the
-batch operators when each key's events arrive in time order.
+A notice goes out at once and is never taken back: ``ALARM`` from the third alarm of an episode on, and
+``RECOVER`` when its key has been quiet for long enough, without waiting for another alarm of the key.
 """
 
 from __future__ import annotations
@@ -16,110 +15,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from alarmlake.operators.escalation import ALARM_KEY
+
 # The state functions run in Python workers; ship their code with the tasks.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ALARM_KEY = ["syscode", "groupcode", "first_dim", "alarm_type"]
-LIFECYCLE_SCHEMA = ("syscode string, groupcode string, first_dim string, alarm_type string, episode_start long, "
-                    "status string, at_ts long, seq long, position int")
-
+NOTICES = ("syscode string, groupcode string, first_dim string, alarm_type string, episode_start long, "
+           "status string, at_ts long, alarm_seq long, position int")
 
-def _lifecycle_fn(quiet_ms: int, raise_at: int):
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        out = []
 
-        def recover(start, last, count):
-            out.append((*key, start, "RECOVER", last + quiet_ms, None, count))
+def _notices(quiet_us: int, raise_at: int):
+    columns = [c.split()[0] for c in NOTICES.split(", ")]
 
+    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        out = []
+        start, last, count, seen = state.get if state.exists else (None, None, 0, [])
+        seen = list(seen)
         if state.hasTimedOut:
-            start, last, count = state.get
-            recover(start, last, count)
+            out.append((*key, start, "RECOVER", last + quiet_us, None, count))
             state.remove()
         else:
-            rows = pd.concat(list(batches)).sort_values(["ts_ms", "alarm_seq"])
-            start, last, count = state.get if state.exists else (None, None, 0)
-            for ts, seq in zip(rows["ts_ms"].tolist(), rows["alarm_seq"].tolist()):
-                if last is not None and ts - last > quiet_ms:
-                    recover(start, last, count)
-                    start, count = None, 0
-                if start is None:
-                    start = ts
-                count += 1
-                last = ts if last is None else max(last, ts)
+            rows = pd.concat(list(batches))
+            rows = rows[rows["alarm"]].sort_values(["arrived", "alarm_seq"])
+            for arrived, seq in zip(rows["arrived"].tolist(), rows["alarm_seq"].tolist()):
+                if seq in seen:  # an alarm delivered twice
+                    continue
+                if last is not None and arrived - last > quiet_us:
+                    out.append((*key, start, "RECOVER", last + quiet_us, None, count))
+                    start, count, seen = None, 0, []
+                start = arrived if start is None else start
+                last, count = max(arrived, last or arrived), count + 1
+                seen.append(seq)
                 if count >= raise_at:
-                    out.append((*key, start, "ALARM", ts, seq, count))
-            state.update((start, last, count))
-            # a late alarm may lie behind the watermark, where no timer can be set
-            state.setTimeoutTimestamp(max(last + quiet_ms, state.getCurrentWatermarkMs() + 1))
-        cols = ALARM_KEY + ["episode_start", "status", "at_ts", "seq", "position"]
-        yield pd.DataFrame(out, columns=cols).astype({"position": "int32"}) if out else pd.DataFrame(
-            {c: pd.Series(dtype="object") for c in cols}).astype(
-            {"episode_start": "int64", "at_ts": "int64", "seq": "float64", "position": "int32"})
-    return fn
-
-
-def alarm_lifecycle_stream(alarms: DataFrame, quiet_ms: int = 600_000, raise_at: int = 3,
-                           delay: str = "10 minutes") -> DataFrame:
-    """``ALARM`` from the ``raise_at``-th alarm of an episode on, and ``RECOVER`` from an
-    event-time timeout once the watermark passes the last alarm plus ``quiet_ms``."""
-    rows = alarms.withColumn("_event_ts", F.timestamp_millis("ts_ms")).withWatermark("_event_ts", delay) \
-                 .dropDuplicatesWithinWatermark(["alarm_seq"])
-    return rows.select(*ALARM_KEY, "alarm_seq", "ts_ms", "_event_ts").groupBy(*ALARM_KEY).applyInPandasWithState(
-        _lifecycle_fn(quiet_ms, raise_at), LIFECYCLE_SCHEMA, "episode_start long, last_ts long, count long",
-        "append", GroupStateTimeout.EventTimeTimeout)
-
-
-TIMEOUT_SCHEMA = "user_id string, first_event_seq long, first_ts long, timeout_ts long, matched int"
-
-
-def _timeouts_fn(n: int, within_ms: int, match_type: str):
-    cols = ["user_id", "first_event_seq", "first_ts", "timeout_ts", "matched"]
-
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        open_ = [list(p) for p in state.get[0]] if state.exists else []  # [start_ts, seq, matched]
-        out = []
-        if state.hasTimedOut:
-            wm = state.getCurrentWatermarkMs()
-            keep = []
-            for p in open_:
-                (out if p[0] + within_ms <= wm else keep).append(p)
-            out = [(key[0], p[1], p[0], p[0] + within_ms, p[2]) for p in out]
-            open_ = keep
-        else:
-            rows = pd.concat(list(batches)).sort_values(["ts_ms", "event_seq"])
-            for ts, seq, typ in zip(rows["ts_ms"].tolist(), rows["event_seq"].tolist(), rows["event_type"].tolist()):
-                ok = typ == match_type
-                still = []
-                for p in open_:
-                    if ts >= p[0] + within_ms:
-                        out.append((key[0], p[1], p[0], p[0] + within_ms, p[2]))
-                    elif ok:
-                        p[2] += 1
-                        if p[2] < n:
-                            still.append(p)
-                open_ = still
-                if ok:
-                    open_.append([ts, seq, 1])
-        if open_:
-            state.update(([tuple(p) for p in open_],))
-            state.setTimeoutTimestamp(max(min(p[0] for p in open_) + within_ms, state.getCurrentWatermarkMs() + 1))
-        else:
-            state.remove()
-        frame = pd.DataFrame(out, columns=cols)
-        yield frame.astype({"matched": "int32"}) if out else pd.DataFrame(
-            {"user_id": pd.Series(dtype="object"), "first_event_seq": pd.Series(dtype="int64"),
-             "first_ts": pd.Series(dtype="int64"), "timeout_ts": pd.Series(dtype="int64"),
-             "matched": pd.Series(dtype="int32")})
-    return fn
-
-
-def sequence_timeouts_stream(events: DataFrame, n: int = 3, within_ms: int = 5_000, match_type: str = "fail",
-                             delay: str = "1 minute") -> DataFrame:
-    """Partial matches that expire, from a stream: an event-time timer per user fires when the
-    watermark passes the earliest open deadline."""
-    rows = events.withColumn("_event_ts", F.timestamp_millis("ts_ms")).withWatermark("_event_ts", delay) \
-                 .dropDuplicatesWithinWatermark(["event_seq"])
-    return rows.select("user_id", "event_seq", "ts_ms", "event_type", "_event_ts").groupBy("user_id") \
-               .applyInPandasWithState(_timeouts_fn(n, within_ms, match_type), TIMEOUT_SCHEMA,
-                                       "open array<struct<start:long,seq:long,matched:long>>", "append",
-                                       GroupStateTimeout.EventTimeTimeout)
+                    out.append((*key, start, "ALARM", arrived, seq, count))
+            if last is None:  # only ticks
+                return
+            state.update((start, last, count, seen))
+            # the first whole millisecond after the quiet time; an episode may end behind the watermark
+            state.setTimeoutTimestamp(max((last + quiet_us) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+        if out:
+            yield pd.DataFrame(out, columns=columns).astype({"alarm_seq": "Int64"})
+
+    return follow
+
+
+def live_notices(alarms: DataFrame, clock: DataFrame, quiet_ms: int = 600_000, raise_at: int = 3,
+                 disorder: str = "10 seconds") -> DataFrame:
+    """Notices for a stream of alarms, as rows of NOTICES with times in microseconds.
+
+    ``clock`` is a stream with a column ``now``, such as Spark's ``rate`` source: it lets time pass while
+    no alarm arrives, and must not run ahead of the alarms. Alarms may be delivered up to ``disorder``
+    after later ones. The numbers of an episode's alarms are kept until it ends.
+    """
+    rows = alarms.select(*ALARM_KEY, "alarm_seq", "arrival_ts", F.lit(True).alias("alarm"))
+    # ticks stay in the stream up to the state, as a filter would take them away before they count as time
+    ticks = clock.select(*[F.lit(None).cast("string").alias(c) for c in ALARM_KEY],
+                         F.lit(0).cast("long").alias("alarm_seq"), F.col("now").alias("arrival_ts"), F.lit(False).alias("alarm"))
+    timed = rows.unionByName(ticks).withWatermark("arrival_ts", disorder)
+    return timed.select(*ALARM_KEY, "alarm_seq", "alarm", "arrival_ts", F.unix_micros("arrival_ts").alias("arrived")) \
+                .groupBy(*ALARM_KEY).applyInPandasWithState(
+        _notices(quiet_ms * 1000, raise_at), NOTICES, "start long, last long, count int, seen array<long>", "append",
+        GroupStateTimeout.EventTimeTimeout)

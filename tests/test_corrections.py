@@ -83,6 +83,13 @@ def test_late_alarms_correct_escalations(spark):
     assert log.where("change < 0").count() > 0 and log.where("abs(change) > 1").count() == 0
 
 
+def test_late_events_correct_lifecycles_and_timeouts(spark):
+    folder = shuffled_runs(spark, "alarm_events", jobs.alarm_lifecycle_stream, parts=2)
+    assert_equal(current_rows(spark, folder + "/lifecycle"), alarms.alarm_lifecycle(spark, ROOT))
+    folder = shuffled_runs(spark, "login_events", jobs.login_timeout_stream, parts=2)
+    assert_equal(current_rows(spark, folder + "/timeouts"), patterns.login_failure_timeouts(spark, ROOT))
+
+
 def plain_alert_history(events):
     """Looks at each user's whole line of events anew at every instant of arrival."""
     users, out = {}, []

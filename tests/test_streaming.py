@@ -52,33 +52,29 @@ def test_parse_stream_resumes_without_loss_or_repeats(spark, scratch):
     assert got.count() + jobs.read_once(spark, bad).count() == positions
 
 
-def _closing_runs(spark, table, src, start_query, order_col, key_col, make_sentinel):
-    """Feeds two far-future sentinel rows in separate runs so event-time timers fire."""
-    last = table.agg(F.max(order_col)).first()[0]
-    for k in (1, 2):
-        make_sentinel(table, last, k).write.mode("append").parquet(src)
-        jobs.wait_all([start_query()])
-
-
-def test_alarm_lifecycle_stream_equals_batch(spark, scratch):
-    from alarmlake.operators import escalation
-    from alarmlake.streaming.stateful import alarm_lifecycle_stream
-    src, out, ck = (os.path.join(scratch, x) for x in ("in", "out", "ck"))
-    table, step = _split_source(spark, "alarm_events", src, "ts_ms")
+def test_notices_go_out_live_and_recover_without_another_alarm(spark, scratch):
+    """Alarms arrive in three runs of the query; afterwards only the clock goes on."""
+    from alarmlake.plans import alarms
+    src, ticks, out, ck = (os.path.join(scratch, x) for x in ("in", "ticks", "out", "ck"))
+    table = read_table(spark, ROOT, "alarm_events")
+    edges = [None, *table.select(F.unix_micros("arrival_ts").alias("t")).approxQuantile("t", [0.3, 0.6], 0.0), None]
+    at = F.unix_micros("arrival_ts")
 
     def run():
-        stream = spark.readStream.schema(table.schema).parquet(src)
-        return jobs._start(alarm_lifecycle_stream(stream), out, ck, None)
-    for i in range(2):
-        step(i)
-        jobs.wait_all([run()])
-
-    def sentinel(t, last, k):
-        return t.limit(1).withColumn("syscode", F.lit("SENTINEL")).withColumn("ts_ms", F.lit(last + k * 86_400_000)) \
-                .withColumn("alarm_seq", F.lit(-k).cast("long"))
-    _closing_runs(spark, table, src, run, "ts_ms", "syscode", sentinel)
-    got = spark.read.parquet(out).where(F.col("syscode") != "SENTINEL")
-    want = escalation.alarm_lifecycle(table)
+        clock = spark.readStream.schema("now timestamp").parquet(ticks)
+        alarms_in = spark.readStream.schema(table.schema).parquet(src)
+        jobs.wait_all([jobs.alarm_notice_stream(alarms_in, clock, out, ck)])
+    last = table.agg(F.max("arrival_ts")).first()[0]
+    spark.createDataFrame([], "now timestamp").write.parquet(ticks)
+    for low, high in zip(edges, edges[1:]):
+        part = table.where((at > low) if low else F.lit(True)).where((at <= high) if high else F.lit(True))
+        part.coalesce(1).write.mode("append").parquet(src)
+        run()
+    before = spark.read.parquet(out).count()
+    spark.range(1).select((F.lit(last) + F.expr("interval 1 hour")).alias("now")).write.mode("append").parquet(ticks)
+    run()
+    got, want = spark.read.parquet(out), alarms.alarm_notices_by_arrival(spark, ROOT)
+    assert before < got.count()
     assert as_bag(got.collect(), want.columns) == as_bag(want.collect(), want.columns)
 
 
@@ -132,29 +128,6 @@ def test_tumbling_and_coarser_streams_run(spark, scratch):
     assert spark.read.parquet(fifteen).agg(F.sum("total_tps")).first()[0] <= first.agg(F.sum("total_tps")).first()[0]
 
 
-def test_login_timeouts_stream_equals_batch(spark, scratch):
-    from alarmlake.plans import patterns
-    from alarmlake.streaming.stateful import sequence_timeouts_stream
-    src, out, ck = (os.path.join(scratch, x) for x in ("in", "out", "ck"))
-    table, step = _split_source(spark, "login_events", src, "ts_ms", parts=2)
-
-    def run():
-        stream = spark.readStream.schema(table.schema).parquet(src)
-        return jobs._start(sequence_timeouts_stream(stream), out, ck, None)
-    for i in range(2):
-        step(i)
-        jobs.wait_all([run()])
-    last = table.agg(F.max("ts_ms")).first()[0]
-    for k in (1, 2):
-        table.limit(1).withColumn("user_id", F.lit("SENTINEL")).withColumn("ts_ms", F.lit(last + k * 86_400_000)) \
-             .withColumn("event_seq", F.lit(-k).cast("long")).withColumn("event_type", F.lit("success")) \
-             .write.mode("append").parquet(src)
-        jobs.wait_all([run()])
-    got = spark.read.parquet(out).where(F.col("user_id") != "SENTINEL")
-    want = patterns.login_failure_timeouts(spark, ROOT)
-    assert as_bag(got.collect(), want.columns) == as_bag(want.collect(), want.columns)
-
-
 def test_change_log_result_is_written_as_a_new_version(spark, scratch):
     from alarmlake.operators import documents
     from alarmlake.sources.tables import read_latest_version, table_versions, write_new_version
@@ -207,23 +180,6 @@ def test_records_replayed_newest_first_are_all_parsed(spark, scratch):
     assert as_bag(jobs.read_once(spark, out).collect(), want.columns) == as_bag(want.collect(), want.columns)
 
 
-def test_late_events_do_not_stop_timed_streams(spark, scratch):
-    from alarmlake.streaming.stateful import alarm_lifecycle_stream, sequence_timeouts_stream
-    hour = 3_600_000
-    cases = {
-        "alarms": ("syscode string, groupcode string, first_dim string, alarm_type string, alarm_seq long, ts_ms long",
-                   lambda seq, ts: ("s", "g", "d", "LATENCY", seq, ts), alarm_lifecycle_stream, "10 minutes"),
-        "logins": ("user_id string, event_seq long, ts_ms long, event_type string, ip string",
-                   lambda seq, ts: ("u", seq, ts, "fail", None), sequence_timeouts_stream, "1 minute")}
-    for name, (schema, row, stream, _) in cases.items():
-        src, out, ck = (os.path.join(scratch, name, x) for x in ("in", "out", "ck"))
-        for seq, ts in enumerate((20 * hour, 30 * hour, 30 * hour - 50_000, 40 * hour)):
-            spark.createDataFrame([row(seq, ts)], schema).write.mode("append").parquet(src)
-            source = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
-            jobs.wait_all([jobs._start(stream(source), out, ck, None)])
-        assert spark.read.parquet(out).count() >= 1
-
-
 def test_an_interrupted_version_is_passed_over(spark, scratch):
     from alarmlake.sources.tables import read_latest_version, write_new_version
     root = os.path.join(scratch, "table")
