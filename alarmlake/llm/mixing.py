@@ -25,7 +25,7 @@ BLOCK_WORDS = 64
 # Blocks of an output shard, on average.
 SHARD_BLOCKS = 4096
 # Documents ordered together when a source is laid out.
-_ORDERED_ROWS = 50_000
+_ORDERED_ROWS = 5_000
 _HASHES = 1 << 40
 _ROUNDS = 16
 
@@ -122,7 +122,9 @@ def mix_sources(sized: DataFrame, targets: DataFrame, passes: int = 2, block_wor
     # a row for each source and shard
     before = Window.partitionBy("of").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("from", F.coalesce(F.sum("count").over(before), F.lit(0)))
-    slots = counts.repartition("of", "shard").select(
+    # few rows become many here, so neither their tasks may be merged nor the result be broadcast
+    tasks = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = counts.repartition(tasks, "of", "shard").select(
         "shard", "of", "blocks", F.explode(F.sequence(F.col("from"), F.col("from") + F.col("count") - 1)).alias("slot"))
     turn = F.floor(F.col("slot") / F.col("blocks"))
     slots = slots.where(turn < passes).select(
@@ -135,7 +137,7 @@ def mix_sources(sized: DataFrame, targets: DataFrame, passes: int = 2, block_wor
     end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
     spans = spans.select("key", "source", "start", "of", "block", (begin - F.col("start")).alias("first_word"),
                          (end - begin).alias("words"))
-    return slots.join(spans, ["of", "block"]).select("shard", "slot", "key", "source", "start", "first_word", "words")
+    return slots.hint("merge").join(spans, ["of", "block"]).select("shard", "slot", "key", "source", "start", "first_word", "words")
 
 
 def taken_words(sized: DataFrame, mix: DataFrame) -> DataFrame:
