@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ from alarmlake.session import materialize, state_path
 LONGEST = 4  # words of a phrase
 CHUNK_WORDS = 32  # on average
 BLOCK_BYTES = 4_000_000
+# Of the corpus' chunks for each range of hashes that one task counts.
+RANGE_BYTES = 16_000_000
 
 # What ends a word inside a chunk: the next word follows in the same piece, or in another one, or it
 # follows and belongs to the next chunk too, or the chunk ends.
@@ -170,7 +173,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text, counts = b"".join(own["chunk"].to_pylist()), own["count"].to_numpy()
             words = int(Block(lang, text, counts).weights.sum())
             yield pa.record_batch({"block": pa.array([number], pa.int64()), "lang": pa.array([lang], pa.string()),
-                                   "text": pa.array([text], pa.binary()), "counts": pa.array([counts], pa.list_(pa.int64())),
+                                   "text": pa.array([zstandard.compress(text)], pa.binary()), "size": pa.array([len(text)], pa.int64()), "counts": pa.array([counts], pa.list_(pa.int64())),
                                    "words": pa.array([words], pa.int64())})
             number += 1
 
@@ -185,7 +188,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _block(row: dict) -> Block:
-    return Block(row["lang"], row["text"], np.array(row["counts"], np.int64))
+    return Block(row["lang"], zstandard.decompress(row["text"]), np.array(row["counts"], np.int64))
 
 
 def _spread_hashes(bits: int):
@@ -230,21 +233,21 @@ def _count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def parse_corpus(docs: DataFrame, text: str, lang: str) -> DataFrame:
-    """The distinct chunks of all texts in blocks: (block, lang, text, counts, words), written to the
-    shared checkpoint folder. ``words`` is the number of words of the corpus that the block stands for."""
+    """The distinct chunks of all texts in blocks: (block, lang, text, size, counts, words), written to the
+    shared checkpoint folder. ``text`` is compressed and has ``size`` bytes; ``words`` is the number of
+    words of the corpus that the block stands for."""
     spark = docs.sparkSession
     prepare_workers(spark)
     rows = docs.select(F.coalesce(quoted(lang), F.lit("und")).alias("lang"), quoted(text).alias("text"))
     chunks = rows.mapInArrow(_cut, "lang string, chunk binary").groupBy("lang", "chunk").count()
     path = os.path.join(state_path(spark, "phrases"), uuid.uuid4().hex)
-    chunks.mapInArrow(_pack, "block long, lang string, text binary, counts array<long>, words long").write.parquet(path)
+    chunks.mapInArrow(_pack, "block long, lang string, text binary, size long, counts array<long>, words long").write.parquet(path)
     return spark.read.parquet(path)
 
 
 def count_phrases(blocks: DataFrame, least: int) -> DataFrame:
     """(lang, phrase, f): phrases of one to LONGEST words that occur at least ``least`` times."""
-    # with as many ranges of hashes as blocks, a range of all blocks is as large as a block
-    bits = max(1, (max(1, blocks.count()) - 1).bit_length())
+    bits = max(1, ((blocks.agg(F.sum("size")).first()[0] or 0) // RANGE_BYTES).bit_length())
     hashes = blocks.select("block", "lang", "text", "counts").mapInArrow(
         _spread_hashes(bits), "bucket long, block long, hashes array<long>, counts array<long>")
     frequent = hashes.groupBy("bucket").applyInArrow(_frequent_hashes(least), "block long, hashes array<long>")
