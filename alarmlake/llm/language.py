@@ -28,14 +28,14 @@ _RESULT = pa.schema([("lang_pred", pa.string()), ("score", pa.float64())])
 
 @cache
 def _letters() -> np.ndarray:
-    """True for letters below U+3100; the last place stands for every later code point."""
-    return np.array([chr(c).isalpha() for c in range(0x3100)] + [True])
+    """True for letters. From U+40000 on there are none, which the last place stands for."""
+    return np.array([chr(c).isalpha() for c in range(0x40000)] + [False])
 
 
 def gram_counts(text: str | None) -> np.ndarray | None:
     """How often each hashed n-gram occurs, or None for a text without letters."""
     chars = code_points((text or "").lower())
-    letters = _letters()[np.minimum(chars, 0x3100)]
+    letters = _letters()[np.minimum(chars, 0x40000)]
     if not letters.any():
         return None
     chars = np.concatenate([np.zeros(1, np.uint32), chars * letters, np.zeros(2, np.uint32)])
