@@ -33,7 +33,9 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kb
 # Names that are found in all parts of pages, so that a few labelled ones say nothing about them.
 NEUTRAL = frozenset("html body div section p ul ol li h1 h2 h3 h4 h5 h6 table tr td pre blockquote heading .site".split())
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# Quotes group text only behind an equals sign.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*(?:>|\Z)|"
+                    r"<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)(?:>|\Z)", re.S)
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)\s*(?:=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 # A slash at the end of a tag belongs to an attribute's value if that has no quotes.
 _BARE_VALUE_LAST = re.compile(r"=\s*[^\s\"'>]+\Z")
@@ -42,12 +44,21 @@ _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _RESULT = pa.schema([("main_text", pa.string())])
 
 
+@dataclass
+class Element:
+    """An open element: its names, and the element around it."""
+
+    names: tuple[str, ...]
+    parent: Element | None = None
+    word: float | None = None  # what a word in it counts, once that is known
+
+
 @dataclass
 class Piece:
     """A stretch of text between two tags."""
 
     text: str
-    names: tuple[str, ...]  # of the elements around it, innermost last
+    element: Element
     tags: tuple[str, ...]  # since the piece before
     new_block: bool
 
@@ -76,14 +87,18 @@ def is_empty_element(tag: str, attributes: str) -> bool:
 def pieces(html: str) -> Iterable[Piece]:
     """The visible texts of a page in order. Tags may be left open or closed twice."""
     open_tags: list[str] = []
-    around: list[tuple[str, ...]] = [()]
+    opened: Counter[str] = Counter()
+    around = Element(())
+    endless: set[str] = set()  # silent elements of which no end tag follows
     tags: list[str] = []
     new_block, at = True, 0
     while at < len(html):
         token = _TOKEN.search(html, at)
+        if token and token.group(2) and html[token.end() - 1] != ">":  # no tag, as the page ends first
+            token = None
         text = html[at : token.start() if token else len(html)]
         if text:
-            yield Piece(unescape(text), around[-1], tuple(tags), new_block)
+            yield Piece(unescape(text), around, tuple(tags), new_block)
             tags, new_block = [], False
         if not token:
             return
@@ -94,23 +109,27 @@ def pieces(html: str) -> Iterable[Piece]:
         tags.append(tag)
         new_block = new_block or tag not in INLINE
         if closing:
-            if tag in open_tags:
-                while open_tags.pop() != tag:
-                    around.pop()
-                around.pop()
+            while opened[tag]:
+                last, around = open_tags.pop(), around.parent
+                opened[last] -= 1
+                if last == tag:
+                    break
         elif is_empty_element(tag, token.group(3)):
             continue
         elif tag in SILENT:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
+            end = None if tag in endless else re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
+            if not end:
+                endless.add(tag)
             at = end.end() if end else at if tag == "head" else len(html)
         else:
             if tag in ("p", "li") and open_tags and open_tags[-1] == tag:  # the next one ends it
-                open_tags.pop()
-                around.pop()
+                opened[open_tags.pop()] -= 1
+                around = around.parent
             # an article's own header holds its headline, unlike that of the page
-            name = "heading" if tag == "header" and "article" in open_tags else tag
+            name = "heading" if tag == "header" and opened["article"] else tag
             open_tags.append(tag)
-            around.append(around[-1] + features(name, token.group(3)))
+            opened[tag] += 1
+            around = Element(features(name, token.group(3)), around)
 
 
 @dataclass
@@ -120,15 +139,19 @@ class Weights:
     names: dict[str, float]
     tags: dict[str, float]
 
-    def word(self, names: tuple[str, ...]) -> float:
-        """What a word inside these elements counts: the innermost telling name decides."""
-        for name in reversed(names):
-            odds = self.names.get(name, 0.0)
-            if odds <= -1:
-                return 0.0
-            if odds >= 1:
-                return 1 + odds
-        return 1.0
+    def word(self, element: Element) -> float:
+        """What a word inside this element counts: the innermost telling name decides."""
+        inner = []
+        while element.word is None and element.parent:
+            inner.append(element)
+            element = element.parent
+        worth = 1.0 if element.word is None else element.word
+        for element in reversed(inner):
+            telling = [odds for name in element.names if abs(odds := self.names.get(name, 0.0)) >= 1]
+            if telling:
+                worth = max(0.0, 1 + telling[-1])
+            element.word = worth
+        return worth
 
 
 def learn(pages: Iterable[str]) -> Weights:
@@ -137,12 +160,15 @@ def learn(pages: Iterable[str]) -> Weights:
     words = [0, 0]
     for page in pages:
         for piece in pieces(page):
-            marks = [n for n in piece.names if n in ("=main", "=rest")]
+            names, element = (), piece.element
+            while element:
+                names, element = element.names + names, element.parent
+            marks = [n for n in names if n in ("=main", "=rest")]
             main = bool(marks) and marks[-1] == "=main"
             n = len(piece.text.split())
             words[main] += n
             # inside marked text only names below the mark can tell what does not belong to it
-            names = piece.names[len(piece.names) - piece.names[::-1].index("=rest") - 1 :] if "=rest" in marks else piece.names
+            names = names[len(names) - names[::-1].index("=rest") - 1 :] if "=rest" in marks else names
             (inside if main else outside).update({name: n for name in set(names)})
             (tags_in if main else tags_out).update(piece.tags)
     share = log((words[1] + 1) / (words[0] + 1))
@@ -163,7 +189,7 @@ def main_text(html: str | None, weights: Weights) -> str:
     found, values, before = [], [], 1.0
     for piece in pieces(html or ""):
         count = len(piece.text.split())
-        word = weights.word(piece.names)
+        word = weights.word(piece.element)
         # between texts that are known to be main text, tags hardly speak against it
         cost = sum(weights.tags.get(t, 0.1) for t in piece.tags) / min(word, before) ** 2 if word else 0.0
         before = word or before

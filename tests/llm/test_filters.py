@@ -1,4 +1,5 @@
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -138,3 +139,27 @@ def test_main_text_of_pages(spark):
     for labelled in html_text.PAGES[:4]:
         found = html_text.main_text(labelled, html_text.default_weights())
         assert not any(w in found for w in ("Share", "Buy", "rights", "cookies", "Great bread"))
+
+
+def test_stray_quotes_and_open_tags_leave_no_markup():
+    def texts(html):
+        return [piece.text for piece in html_text.pieces(html)]
+    assert texts('one <a title="5" tall">two</a> three') == ["one ", "two", " three"]
+    assert texts("<a title = 'a > b' x>two</a>") == ["two"]
+    assert texts('five <a href="x') == ['five <a href="x']
+    assert "".join(texts("1 < 2 <3")) == "1 < 2 <3"
+
+
+def test_large_broken_pages_are_read_in_one_pass():
+    """Each page has about a megabyte; reading it anew for every tag would take hours."""
+    words = "some words of the main text of this page, which is long enough to be found. "
+    weights = html_text.default_weights()
+    start = time.process_time()
+    assert html_text.main_text("<div>" * 90_000 + words + "</div>" * 90_000, weights) == words.strip()
+    for open_tag in ("<a ", "<head>", '<a b="', "<a b='x"):
+        assert html_text.main_text(f"<p>{words}</p>" + open_tag * (1_000_000 // len(open_tag)), weights)
+    assert time.process_time() - start < 60
+
+
+def test_only_letters_tell_a_language():
+    assert [language.gram_counts(t) is None for t in ("😀😀", "！？", "１２", "", None, "日本語", "한국어", "é")] == [True] * 5 + [False] * 3
