@@ -6,10 +6,12 @@ time is still split over many tasks. Keys group nulls as one value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alarmlake.operators import ordered
+from alarmlake.operators.ordered import BUCKET, KEY
+from alarmlake.session import materialize
 
 ALARM_KEY = ["syscode", "groupcode", "first_dim", "alarm_type"]
 ORDER = ["ts_ms", "alarm_seq"]
@@ -61,64 +63,92 @@ def escalate_sustained(routed: DataFrame, bucket_ms: int = ordered.DEFAULT_BUCKE
         F.lit(1).alias("level"), (F.col("_f.ts_ms") - F.col("_run_start")).alias("duration_ms"))
 
 
-def _fold_blocks(blocks: Column, n: Column) -> Column:
-    """Firings over a segment's blocks ``[s, e]`` of consecutive candidate positions, in order.
+def _firings(blocks: Column, n: Column, free: Column) -> Column:
+    """Firings over blocks ``(s, e)`` of consecutive candidate positions, none before position ``free``.
 
-    A firing at ``i`` needs ``i - n + 1`` after the previous firing, so within a block
-    firings fall every ``n`` positions from ``max(s, last + n)``. Returns an array of
-    ``(first, last)`` firing positions per block that fires; runs in the JVM.
+    A firing frees the position ``n`` after it, so within a block firings fall every ``n`` positions.
+    Returns ``free`` after the last block and, per block that fires, its ``(first, last)`` firing position.
     """
-    init = F.struct(F.lit(-(10 ** 18)).cast("long").alias("last"),
-                    F.array().cast("array<struct<first:bigint,last:bigint>>").alias("fires"))
+    start = F.struct(free.alias("free"), F.array().cast("array<struct<first:bigint,last:bigint>>").alias("fires"))
 
     def step(acc, b):
-        first = F.greatest(b["s"], acc["last"] + n)
+        first = F.greatest(b["s"], acc["free"])
         last = first + F.floor((b["e"] - first) / n).cast("long") * n
-        fired = F.struct(last.alias("last"),
-                         F.array_append(acc["fires"], F.struct(first.alias("first"), last.alias("last"))).alias("fires"))
-        return F.when(first <= b["e"], fired).otherwise(acc)
+        fires = F.array_append(acc["fires"], F.struct(first.alias("first"), last.alias("last")))
+        return F.when(first <= b["e"], F.struct((last + n).alias("free"), fires.alias("fires"))).otherwise(acc)
 
-    return F.aggregate(blocks, init, step)["fires"]
+    return F.aggregate(blocks, start, step)
 
 
-def escalate_bursts(alarms: DataFrame, tiers=BURST_TIERS, bucket_ms: int = ordered.DEFAULT_BUCKET_MS) -> DataFrame:
+def _exit(table: Column, free: Column) -> Column:
+    """The free position after a stretch of time, from the one before it; see :func:`_free_before`."""
+    return F.get(table["exits"], F.greatest(free - table["s"], F.lit(0)).cast("int"))
+
+
+def _free_before(tables: DataFrame, keys: list[str], width: int) -> DataFrame:
+    """For each time bucket (``keys``, BUCKET) the first position at which a burst may fire in it.
+
+    ``tables`` says for each bucket what follows from what came before: ``s`` is its first candidate, and
+    ``exits[d]`` the free position after it if ``s + d`` is free before it. Such tables can be chained: ``width``
+    buckets make one table of the same form, the few tables of a key are followed from its first
+    alarm on, and then the buckets within each.
+    """
+    row = F.struct(BUCKET, "s", "exits")
+    wide = tables.groupBy(*keys, F.floor(F.col(BUCKET) / width).alias("_wide")).agg(
+        F.array_sort(F.collect_list(row)).alias("_tables"))
+    s = F.get("_tables", 0)["s"]
+    exits = F.transform(F.get("_tables", 0)["exits"], lambda _, d: F.aggregate("_tables", s + d, lambda free, t: _exit(t, free)))
+
+    def follow(found: Column, free: Column) -> Column:
+        """Each table's bucket with the free position before it."""
+        start = F.struct(free.alias("free"), F.array().cast(f"array<struct<{BUCKET}:bigint,free:bigint>>").alias("before"))
+        return F.aggregate(found, start, lambda acc, t: F.struct(
+            _exit(t, acc["free"]).alias("free"),
+            F.array_append(acc["before"], F.struct(t[BUCKET].alias(BUCKET), acc["free"].alias("free"))).alias("before")))["before"]
+
+    top = wide.select(*keys, F.struct(F.col("_wide").alias(BUCKET), s.alias("s"), exits.alias("exits")).alias("_t")) \
+              .groupBy(*keys).agg(F.array_sort(F.collect_list("_t")).alias("_top"))
+    top = top.select(*keys, F.explode(follow(F.col("_top"), F.lit(0).cast("long"))).alias("_w")) \
+             .select(*keys, F.col("_w")[BUCKET].alias("_wide"), F.col("_w.free").alias("_free"))
+    return wide.join(top, [*keys, "_wide"]).select(*keys, F.explode(follow(F.col("_tables"), F.col("_free"))).alias("_b")) \
+               .select(*keys, F.col("_b")[BUCKET].alias(BUCKET), F.col("_b.free").alias("free"))
+
+
+def escalate_bursts(alarms: DataFrame, tiers=BURST_TIERS, bucket_ms: int = ordered.DEFAULT_BUCKET_MS,
+                    width: int = 256) -> DataFrame:
     """Bursts of ``n`` alarms within ``minutes``, per tier, without overlapping matches.
 
-    Candidates (position ``i`` whose window ``i-n+1..i`` spans less than the tier's time)
-    come from one distributed scan for all tiers. Consecutive candidate positions collapse
-    to blocks; blocks ``n`` or more positions apart start independent segments, and each
-    segment's block list is folded left to right. A key that alarms without pause is one
-    block, so no group holds its events.
+    Candidates (position ``i`` whose window ``i-n+1..i`` spans less than the tier's time) come from one
+    distributed scan for all tiers. Which of them fire depends on the firing before, so on the whole past of
+    the key. Each time bucket is therefore summed up for every state in which it can begin, these summaries
+    are chained (``width`` at a time), and the firings of all buckets then follow independently. No task
+    holds more than one bucket's alarms or ``width`` summaries of a key.
     """
     base = distinct_alarms(alarms).select(*ALARM_KEY, "alarm_seq", "ts_ms")
     max_n = max(n for n, _, _ in tiers)
     keyed = ordered.with_key_and_bucket(base, ALARM_KEY, "ts_ms", bucket_ms)
-    keyed = ordered.scan(keyed, ORDER, ["ts_ms"], max_n - 1, specs={"_idx": (F.lit(1), "sum")}, cut=False)
+    keyed = ordered.scan(keyed, ORDER, ["ts_ms"], max_n - 1, specs={"_idx": (F.lit(1).cast("long"), "sum")}, cut=False)
     tier_rows = F.array(*[F.struct(F.lit(n).cast("long").alias("n"), F.lit(m * 60_000).cast("long").alias("span"),
                                    F.lit(level).alias("level")) for n, m, level in tiers])
-    cands = keyed.select(*ALARM_KEY, "alarm_seq", "ts_ms", "_idx", "_prev", F.explode(tier_rows).alias("_t"))
+    cands = keyed.select(KEY, BUCKET, "alarm_seq", "ts_ms", "_idx", "_prev", F.explode(tier_rows).alias("_t"))
     start_ts = F.try_element_at(F.col("_prev"), (F.lit(1) - F.col("_t.n")).cast("int"))["ts_ms"]
     cands = cands.where((F.size("_prev") >= F.col("_t.n") - 1) & (F.col("ts_ms") - start_ts < F.col("_t.span")))
-    cands = cands.select(*ALARM_KEY, "alarm_seq", "ts_ms", "_idx", F.col("_t.n").alias("n"),
-                         F.col("_t.level").alias("level"), start_ts.alias("first_ts"))
-    tier_key = ALARM_KEY + ["level"]
-    ranked = ordered.with_key_and_bucket(cands, tier_key, "ts_ms", bucket_ms)
-    ranked = ordered.running(ranked, ORDER, {"_crank": (F.lit(1), "sum")})
-    blocks = ranked.groupBy(*tier_key, "n", (F.col("_idx") - F.col("_crank")).alias("_block")).agg(
-        F.min("_idx").alias("s"), F.max("_idx").alias("e"), F.min("ts_ms").alias("ts_ms"))
-    blocks = ordered.with_key_and_bucket(blocks, tier_key, "ts_ms", bucket_ms)
-    blocks = ordered.previous_rows(blocks, ["s"], ["e"], 1)
-    prev_e = F.get(F.col("_prev"), 0)["e"]
-    blocks = blocks.withColumn("_newseg", prev_e.isNull() | (F.col("s") - prev_e >= F.col("n")))
-    blocks = ordered.running(blocks, ["s"], {"_seg": (F.when(F.col("_newseg"), F.col("s")), "max")})
-    segments = blocks.groupBy(*tier_key, "n", "_seg").agg(F.sort_array(F.collect_list(F.struct("s", "e"))).alias("_b"))
-    spans = segments.select(*tier_key, "n", F.explode(_fold_blocks(F.col("_b"), F.col("n"))).alias("_f"))
-    fires = spans.select(*[F.col(k).alias("_f_" + k) for k in tier_key],
-                         F.explode(F.sequence("_f.first", "_f.last", F.col("n"))).alias("_f_idx"))
-    cond = [F.col(k).eqNullSafe(F.col("_f_" + k)) for k in tier_key] + [F.col("_idx") == F.col("_f_idx")]
-    fired = cands.join(fires, cond, "left_semi")
-    return fired.select(*ALARM_KEY, "level", "first_ts", F.col("ts_ms").alias("fire_ts"),
-                        F.col("alarm_seq").alias("fire_seq"), F.col("n").cast("int").alias("count"))
+    cands = materialize(cands.select(KEY, BUCKET, "alarm_seq", "ts_ms", "_idx", "_t.n", "_t.level", start_ts.alias("first_ts")))
+
+    tier, n = [KEY, "level", "n"], F.col("n")
+    place = F.row_number().over(Window.partitionBy(*tier, BUCKET).orderBy("_idx"))
+    blocks = cands.select(*tier, BUCKET, "_idx", (F.col("_idx") - place).alias("_block")) \
+                  .groupBy(*tier, BUCKET, "_block").agg(F.min("_idx").alias("s"), F.max("_idx").alias("e"))
+    buckets = blocks.groupBy(*tier, BUCKET).agg(F.array_sort(F.collect_list(F.struct("s", "e"))).alias("_blocks"),
+                                                F.min("s").alias("s"))
+    exits = F.transform(F.sequence(F.lit(0).cast("long"), n - 1), lambda d: _firings(F.col("_blocks"), n, F.col("s") + d)["free"])
+    buckets = materialize(buckets.withColumn("exits", exits))
+    fires = _firings(F.col("_blocks"), n, F.col("free"))["fires"]
+    fires = buckets.join(_free_before(buckets, tier, width), [*tier, BUCKET]).select(*tier, BUCKET, F.explode(fires).alias("_f")) \
+                   .select(*tier, BUCKET, F.explode(F.sequence("_f.first", "_f.last", n)).alias("_idx"))
+    fired = cands.join(fires, [*tier, BUCKET, "_idx"], "left_semi")
+    return fired.select(f"{KEY}.*", "level", "first_ts", F.col("ts_ms").alias("fire_ts"),
+                        F.col("alarm_seq").alias("fire_seq"), n.cast("int").alias("count"))
 
 
 def escalation_levels(sustained: DataFrame, bursts: DataFrame) -> DataFrame:

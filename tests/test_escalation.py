@@ -77,7 +77,8 @@ def test_scans_agree_across_many_small_buckets(spark):
     root = os.path.join(DATA_ROOT, "sf0.01")
     al = read_table(spark, root, "alarm_events")
     assert_same(escalation.alarm_lifecycle(al, bucket_ms=60_000), models.lifecycle(rows_of(root, "alarm_events")))
-    assert_same(escalation.escalate_bursts(al, bucket_ms=60_000), models.bursts(rows_of(root, "alarm_events")))
+    for width in (2, 256):
+        assert_same(escalation.escalate_bursts(al, bucket_ms=60_000, width=width), models.bursts(rows_of(root, "alarm_events")))
     assert_same(escalation.state_changes(al, bucket_ms=60_000), models.state_changes(rows_of(root, "alarm_events")))
     ev = read_table(spark, root, "login_events")
     got = pat.consecutive(ev, within_ms=300_000, bucket_ms=3_000)
