@@ -102,3 +102,39 @@ def updates_to_absent(base: DataFrame, changes: DataFrame, id_col: str = "produc
     updates = scanned.where(F.col("op") == "update").join(base.select(id_col, F.lit(True).alias("_in_base")), id_col, "left")
     exists = F.coalesce(F.col("_reset") % 2 == 1, F.col("_in_base"), F.lit(False))
     return updates.where(~exists).select(id_col, seq)
+
+
+def document_states(base: DataFrame, changes: DataFrame, id_col: str = "product_id", seq: str = "change_seq",
+                    fields: list[str] = FIELDS, at: str = "changed_at") -> DataFrame:
+    """Every state that the documents went through while :func:`apply_log` applied the changes.
+
+    ``from_seq`` is the change that made a state (null for ``base``), ``until_seq`` the one that ended it (null if
+    it stands). Changes that alter no field make no new state. The log of a document is scanned in stretches, so
+    one that changes all the time is spread over tasks.
+    """
+    columns = [id_col, seq, at, "op", "supplied", *fields]
+    start = base.select(id_col, F.lit(-1).cast("long").alias(seq), F.lit(None).cast("timestamp").alias(at), F.lit("index").alias("op"),
+                        F.array().cast("array<string>").alias("supplied"), *fields)
+    log = start.unionByName(changes.select(*columns))
+    reset = F.when(F.col("op").isin("index", "delete"), 2 * F.col(seq) + (F.col("op") == "index").cast("long"))
+    # the last change that supplied a field has its value; an index supplies all
+    given = {f"_{f}": (F.when((F.col("op") == "index") | ((F.col("op") == "update") & F.array_contains("supplied", f)),
+                              F.struct(seq, F.col(f).alias("v"))), "max") for f in fields}
+    keyed = ordered.with_key_and_bucket(log, [id_col], seq, SCAN_CHANGES)
+    scanned = ordered.running(keyed, [seq], {"_reset": (reset, "max"), **given}, cut=False)
+    exists = F.coalesce(F.pmod("_reset", F.lit(2)) == 1, F.lit(False))
+    state = F.when(exists, F.struct(*[F.col(f"_{f}")["v"].alias(f) for f in fields]))
+    states = scanned.select(id_col, seq, at, state.alias("state"), ordered.KEY, ordered.BUCKET)
+    before = ordered.previous_rows(states, [seq], ["state"], 1)
+    turns = before.where(~F.col("state").eqNullSafe(F.get("_prev", 0)["state"])).drop("_prev")
+    # the next turn of a document is the one before it in descending order
+    back = ordered.with_key_and_bucket(turns.withColumn("_back", -F.col(seq)), [id_col], "_back", SCAN_CHANGES)
+    ended = ordered.previous_rows(back, ["_back"], [seq], 1).where(F.col("state").isNotNull())
+    return ended.select(id_col, F.when(F.col(seq) >= 0, F.col(seq)).alias("from_seq"), F.get("_prev", 0)[seq].alias("until_seq"),
+                        at, "state.*")
+
+
+def as_of(states: DataFrame, seq: int) -> DataFrame:
+    """The whole collection as it was after change ``seq``, from :func:`document_states`."""
+    return states.where((F.col("from_seq").isNull() | (F.col("from_seq") <= seq))
+                        & (F.col("until_seq").isNull() | (F.col("until_seq") > seq)))

@@ -63,8 +63,8 @@ def silences(metrics: DataFrame, quiet_ms: int) -> DataFrame:
     return between.union(still).withColumn("silent_ms", silent).where(F.col("silent_ms") > quiet_ms)
 
 
-def unusual_counts(counts: DataFrame, since_ms: int, history_ms: int) -> DataFrame:
-    """Windows from ``since_ms`` on whose count exceeds what the code's history before allows.
+def code_limits(counts: DataFrame, since_ms: int, history_ms: int) -> tuple[DataFrame, DataFrame]:
+    """The counts per code and window, and per code the ``upper_limit`` of counts usual before ``since_ms``.
 
     The limit is three deviations above the mean where the history looks normal, else one and a half
     quartile distances above the third quartile. Of a window stored again the last count holds.
@@ -74,9 +74,31 @@ def unusual_counts(counts: DataFrame, since_ms: int, history_ms: int) -> DataFra
     values = materialize(values)
     history = values.where(F.col("window_start") < since_ms)
     profile = stats.profile(history, CODE)
-    limits = (profile.join(stats.normality(profile, CODE).select(*CODE, "normal"), CODE)
+    return values, (profile.join(stats.normality(profile, CODE).select(*CODE, "normal"), CODE)
               .join(stats.quartiles(history, CODE), CODE)
               .select(*CODE, "normal", F.when(F.col("normal"), F.col("mean") + 3 * F.col("sd"))
                       .otherwise(F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("upper_limit")))
+
+
+def unusual_counts(counts: DataFrame, since_ms: int, history_ms: int) -> DataFrame:
+    """Windows from ``since_ms`` on whose count exceeds what the code's history before allows."""
+    values, limits = code_limits(counts, since_ms, history_ms)
     return (values.where(F.col("window_start") >= since_ms).join(limits, CODE).where(F.col("value") > F.col("upper_limit"))
             .select(*CODE, "window_start", "value", "normal", "upper_limit"))
+
+
+def threshold_proposals(counts: DataFrame, rules: DataFrame, since_ms: int, history_ms: int) -> DataFrame:
+    """An alarm threshold per code just above its usual counts, and how often it and the one in force at
+    ``since_ms`` would have fired since. Codes without later counts stay, with zeros."""
+    values, limits = code_limits(counts, since_ms, history_ms)
+    limit, whole = F.col("upper_limit"), F.round("upper_limit")
+    # a limit that only rounding errors part from a whole number is that number
+    below = F.when(F.abs(limit - whole) <= 1e-9 * F.abs(limit), whole).otherwise(F.floor(limit))
+    present = rules.where(F.unix_micros(F.col("received_at").cast("timestamp")) <= since_ms * 1000).groupBy(*CODE).agg(
+        F.max_by(F.struct("threshold"), F.struct("received_at", "rule_id"))["threshold"].alias("present_threshold"))
+    codes = limits.withColumn("proposed_threshold", (below + 1).cast("long")).join(present, CODE, "left")
+    later = values.where(F.col("window_start") >= since_ms).select(*CODE, "value")
+    fires = F.count_if(F.col("value") >= F.col("present_threshold"))
+    return codes.join(later, CODE, "left").groupBy(*CODE, "normal", "proposed_threshold", "present_threshold").agg(
+        F.count("value").alias("windows"), F.count_if(F.col("value") >= F.col("proposed_threshold")).alias("proposed_fires"),
+        F.when(F.col("present_threshold").isNotNull(), fires).alias("present_fires"))

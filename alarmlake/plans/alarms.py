@@ -147,6 +147,13 @@ def error_code_anomalies(spark: SparkSession, root: str, since: str = "2026-03-1
     return incidents.unusual_counts(read_table(spark, root, "window_counts"), start, 10 * 86_400_000)
 
 
+def threshold_proposals(spark: SparkSession, root: str, since: str = "2026-03-12 00:00:00") -> DataFrame:
+    """A threshold for each error code from its ten days before ``since`` (UTC), compared with the present one."""
+    start = int(datetime.fromisoformat(since + "+00:00").timestamp() * 1000)
+    return incidents.threshold_proposals(read_table(spark, root, "window_counts"), read_table(spark, root, "threshold_rules"),
+                                         start, 10 * 86_400_000)
+
+
 def alarm_state_changes(spark: SparkSession, root: str) -> DataFrame:
     """Alarms where the alarm type changes, per service and code."""
     return escalation.state_changes(read_table(spark, root, "alarm_events"))
@@ -327,7 +334,7 @@ SELECT {_ALARM_KEY_SQL}, episode_start, 'RECOVER', max(arrival_ts) + INTERVAL 10
 FROM p GROUP BY {_ALARM_KEY_SQL}, episode, episode_start
 """
 
-ERROR_CODE_ANOMALIES_SQL = """
+_CODE_LIMITS_SQL = """
 WITH v AS (SELECT syscode, groupcode, first_dim, window_start, arg_max_null(tps, count_id) AS value FROM window_counts
            WHERE syscode IS NOT NULL AND groupcode IS NOT NULL AND first_dim IS NOT NULL GROUP BY ALL HAVING value IS NOT NULL),
 h AS (SELECT * FROM v WHERE window_start < epoch_ms(TIMESTAMP '2026-03-12') AND window_start >= epoch_ms(TIMESTAMP '2026-03-02')),
@@ -338,8 +345,24 @@ p AS (SELECT syscode, groupcode, first_dim, count(*) AS n, any_value(mean) AS me
              quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM m GROUP BY ALL),
 l AS (SELECT *, CASE WHEN n < 30 THEN false WHEN sd = 0 THEN true
                      WHEN n < 50 THEN abs(mean - median) / sd < 0.1 AND abs(s) < 0.5 AND abs(k) < 1
-                     ELSE n * s * s / 6 + n * k * k / 24 < 5.991 END AS normal FROM p)
+                     ELSE n * s * s / 6 + n * k * k / 24 < 5.991 END AS normal FROM p)"""
+
+ERROR_CODE_ANOMALIES_SQL = f"""{_CODE_LIMITS_SQL}
 SELECT v.*, normal, CASE WHEN normal THEN mean + 3 * sd ELSE q3 + 1.5 * (q3 - q1) END AS upper_limit
 FROM v JOIN l USING (syscode, groupcode, first_dim)
 WHERE window_start >= epoch_ms(TIMESTAMP '2026-03-12') AND value > CASE WHEN normal THEN mean + 3 * sd ELSE q3 + 1.5 * (q3 - q1) END
 """
+
+THRESHOLD_PROPOSALS_SQL = f"""{_CODE_LIMITS_SQL},
+u AS (SELECT *, CASE WHEN normal THEN mean + 3 * sd ELSE q3 + 1.5 * (q3 - q1) END AS upper_limit FROM l),
+t AS (SELECT syscode, groupcode, first_dim, normal, CAST(1 + CASE WHEN abs(upper_limit - round(upper_limit)) <= 1e-9 * abs(upper_limit)
+        THEN round(upper_limit) ELSE floor(upper_limit) END AS BIGINT) AS proposed_threshold FROM u),
+r AS (SELECT DISTINCT ON (syscode, groupcode, first_dim) syscode, groupcode, first_dim, threshold AS present_threshold
+      FROM threshold_rules WHERE received_at <= TIMESTAMPTZ '2026-03-12 00:00:00+00'
+      ORDER BY syscode, groupcode, first_dim, received_at DESC, rule_id DESC),
+w AS (SELECT * FROM v WHERE window_start >= epoch_ms(TIMESTAMP '2026-03-12'))
+SELECT t.*, present_threshold, count(value) AS windows, count(*) FILTER (WHERE value >= proposed_threshold) AS proposed_fires,
+  CASE WHEN present_threshold IS NOT NULL THEN count(*) FILTER (WHERE value >= present_threshold) END AS present_fires
+FROM t LEFT JOIN r USING (syscode, groupcode, first_dim) LEFT JOIN w USING (syscode, groupcode, first_dim)
+GROUP BY t.syscode, t.groupcode, t.first_dim, normal, proposed_threshold, present_threshold
+"""

@@ -201,3 +201,35 @@ SELECT topic, log_partition, log_offset,
        WHEN json_type(payload, '$.esId') IS NOT NULL AND json_type(payload, '$.esId') <> 'NULL' THEN {_text('esId')}
        ELSE sha256(topic || ':' || CAST(log_partition AS VARCHAR) || ':' || CAST(log_offset AS VARCHAR)) END AS doc_id
 FROM metrics"""
+
+TOTAL_MISMATCHES_SQL = f"""WITH {METRICS_CTE},
+o AS (SELECT DISTINCT ON (payload) * FROM metrics ORDER BY payload, arrival_ts, log_partition, log_offset),
+g AS (SELECT syscode, groupcode, first_dim, kpidate, window_start,
+        first(tps ORDER BY arrival_ts, log_partition, log_offset) FILTER (WHERE sec_dim = 'TOTAL') AS supplied_tps,
+        count(*) FILTER (WHERE sec_dim IS DISTINCT FROM 'TOTAL') AS details,
+        CAST(coalesce(sum(tps) FILTER (WHERE sec_dim IS DISTINCT FROM 'TOTAL'), 0) AS BIGINT) AS details_tps
+      FROM o GROUP BY ALL)
+SELECT *, supplied_tps - details_tps AS difference FROM g WHERE details > 0 AND supplied_tps <> details_tps"""
+
+MUTED_CODE_AUDIT_SQL = f"""WITH {METRICS_CTE}, {_RULES_CTE}, {_HISTORY_CTE}, alerts AS ({NEW_CODE_ALERTS_SQL}),
+i AS (SELECT syscode, groupcode, systemcase, vf, coalesce(vt, TIMESTAMPTZ '9999-01-01 00:00:00+00') AS vt
+      FROM rules JOIN rv USING (snapshot_id) WHERE alert_spec = -1 AND (vt IS NULL OR vt > vf)),
+e AS (SELECT *, max(vt) OVER (PARTITION BY syscode, groupcode, systemcase ORDER BY vf, vt
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM i),
+n AS (SELECT *, count(*) FILTER (WHERE reach IS NULL OR reach < vf) OVER (
+               PARTITION BY syscode, groupcode, systemcase ORDER BY vf, vt ROWS UNBOUNDED PRECEDING) AS period FROM e),
+p AS (SELECT syscode, groupcode, systemcase, min(vf) AS muted_from, max(vt) AS vt FROM n
+      GROUP BY syscode, groupcode, systemcase, period),
+k AS (SELECT h.service_key, h.code, hvv.vf, hvv.vt FROM history h JOIN hvv USING (snapshot_id)),
+u AS (SELECT * FROM metrics m WHERE first_dim IS NOT NULL AND NOT EXISTS (
+        SELECT 1 FROM k WHERE k.service_key = m.syscode || '|' || m.groupcode || '|' || m.systemcase
+          AND k.code = m.first_dim AND k.vf <= m.arrival_ts AND (k.vt IS NULL OR m.arrival_ts < k.vt)))
+SELECT p.syscode, p.groupcode, p.systemcase, muted_from,
+  CASE WHEN p.vt < TIMESTAMPTZ '9999-01-01 00:00:00+00' THEN p.vt END AS muted_until, count(u.first_dim) AS hidden_rows,
+  coalesce(list_sort(list(DISTINCT u.first_dim) FILTER (WHERE u.first_dim IS NOT NULL)), []) AS hidden_codes,
+  coalesce(list_sort(list(DISTINCT u.first_dim) FILTER (WHERE u.first_dim IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM alerts a WHERE a.syscode = u.syscode AND a.groupcode = u.groupcode AND a.systemcase = u.systemcase
+      AND a.first_dim = u.first_dim))), []) AS never_alerted
+FROM p LEFT JOIN u ON u.syscode = p.syscode AND u.groupcode = p.groupcode AND u.systemcase = p.systemcase
+  AND u.arrival_ts >= p.muted_from AND u.arrival_ts < p.vt
+GROUP BY p.syscode, p.groupcode, p.systemcase, muted_from, p.vt"""

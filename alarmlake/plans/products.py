@@ -140,6 +140,16 @@ def apply_product_changes(spark: SparkSession, root: str) -> DataFrame:
     return documents.apply_log(_docs(spark, root), _changes(spark, root))
 
 
+def document_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state of each product; ``documents.as_of`` gives the collection after any change."""
+    return documents.document_states(_docs(spark, root), _changes(spark, root))
+
+
+def ranked_title_search(spark: SparkSession, root: str, queries: tuple[str, ...] = ("Pro Max", "phone 128GB", "耳机")) -> DataFrame:
+    """The ten most relevant products for each query, by their titles."""
+    return search.ranked(_docs(spark, root), "product_id", "title", queries)
+
+
 def collection_admin(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Creates a product table if absent, loads the products into it, describes it, and drops it.
 
@@ -305,3 +315,17 @@ SELECT product_id,
     AS highlighted
 FROM product_docs, q WHERE len(list_filter(qt, lambda x: list_contains({_tokens_sql('title')}, x))) > 0
 """
+
+RANKED_TITLE_SEARCH_SQL = f"""
+WITH t AS (SELECT product_id, title, {_tokens_sql('title')} AS toks FROM product_docs),
+d AS (SELECT *, len(toks) AS size FROM t WHERE len(toks) > 0),
+a AS (SELECT count(*) AS docs, avg(size) AS mean FROM d),
+q AS (SELECT query, unnest(list_distinct({_tokens_sql('query')})) AS tok FROM (SELECT unnest(['Pro Max', 'phone 128GB', '耳机']) AS query)),
+m AS (SELECT query, tok, product_id, title, size, len(list_filter(toks, lambda x: x = tok)) AS f
+      FROM d JOIN q ON list_contains(toks, tok)),
+n AS (SELECT *, count(*) OVER (PARTITION BY query, tok) AS n FROM m),
+s AS (SELECT query, product_id, title, round(sum(ln(1 + (docs - n + 0.5) / (n + 0.5)) * 2.2 * f
+        / (f + 1.2 * (0.25 + 0.75 * size / mean))), 6) AS score FROM n, a GROUP BY ALL)
+SELECT query, CAST(row_number() OVER (PARTITION BY query ORDER BY score DESC, product_id) AS INTEGER) AS rank, product_id, title, score
+FROM s QUALIFY rank <= 10
+"""

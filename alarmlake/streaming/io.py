@@ -1,8 +1,8 @@
-"""Small streaming building blocks: sources, watermarks, triggers, previews and delivery."""
+"""Small streaming building blocks: sources, watermarks, triggers and previews."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,21 +60,3 @@ def union_all(dfs: Iterable[DataFrame]) -> DataFrame:
     for d in dfs[1:]:
         out = out.unionByName(d, allowMissingColumns=True)
     return out
-
-
-def send_alerts(df: DataFrame, send: Callable[[list[str]], None], batch_size: int = 500) -> None:
-    """Delivers ``value`` payloads from the executors in batches of ``batch_size``.
-
-    ``send`` must be idempotent per payload (payloads carry a deterministic id): delivery
-    is at least once when tasks are retried.
-    """
-    def deliver(rows):
-        chunk = []
-        for r in rows:
-            chunk.append(r["value"])
-            if len(chunk) >= batch_size:
-                send(chunk)
-                chunk = []
-        if chunk:
-            send(chunk)
-    df.select("value").foreachPartition(deliver)

@@ -159,6 +159,15 @@ def tumbling_stream(samples: DataFrame, out_path: str, checkpoint: str, trigger:
     return _start(records, out_path, checkpoint, trigger)
 
 
+def trimmed_sliding_stream(samples: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None,
+                           disorder: str = "10 seconds") -> StreamingQuery:
+    """Sliding arrival windows that keep only samples of their settled first minute; see ``traffic.trimmed_sliding``.
+
+    Windows follow the clock of arrival and close ``disorder`` after their end; which samples count in them is
+    decided by record time."""
+    return _start(traffic.trimmed_sliding(samples.withWatermark("arrival_ts", disorder)), out_path, checkpoint, trigger)
+
+
 def coarser_stream(five_minute: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None,
                    delay: str = "10 seconds") -> StreamingQuery:
     """15-minute sums from the stream of 5-minute rows, so the samples are read once."""

@@ -1,6 +1,8 @@
 import json
 
+from alarmlake.operators import documents
 from alarmlake.plans import ingest, products
+from alarmlake.sources.tables import read_table
 from tests import models
 from tests.conftest import assert_same, rows_of
 
@@ -104,3 +106,22 @@ def test_collection_admin_round_trip(spark, root):
         ("images", "string"), ("version", "bigint")]
     assert {r.docs for r in got} == {len(docs)}
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("product_docs_admin_")]
+
+
+def test_document_history(spark, root):
+    """Any state of the collection can be read from the history, as applying the log up to there gives it."""
+    docs, changes = rows_of(root, "product_docs"), rows_of(root, "doc_changes")
+    docs = models.distinct_by(docs, "product_id")
+    states = documents.document_states(spark.createDataFrame(docs, read_table(spark, root, "product_docs").schema),
+                                       documents.distinct_changes(read_table(spark, root, "doc_changes"))).persist()
+    seqs = sorted(c["change_seq"] for c in changes)
+    for seq in (seqs[0] - 1, seqs[len(seqs) // 3], seqs[-1]):
+        want = models.apply_log(docs, [c for c in changes if c["change_seq"] <= seq])
+        assert_same(documents.as_of(states, seq).select("product_id", *models.FIELDS), [
+            {k: r[k] for k in ("product_id", *models.FIELDS)} for r in want])
+    # neighbouring states differ
+    rows = {(r["product_id"], r["from_seq"]): r for r in states.collect()}
+    assert len(rows) == states.count()
+    for r in rows.values():
+        after = rows.get((r["product_id"], r["until_seq"])) if r["until_seq"] is not None else None
+        assert after is None or [r[f] for f in models.FIELDS] != [after[f] for f in models.FIELDS]

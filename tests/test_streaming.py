@@ -187,3 +187,19 @@ def test_an_interrupted_version_is_passed_over(spark, scratch):
     os.makedirs(os.path.join(root, "v=2"))  # a write that was cut off
     write_new_version(spark.range(3), root)
     assert read_latest_version(spark, root).count() == 3
+
+
+def test_trimmed_sliding_stream_closes_the_windows_of_the_batch_job(spark, scratch):
+    """Two runs of the query; the last windows stay open until later samples arrive."""
+    from alarmlake.operators import traffic
+    src, out, ck = (os.path.join(scratch, x) for x in ("in", "out", "ck"))
+    table = read_table(spark, ROOT, "tps_samples").withColumn("_at", F.unix_micros("arrival_ts"))
+    middle = table.approxQuantile("_at", [0.5], 0.0)[0]
+    for part in (F.col("_at") <= middle, F.col("_at") > middle):
+        table.where(part).drop("_at").coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(table.drop("_at").schema).parquet(src)
+        jobs.wait_all([jobs.trimmed_sliding_stream(stream, out, ck)])
+    newest = table.agg(F.max("arrival_ts")).first()[0]
+    want = traffic.trimmed_sliding(table).where(F.col("window_end") <= F.lit(newest) - F.expr("INTERVAL 10 SECONDS"))
+    assert want.count() > 0
+    assert as_bag(spark.read.parquet(out).select(*want.columns).collect()) == as_bag(want.collect())
