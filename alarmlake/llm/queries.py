@@ -107,9 +107,15 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Counts and compression ratios of each document, and whether it passes the quality rules."""
-    judged = rules.apply_rules(read_table(spark, root, "documents").select("doc_id", "text"), "text")
-    return judged.drop("text")
+    """Counts and compression ratios of each document, and whether it passes the quality rules.
+
+    How well sound texts of a length compress is learned from all documents labelled as good.
+    """
+    docs = read_table(spark, root, "documents").select("doc_id", "text", F.octet_length("text").alias("n_bytes"))
+    judged = materialize(rules.apply_rules(docs, "text").drop("text"))
+    good = read_table(spark, root, "labels").where("quality = 1").select("doc_id")
+    kept = rules.keep_usual(judged, rules.usual_ratios(judged.join(good, "doc_id", "left_semi")))
+    return kept.select("doc_id", *[c for c in kept.columns if c not in ("doc_id", "n_bytes")], "n_bytes")
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 How well a text compresses tells repetition from prose from noise. Zstandard ratios are taken over
 the whole text and over fixed chunks of it, so that one bad stretch in a long text also shows, and
-must lie within limits for texts of that length: short texts compress less, whatever they say.
+must lie within limits for texts of that length: short texts compress less, whatever they say. The fixed
+limits only catch plain noise and repetition; closer ones for whole texts come from texts known to be sound.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from alarmlake.llm.text import attach, quoted, text_udf
 
@@ -23,6 +25,11 @@ CHUNK_BYTES = 8192
 # encoded data; above the second it repeats itself.
 BANDS = ((64, 0.0, 3.0), (256, 0.75, 2.5), (1024, 1.15, 3.0), (4096, 1.45, 3.5), (16384, 1.6, 4.5), (float("inf"), 1.6, 6.0))
 
+# Limits learned from sound texts: all but one in a thousand at each end, with this room beyond them, for
+# lengths of which so many sound texts are known.
+ROOM = 1.05
+LEAST_SOUND = 30
+
 _RESULT = pa.schema([("n_words", pa.int64()), ("word_chars", pa.int64()), ("n_symbols", pa.int64()), ("n_dup_lines", pa.int64()),
                      ("n_repeat_words", pa.int64()), ("ratio", pa.float64()), ("least_chunk_ratio", pa.float64()),
                      ("largest_chunk_ratio", pa.float64()), ("base_failed", pa.bool_()), ("kept", pa.bool_())])
@@ -81,3 +88,32 @@ def apply_rules(df: DataFrame, text: str) -> DataFrame:
         return dict(zip(_RESULT.names, zip(*(judge(t, compressor) for t in texts))))
 
     return attach(df, text_udf(judged, _RESULT)(quoted(text)), _RESULT.names)
+
+
+def _length_class(n_bytes: Column) -> Column:
+    """Lengths in steps of a factor of about 1.4; null for empty texts."""
+    return F.floor(2 * F.log2(F.when(n_bytes > 0, n_bytes)))
+
+
+def usual_ratios(sound: DataFrame) -> DataFrame:
+    """The limits between which the ratios of sound texts lie, one row for each class of lengths.
+
+    ``sound`` has ``n_bytes`` and the results of :func:`apply_rules`. Outer percentiles bound the ratios, as
+    they stay in place when one text has very many copies.
+    """
+    ends = F.percentile_approx("ratio", [0.001, 0.999], 10_000)
+    found = sound.where("NOT base_failed").groupBy(_length_class(F.col("n_bytes")).alias("length_class")).agg(
+        ends.alias("ends"), F.count("*").alias("texts"))
+    return found.where(F.col("texts") >= LEAST_SOUND).select(
+        "length_class", (F.get("ends", 0) / ROOM).alias("lowest"), (F.get("ends", 1) * ROOM).alias("highest"))
+
+
+def keep_usual(judged: DataFrame, limits: DataFrame) -> DataFrame:
+    """``judged`` with ``kept`` false also where the ratio of the whole text is outside ``limits``.
+
+    Lengths without limits keep their verdict. ``judged`` has ``n_bytes`` and the results of :func:`apply_rules`.
+    """
+    # at most two rows for each doubling of the length
+    placed = judged.withColumn("length_class", _length_class(F.col("n_bytes"))).join(F.broadcast(limits), "length_class", "left")
+    usual = F.coalesce(F.col("ratio").between(F.col("lowest"), F.col("highest")), F.lit(True))
+    return placed.withColumn("kept", F.col("kept") & usual).select(*judged.columns)

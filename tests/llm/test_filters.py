@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import zstandard
+from pyspark.sql import functions as F
 
 from alarmlake.llm import html_text, language, quality, rules, toxicity
 from tests.llm.rows import ODD_TEXTS, odd_documents
@@ -116,6 +117,24 @@ def test_compression_bands_reject_noise_and_repetition(spark):
     assert len(rows) == len(ODD_TEXTS) and rows[None].n_words == 0 and rows[None].base_failed and not rows[None].kept
 
 
+def test_limits_learned_from_sound_texts(spark):
+    """Sound texts with one that has very many copies; then lists that compress better than any of them."""
+    rng = random.Random(8)
+    vocabulary = words(rng, "etaoinshrdlucm", 4000).split()
+    sound = [" ".join(rng.choice(vocabulary) for _ in range(300)) for _ in range(80)]
+    lists = [" | ".join(rng.choice(vocabulary[:200]) for _ in range(230)) for _ in range(20)]
+    others = [" ".join(rng.choice(vocabulary) for _ in range(300)) for _ in range(40)] + ["", None, "short and new " * 2]
+    rows = [(i, t) for i, t in enumerate(sound + sound[:1] * 60 + lists + others)]
+    judged = rules.apply_rules(spark.createDataFrame(rows, "id int, text string").withColumn("n_bytes", F.octet_length("text")), "text")
+    limits = rules.usual_ratios(judged.where("id < 140"))
+    found = {r.id: (r.kept, r.base_failed) for r in rules.keep_usual(judged, limits).collect()}
+    assert len(found) == len(rows)
+    assert all(kept for i, (kept, _) in found.items() if i < 140 or 160 <= i < 200)
+    assert not any(found[i][0] for i in range(140, 160)) and not any(failed for i, (_, failed) in found.items() if i < 200)
+    none = rules.keep_usual(judged, rules.usual_ratios(judged.limit(0)))  # without sound texts the fixed limits decide
+    assert {r.id: r.kept for r in none.collect()} == {r.id: r.kept for r in judged.collect()}
+
+
 def test_only_drawings_with_content_are_skipped():
     def texts(html):
         return [piece.text for piece in html_text.pieces(html)]
