@@ -112,20 +112,28 @@ def fingerprint_links(points: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     return pairs.select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).union(stars).distinct()
 
 
+def _grouped(df: DataFrame, key: str, text: str, shingle: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """All rows as (key, fingerprint), and for each fingerprint its ``component``, named by a fingerprint,
+    and ``component_id``, the smallest key in it. Only keys and fingerprints are shuffled, never texts."""
+    rows = materialize(with_fingerprint(df.select(quoted(key).alias("key"), quoted(text).alias("text")), "text", shingle)
+                       .select("key", "fingerprint"))
+    points = materialize(rows.groupBy("fingerprint").agg(F.min("key").alias("least")))
+    nodes = points.select("fingerprint", F.col("fingerprint").alias("node"))
+    found = connected_components(fingerprint_links(nodes, max_distance)).withColumnRenamed("node", "fingerprint")
+    classes = points.join(found, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    names = classes.groupBy("component").agg(F.min("least").alias("component_id"))
+    return rows, materialize(classes.join(names, "component").select("fingerprint", "component", "component_id"))
+
+
 def near_duplicates(df: DataFrame, key: str, text: str, shingle: int = SHINGLE_WORDS,
                     max_distance: int = MAX_DISTANCE) -> DataFrame:
     """(``key``, fingerprint, component_id) for each row: the smallest key it is linked to, itself included.
 
     Links are followed in steps. Texts without words have fingerprint 0 and link like any other. Rows
-    with a null key join the component of their fingerprint; it is null where no row has a key.
-    Only keys and fingerprints are shuffled, never texts.
+    with a null key join the component of their fingerprint; it is null where no row has a key. Different
+    texts under one key are not linked by it.
     """
-    rows = materialize(with_fingerprint(df.select(quoted(key).alias("key"), quoted(text).alias("text")), "text", shingle)
-                       .select("key", "fingerprint"))
-    points = materialize(rows.groupBy("fingerprint").agg(F.min("key").alias("node")))
-    found = connected_components(fingerprint_links(points, max_distance))
-    classes = points.join(found, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
+    rows, classes = _grouped(df, key, text, shingle, max_distance)
     return rows.join(classes, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")
 
 
@@ -133,12 +141,16 @@ def keep_one(df: DataFrame, key: str, text: str, shingle: int = SHINGLE_WORDS,
              max_distance: int = MAX_DISTANCE) -> DataFrame:
     """The rows of ``df`` without near duplicates: of each component the row with the smallest key stays.
 
-    Rows without a key cannot be ranked and stay. Of rows that repeat a key one stays.
+    Rows without a key cannot be ranked and stay. Of different texts under one key each counts for itself.
     """
-    dropped = near_duplicates(df, key, text, shingle, max_distance).where(F.col(key) != F.col("component_id"))
-    kept = df.join(dropped.select(F.col(key).alias("__key")).distinct(), quoted(key) == F.col("__key"), "left_anti")
-    repeated = df.where(quoted(key).isNotNull()).groupBy(quoted(key).alias("__key")).count().where("count > 1")
+    rows, classes = _grouped(df, key, text, shingle, max_distance)
+    dropped = rows.join(classes, "fingerprint").where("key != component_id").select(F.col("key").alias("__key")).distinct()
+    repeated = rows.where("key is not null").groupBy(F.col("key").alias("__key")).count().where("count > 1").select("__key")
+    same = quoted(key) == F.col("__key")
     if repeated.isEmpty():
-        return kept
-    once = kept.where(quoted(key).isNotNull()).dropDuplicates([key])
-    return once.unionByName(kept.where(quoted(key).isNull()))
+        return df.join(dropped, same, "left_anti")
+    several = with_fingerprint(df.join(repeated, same, "left_semi"), text, shingle, "__fingerprint").join(
+        classes.select(*[F.col(c).alias("__" + c) for c in classes.columns]), "__fingerprint")
+    first = several.where(quoted(key) == F.col("__component_id")).dropDuplicates(["__component"])
+    single = df.join(repeated, same, "left_anti").join(dropped, same, "left_anti")
+    return single.unionByName(first.select(*[quoted(c) for c in df.columns]))

@@ -162,3 +162,14 @@ def test_leaks_in_tables(spark):
     assert sorted(r.doc_id or 0 for r in clean.collect()) == list(range(9)) and clean.columns == documents.columns
     assert decontaminate.find_leaks(documents, "text", benchmark.limit(0), "id", "question").isEmpty()
     assert decontaminate.find_leaks(documents.limit(0), "text", benchmark, "id", "question").isEmpty()
+
+
+def test_different_texts_under_one_key_are_kept_apart(spark):
+    one, two = ("the first text speaks of rivers and the towns beside them", "another text which is about mountains and snow only")
+    rows = [(5, one), (5, two), (5, two), (7, one), (8, two), (3, "a third text that nobody else has written so far"), (None, one),
+            (9, two), (9, "and a text of its own under a key that is repeated")]
+    docs = spark.createDataFrame(rows, "id int, text string")
+    kept = sorted(((r.id or 0), r.text) for r in simhash.keep_one(docs, "id", "text").collect())
+    assert kept == sorted([(0, one), (5, one), (5, two), (3, rows[5][1]), (9, rows[8][1])])
+    found = {(r.id, r.component_id) for r in simhash.near_duplicates(docs, "id", "text").collect()}
+    assert found == {(5, 5), (7, 5), (8, 5), (3, 3), (None, 5), (9, 5), (9, 9)}
