@@ -110,8 +110,12 @@ class Block:
         self.pairs = mix(self.words[:-1] * np.uint64(0x9E3779B97F4A7C15) + self.words[1:])
 
     def hashes(self) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct hashes of the words and pairs in ascending order, and how often each occurs."""
-        pairs = self.joined[:-1] & (self.weights[:-1] > 0)
+        """Distinct hashes of the words and pairs in ascending order, and how often each occurs.
+
+        Pairs of shared words count in their own chunk, here 0 times. They are listed all the same, because
+        the block needs to know whether they are frequent: its phrases may end in them.
+        """
+        pairs = self.joined[:-1]
         found = np.r_[self.words[self.weights > 0], self.pairs[pairs]]
         return summed(found, np.r_[self.weights[self.weights > 0], self.weights[:-1][pairs]])
 

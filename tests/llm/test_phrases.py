@@ -71,5 +71,19 @@ def test_top_phrases_match_plain_counting(spark):
         assert len(found) > 10
 
 
+def test_phrases_that_cross_chunks_count_in_any_division_into_blocks(spark):
+    """Each partition packs a block of its own, so that a chunk and the next one often lie in different blocks."""
+    rng = random.Random(3)
+    passages = [" ".join(f"p{i}w{j}" for j in range(200)) for i in range(5)]  # each word stands in one place only
+    rows = [(p, "en") for p in passages for _ in range(rng.randrange(6, 9))]
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        found = phrases.top_phrases(spark.createDataFrame(rows, "text string, lang string"), "text", "lang", least=6).collect()
+    finally:
+        spark.conf.set(coalesce, "true")
+    assert sorted(map(tuple, found)) == sorted(plain_phrases(rows, 6))
+
+
 def test_empty_tables_have_no_phrases(spark):
     assert phrases.top_phrases(spark.createDataFrame([], "text string, lang string"), "text", "lang").count() == 0
