@@ -170,21 +170,22 @@ def project(df: DataFrame, include: list[str] | None = None, exclude: list[str]
 def ranked(df: DataFrame, id_col: str, field: str, queries: Iterable[str], best: int = 10) -> DataFrame:
     """The ``best`` documents per query by BM25 relevance of ``field`` (k1 = 1.2, b = 0.75), ties by id.
 
-    Only the query's own tokens leave the scan, so what is shuffled grows with the matches. Documents without
-    any token count nowhere.
+    Only the query's own tokens leave the scan, so what is shuffled grows with the matches. The queries and what
+    is known of their tokens are sent to the documents, never the other way round. Documents without any token
+    count nowhere.
     """
     spark = df.sparkSession
     wanted = spark.createDataFrame([(q,) for q in dict.fromkeys(queries)], "query string").select(
         "query", F.explode(F.array_distinct(text.tokens(F.col("query")))).alias("token"))
     docs = df.select(id_col, field, text.tokens(F.col(field)).alias("_tokens")).withColumn("_size", F.size("_tokens")).where("_size > 0")
     totals = docs.agg(F.count("*").alias("_docs"), F.avg("_size").alias("_mean"))
-    found = docs.select(id_col, field, "_size", F.explode("_tokens").alias("token")).join(wanted.select("token").distinct(), "token") \
+    found = docs.select(id_col, field, "_size", F.explode("_tokens").alias("token")).join(F.broadcast(wanted.select("token").distinct()), "token") \
                 .groupBy(id_col, field, "_size", "token").agg(F.count("*").alias("_f"))
     frequency = found.groupBy("token").agg(F.count("*").alias("_n"))
     rarity = F.log(1 + (F.col("_docs") - F.col("_n") + 0.5) / (F.col("_n") + 0.5))
     weight = rarity * 2.2 * F.col("_f") / (F.col("_f") + 1.2 * (0.25 + 0.75 * F.col("_size") / F.col("_mean")))
-    # one row of totals
-    scored = found.join(frequency, "token").join(F.broadcast(totals)).join(wanted, "token") \
+    # one row per token of the queries, and one row of totals
+    scored = found.join(F.broadcast(frequency), "token").join(F.broadcast(totals)).join(F.broadcast(wanted), "token") \
                   .groupBy("query", id_col, field).agg(F.round(F.sum(weight), 6).alias("score"))
     place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), id_col))
     return scored.withColumn("rank", place).where(F.col("rank") <= best).select("query", "rank", id_col, field, "score")

@@ -20,6 +20,12 @@ def test_fuzzy_title_search(spark, root):
     assert_same(products.fuzzy_title_search(spark, root), models.fuzzy(rows_of(root, "product_docs"), "phone", 2))
 
 
+def test_ranked_search_sends_queries_to_the_documents(spark, root):
+    """Never the documents to all tasks, however small their files look."""
+    plan = products.ranked_title_search(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "BuildLeft" not in plan
+
+
 def test_bool_filter_products(spark, root):
     assert_same(products.bool_filter_products(spark, root), models.bool_filter(rows_of(root, "product_docs")))
 
