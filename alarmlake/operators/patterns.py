@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import sys
 from bisect import bisect_left
+from collections.abc import Iterator
 from itertools import groupby
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alarmlake.operators import ordered
@@ -126,11 +128,9 @@ def alert_history(events: DataFrame, within_ms: int = 300_000, match_type: str =
     adjacent events of ``match_type``, first to last below ``within_ms``, raise an alert when the last of
     them arrives; any event of the user that later arrives between them ends it.
     """
-    def follow(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        user, stretch = key
+    def follow(user: str, stretch: int, events_of: list[tuple]) -> list[list]:
         line, details, standing, found = [], {}, {}, []
-        events_of = sorted(zip(*[rows[c].tolist() for c in ("arrived", "ts_ms", "event_seq", "event_type", "ip")]), key=lambda e: e[:3])
-        for arrived, now in groupby(events_of, key=lambda e: e[0]):
+        for arrived, now in groupby(sorted(events_of, key=lambda e: e[:3]), key=lambda e: e[0]):
             new = []
             for _, ts, seq, *detail in now:
                 new.append((ts, seq))
@@ -151,16 +151,26 @@ def alert_history(events: DataFrame, within_ms: int = 300_000, match_type: str =
                         alert = [user, stretch, three[0][1], three[2][1], three[2][0], details[three[2]][1], arrived, None]
                         standing[three] = alert
                         found.append(alert)
-        own = [a for a in found if a[4] // within_ms == stretch]
-        out = pd.DataFrame(own, columns=[c.split()[0] for c in ALERT_HISTORY.split(", ")])
-        return out.astype({"withdrawn": "Int64"})
-
+        return [a for a in found if a[4] // within_ms == stretch]
+
+    def follow_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Many stretches at once, as most hold only a few events."""
+        for batch in batches:
+            lists = batch["events"]
+            columns = [c.to_pylist() for c in lists.flatten().flatten()]
+            ends = np.cumsum(lists.value_lengths().to_numpy()).tolist()
+            found = [alert for user, stretch, start, end in zip(batch["user_id"].to_pylist(), batch["stretch"].to_pylist(), [0, *ends], ends)
+                     for alert in follow(user, stretch, list(zip(*[c[start:end] for c in columns])))]
+            yield pa.RecordBatch.from_arrays([pa.array([a[i] for a in found], f.type) for i, f in enumerate(schema)], schema=schema)
+
+    schema = pa.schema([(name, pa.string() if kind == "string" else pa.int64())
+                        for name, kind in (c.split() for c in ALERT_HISTORY.split(", "))])
     once = events.dropDuplicates(["event_seq", "stretch"])
-    # most stretches cannot hold a match and need no Python
-    matching = F.count_if(F.col("event_type") == match_type).over(Window.partitionBy("user_id", "stretch"))
-    once = once.withColumn("matching", matching).where("matching >= 3")
     arrived = F.unix_micros(F.col("arrival_ts").cast("timestamp")).alias("arrived")
-    alerts = once.select("user_id", "stretch", "event_seq", "event_type", "ip", "ts_ms", arrived) \
-                 .groupBy("user_id", "stretch").applyInPandas(follow, ALERT_HISTORY)
+    # most stretches cannot hold a match and need no Python
+    stretches = once.groupBy("user_id", "stretch").agg(
+        F.collect_list(F.struct(arrived, "ts_ms", "event_seq", "event_type", "ip")).alias("events"),
+        F.count_if(F.col("event_type") == match_type).alias("matching")).where("matching >= 3")
+    alerts = stretches.select("user_id", "stretch", "events").mapInArrow(follow_all, ALERT_HISTORY)
     return alerts.select("user_id", "stretch", "first_event_seq", "last_event_seq", "match_ts", "ip",
                          F.timestamp_micros("raised").alias("raised_at"), F.timestamp_micros("withdrawn").alias("withdrawn_at"))

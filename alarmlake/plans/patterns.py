@@ -30,7 +30,7 @@ def streamed_login_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts on three failed logins in a row while attempts stream in out of order: when each was
     raised, and when a late attempt disproved it."""
     folder = state_path(spark, "login-alerts", uuid.uuid4().hex)
-    jobs.wait_all([jobs.login_alert_stream(stream_table(spark, root, "login_feed", max_files=8), folder)])
+    jobs.wait_all([jobs.login_alert_stream(stream_table(spark, root, "login_feed"), folder)])
     return current_rows(spark, folder + "/alerts").drop("stretch")
 
 
