@@ -105,7 +105,7 @@ def escalation_levels(spark: SparkSession, root: str) -> DataFrame:
 def streamed_escalation_levels(spark: SparkSession, root: str) -> DataFrame:
     """The escalations that stand after all alarms have been read as a stream, in whatever order they lie."""
     folder = state_path(spark, "escalations", uuid.uuid4().hex)
-    jobs.wait_all([jobs.escalation_stream(stream_table(spark, root, "alarm_events", max_files=8),
+    jobs.wait_all([jobs.escalation_stream(stream_table(spark, root, "alarm_events"),
                                           lambda: read_table(spark, root, "config_changes"), folder)])
     return current_rows(spark, folder + "/levels")
 
