@@ -9,6 +9,9 @@ and the final results depend neither on the order of arrival nor on the division
 A batch that is repeated after a failure finds its results in place and changes nothing; the operator
 must count rows delivered twice once. Both tables are plain Parquet, divided by a hash of the key, so that
 a batch reads only the parts it touches.
+
+Each micro-batch reads the history of its keys again. What has piled up is therefore best read as one
+micro-batch, without a limit on its files: the work then grows with the rows, not with rows times batches.
 """
 
 from __future__ import annotations

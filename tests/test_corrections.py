@@ -8,6 +8,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from alarmlake.plans import alarms, ingest, novelty, patterns
+from alarmlake.session import state_path
 from alarmlake.sources.tables import read_table
 from alarmlake.streaming import jobs
 from alarmlake.streaming.corrections import current_rows, keep_current
@@ -144,6 +145,19 @@ def test_late_totals_are_corrected(spark, root):
     assert expected
 
 
+def test_rows_that_have_piled_up_are_read_as_one_batch(spark, tmp_path):
+    """Over however many files they lie: every further batch would read the history of its keys again."""
+    for name in ("login_feed", "alarm_events", "metric_messages", "config_changes"):
+        read_table(spark, ROOT, name).limit(300).repartition(20).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for query, kind in ((patterns.streamed_login_alerts, "login-alerts"), (alarms.streamed_escalation_levels, "escalations"),
+                        (ingest.late_total_corrections, "total-corrections")):
+        folder = state_path(spark, kind)
+        before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+        query(spark, str(tmp_path))
+        run, = set(os.listdir(folder)) - before
+        assert [n for n in os.listdir(os.path.join(folder, run, "checkpoint", "commits")) if n.isdigit()] == ["0"]
+
+
 def test_a_repeated_batch_changes_nothing(spark):
     folder = tempfile.mkdtemp(prefix="alarmlake-repeat-")
     rng = random.Random(2)
