Total corrections: read each batch once, and total only windows with late rows

Symptom: late_total_corrections read its messages three times and shuffled 685 MB for 33 MB of input.
Evidence: each batch was written to the history and read back in two scans; all windows were then de-duplicated and totalled three times, though about one in a hundred has a late row.
Fix: a correcting stream takes the batch from memory and reads only earlier batches from the history; corrections keep the columns they need and total only windows that had a row after closing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1186 -> 599 s, shuffle 7.65 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 1.51 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 587 -> 271 MB; at 6 GB of input CPU 5077 -> 2000 s, shuffle 48.07 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 18.88 -> 9.03 GB, longest task 43 -> 38 s, peak JVM execution memory of a task 705 -> 403 MB; with hot keys, at 1 GB of input CPU 1295 -> 593 s, shuffle 7.65 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 1.51 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 587 -> 271 MB.

@@ -42,17 +42,21 @@ def keep_current(rows: DataFrame, keys: list[str], compute: Callable[[DataFrame]
         spark = batch.sparkSession
         batch = batch.withColumn("part", F.pmod(F.xxhash64(*keys), F.lit(PARTS)).cast("int")).persist()
         try:
-            touched = batch.select("part", F.struct(*keys).alias("_key")).distinct()
-            parts = [r["part"] for r in touched.select("part").distinct().collect()]
+            parts = [r["part"] for r in batch.select("part").distinct().collect()]
             if not parts:
                 return
-            batch.hint("rebalance", "part").write.mode("append").partitionBy("part").parquet(history)
+            touched = batch.select(F.struct(*keys).alias("_key")).distinct()
 
             def of_touched(table: DataFrame) -> DataFrame:
-                found = table.where(F.col("part").isin(parts)).withColumn("_key", F.struct(*keys))
-                return found.join(touched, ["part", "_key"], "left_semi").drop("_key")
+                return table.where(F.col("part").isin(parts)).join(touched, F.struct(*keys) == F.col("_key"), "left_semi")
+
+            found = batch
+            if path_exists(spark, history):
+                # lists the files of earlier batches, before this one adds its own
+                found = batch.unionByName(of_touched(spark.read.schema(stored).parquet(history)))
+            batch.hint("rebalance", "part").write.mode("append").partitionBy("part").parquet(history)
 
-            now = compute(of_touched(spark.read.schema(stored).parquet(history)).drop("part"))
+            now = compute(found.drop("part"))
             results = now.columns
             both = now.withColumns({"part": F.pmod(F.xxhash64(*keys), F.lit(PARTS)).cast("int"), "change": F.lit(1).cast("long")})
             if path_exists(spark, changes):

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from alarmlake.operators import alarms, config, escalation, ingest, novelty, patterns, traffic
 from alarmlake.functions.jsonfields import strict_long
+from alarmlake.session import materialize
 from alarmlake.sources import metrics as msg
 from alarmlake.streaming.corrections import keep_current
 from alarmlake.streaming.sinks import with_record
@@ -251,9 +252,13 @@ def complete_totals_stream(messages: DataFrame, folder: str, trigger: dict | Non
 def total_correction_stream(messages: DataFrame, folder: str, trigger: dict | None = None,
                             delay_ms: int = 600_000) -> StreamingQuery:
     """Corrections of published window totals in ``<folder>/corrections``; see ``ingest.total_corrections``."""
-    return keep_current(msg.parse_messages(messages), ingest.TOTAL_KEY,
-                        lambda found: ingest.total_corrections(msg.dedupe_positions(found), delay_ms),
-                        folder + "/rows", folder + "/corrections", folder + "/checkpoint", trigger)
+    def corrections(found: DataFrame) -> DataFrame:
+        late = ingest.windows_with_late_rows(found, delay_ms)
+        return ingest.total_corrections(materialize(msg.dedupe_positions(late)), delay_ms)
+
+    rows = msg.parse_messages(messages).select(*msg.POSITION, "arrival_ts", *ingest.TOTAL_KEY, "sec_dim", "tps")
+    return keep_current(rows, ingest.TOTAL_KEY, corrections, folder + "/rows", folder + "/corrections",
+                        folder + "/checkpoint", trigger)
 
 
 def wait_all(queries) -> None:

@@ -7,6 +7,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from alarmlake.operators import ingest as totals
 from alarmlake.plans import alarms, ingest, novelty, patterns
 from alarmlake.session import state_path
 from alarmlake.sources.tables import read_table
@@ -145,6 +146,40 @@ def test_late_totals_are_corrected(spark, root):
     assert expected
 
 
+def test_only_windows_with_late_rows_are_totalled_again(spark):
+    """Missing keys group as one value, copies count once, and rows without a window have no total to correct."""
+    rows = [(0, None, 0, "a", 3, 1), (0, None, 0, "a", 3, 1), (1, None, 0, "b", 5, 90), (1, None, 0, "b", 5, 90),  # late
+            (2, "x", 0, "a", 4, 1), (3, "x", 0, None, None, 2),  # in time
+            (4, "x", None, "a", 4, 90), (5, "x", 300_000, "TOTAL", None, 90)]  # no window; late and without a count
+    metrics = spark.createDataFrame(rows, "log_offset long, syscode string, window_start long, sec_dim string, tps long, minute long").select(
+        F.lit("t").alias("topic"), F.lit(0).alias("log_partition"), "log_offset", F.timestamp_seconds(F.col("minute") * 60).alias("arrival_ts"),
+        "syscode", *[F.lit(None).cast("string").alias(c) for c in ("groupcode", "first_dim", "kpidate")], "window_start", "sec_dim", "tps")
+    late = totals.windows_with_late_rows(metrics)
+    assert sorted(r["log_offset"] for r in late.collect()) == [0, 0, 1, 1, 5]
+    once = late.dropDuplicates(["log_offset"])
+    found = totals.total_corrections(once)
+    assert_equal(found, totals.total_corrections(metrics.dropDuplicates(["log_offset"])))
+    assert {(r["syscode"], r["published_tps"], r["final_tps"], r["late_rows"]) for r in found.collect()} == {
+        (None, 3, 8, 1), ("x", None, None, 1)}
+
+
+def test_a_batch_is_not_read_back_from_the_history(spark):
+    """Only the rows of earlier batches are read from there."""
+    folder, read = tempfile.mkdtemp(prefix="alarmlake-history-"), []
+
+    def count(found):
+        read.append({f for f in found.inputFiles() if "/rows/" in f})
+        return found.distinct().groupBy("k").count()
+
+    for n in range(2):
+        spark.createDataFrame([("a", n), ("b", n), (None, n)], "k string, n int").write.mode("append").parquet(folder + "/in")
+        source = spark.readStream.schema("k string, n int").parquet(folder + "/in")
+        earlier = set(spark.read.parquet(folder + "/rows").inputFiles()) if n else set()
+        jobs.wait_all([keep_current(source, ["k"], count, folder + "/rows", folder + "/out", folder + "/checkpoint")])
+        assert read[n] == earlier
+    assert {tuple(r) for r in current_rows(spark, folder + "/out").collect()} == {("a", 2), ("b", 2), (None, 2)}
+
+
 def test_rows_that_have_piled_up_are_read_as_one_batch(spark, tmp_path):
     """Over however many files they lie: every further batch would read the history of its keys again."""
     for name in ("login_feed", "alarm_events", "metric_messages", "config_changes"):
