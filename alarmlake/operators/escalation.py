Escalations: find copies of alarms where the scan has laid them, without a shuffle of their own

Symptom: escalation_levels_stream shuffled 92 MB for 169,315 alarms in a file of 4 MB.
Evidence: every scan first dealt all alarms out by number to drop copies, then again by key and hour; the key travelled twice in each row.
Fix: copies share key and hour, so they are dropped after the one shuffle by key and hour, in the order that the scan needs anyway; the key is carried once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 565 -> 523 s, shuffle 1.09 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.24 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 148 -> 109 MB; at 6 GB of input CPU 1281 -> 982 s, shuffle 6.45 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.40 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 442 -> 336 MB; with hot keys, at 1 GB of input CPU 525 -> 467 s, shuffle 0.97 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.23 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 148 -> 109 MB.

@@ -21,9 +21,22 @@ BRANCH_TIMES = {3: 2, 5: 4, 10: 9}
 BURST_TIERS = [(3, 3, 1), (5, 5, 2), (10, 10, 3)]
 
 
-def distinct_alarms(alarms: DataFrame) -> DataFrame:
-    """Rows repeated under one ``alarm_seq`` are copies and count once."""
-    return alarms.dropDuplicates(["alarm_seq"])
+def distinct_alarms(alarms: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Rows repeated under one ``alarm_seq`` are copies and count once.
+
+    Copies are alike in every column. Alarms that already lie together by the columns ``within`` are
+    therefore compared there: without another shuffle, and in the order that a scan of them needs next.
+    """
+    if not within:
+        return alarms.dropDuplicates(["alarm_seq"])
+    copy = F.row_number().over(Window.partitionBy(*within, "alarm_seq").orderBy("alarm_seq"))
+    return alarms.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
+
+
+def _laid_out(alarms: DataFrame, keys: list[str], bucket_ms: int) -> DataFrame:
+    """Distinct alarms by key and time bucket, as the ordered scans take them. The key stands in KEY only."""
+    keyed = ordered.with_key_and_bucket(alarms, keys, "ts_ms", bucket_ms).drop(*keys)
+    return distinct_alarms(keyed.repartition(KEY, BUCKET), (KEY, BUCKET, "ts_ms"))
 
 
 def runs(df: DataFrame, keys: list[str], breaks: F.Column, bucket_ms: int = ordered.DEFAULT_BUCKET_MS) -> DataFrame:
@@ -31,17 +44,17 @@ def runs(df: DataFrame, keys: list[str], breaks: F.Column, bucket_ms: int = orde
 
     ``breaks`` may read ``_gap`` (ms since the previous alarm of the key, null for the
     first). Adds ``_run_start`` (ts of the run's first alarm), ``_pos`` (1-based place in
-    the run) and ``_idx``. Two scans: previous alarm and position, then run starts.
+    the run) and ``_idx``. Copies of an alarm count once. Two scans: previous alarm and position,
+    then run starts.
     """
-    keyed = ordered.with_key_and_bucket(df, keys, "ts_ms", bucket_ms)
-    prev = ordered.scan(keyed, ORDER, ["ts_ms"], 1, specs={"_idx": (F.lit(1), "sum")}, cut=False)
+    prev = ordered.scan(_laid_out(df, keys, bucket_ms), ORDER, ["ts_ms"], 1, specs={"_idx": (F.lit(1), "sum")}, cut=False)
     prev = prev.withColumn("_gap", F.col("ts_ms") - F.get(F.col("_prev"), 0)["ts_ms"]).drop("_prev")
     prev = prev.withColumn("_new", F.col("_gap").isNull() | breaks)
     scanned = ordered.running(prev, ORDER, {
         "_run_start": (F.when(F.col("_new"), F.col("ts_ms")), "max"),
         "_run_idx": (F.when(F.col("_new"), F.col("_idx")), "max"),
     })
-    return scanned.withColumn("_pos", F.col("_idx") - F.col("_run_idx") + 1)
+    return scanned.withColumn("_pos", F.col("_idx") - F.col("_run_idx") + 1).select("*", f"{KEY}.*")
 
 
 def escalate_sustained(routed: DataFrame, bucket_ms: int = ordered.DEFAULT_BUCKET_MS) -> DataFrame:
@@ -124,9 +137,8 @@ def escalate_bursts(alarms: DataFrame, tiers=BURST_TIERS, bucket_ms: int = order
     are chained (``width`` at a time), and the firings of all buckets then follow independently. No task
     holds more than one bucket's alarms or ``width`` summaries of a key.
     """
-    base = distinct_alarms(alarms).select(*ALARM_KEY, "alarm_seq", "ts_ms")
     max_n = max(n for n, _, _ in tiers)
-    keyed = ordered.with_key_and_bucket(base, ALARM_KEY, "ts_ms", bucket_ms)
+    keyed = _laid_out(alarms.select(*ALARM_KEY, "alarm_seq", "ts_ms"), ALARM_KEY, bucket_ms)
     keyed = ordered.scan(keyed, ORDER, ["ts_ms"], max_n - 1, specs={"_idx": (F.lit(1).cast("long"), "sum")}, cut=False)
     tier_rows = F.array(*[F.struct(F.lit(n).cast("long").alias("n"), F.lit(m * 60_000).cast("long").alias("span"),
                                    F.lit(level).alias("level")) for n, m, level in tiers])
@@ -169,7 +181,7 @@ def alarm_lifecycle(alarms: DataFrame, quiet_ms: int = 600_000, raise_at: int =
     An episode ends when the next alarm is more than ``quiet_ms`` later (exactly
     ``quiet_ms`` continues it). ``RECOVER`` is stamped ``quiet_ms`` after the last alarm.
     """
-    base = distinct_alarms(alarms).select(*ALARM_KEY, "alarm_seq", "ts_ms")
+    base = alarms.select(*ALARM_KEY, "alarm_seq", "ts_ms")
     episodes = runs(base, ALARM_KEY, F.col("_gap") > quiet_ms, bucket_ms)
     raised = episodes.where(F.col("_pos") >= raise_at).select(
         *ALARM_KEY, F.col("_run_start").alias("episode_start"), F.lit("ALARM").alias("status"),
@@ -198,7 +210,8 @@ def notices_by_arrival(alarms: DataFrame, quiet_ms: int = 600_000) -> DataFrame:
 
     A notice once given therefore never has to be taken back.
     """
-    arrived = alarms.select(*ALARM_KEY, "alarm_seq", F.unix_micros(F.col("arrival_ts").cast("timestamp")).alias("ts_ms"))
+    # an alarm delivered twice may have arrived at two times
+    arrived = distinct_alarms(alarms).select(*ALARM_KEY, "alarm_seq", F.unix_micros(F.col("arrival_ts").cast("timestamp")).alias("ts_ms"))
     found = alarm_lifecycle(arrived, quiet_ms * 1000, bucket_ms=ordered.DEFAULT_BUCKET_MS * 1000)
     return found.select(*ALARM_KEY, F.timestamp_micros("episode_start").alias("episode_start"), "status",
                         F.timestamp_micros("at_ts").alias("at_ts"), F.col("seq").alias("alarm_seq"), "position")

@@ -104,7 +104,7 @@ def escalation_stream(events: DataFrame, config_changes: Callable[[], DataFrame]
     """Sustained and burst escalations of all alarms in ``<folder>/levels``. A late alarm takes its place
     among its key's alarms: escalations that no longer hold are withdrawn, and new ones added."""
     def levels(found: DataFrame) -> DataFrame:
-        routed = config.route_by_rule(escalation.distinct_alarms(found), config_changes())
+        routed = config.route_by_rule(found, config_changes())
         return escalation.escalation_levels(escalation.escalate_sustained(routed), escalation.escalate_bursts(found))
 
     rows = events.select(*escalation.ALARM_KEY, "alarm_seq", "ts_ms")

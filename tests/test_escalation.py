@@ -1,3 +1,6 @@
+from pyspark.sql import functions as F
+
+from alarmlake.operators import escalation
 from alarmlake.plans import alarms, patterns
 from tests import models
 from tests.conftest import assert_same, rows_of
@@ -84,3 +87,20 @@ def test_scans_agree_across_many_small_buckets(spark):
     got = pat.consecutive(ev, within_ms=300_000, bucket_ms=3_000)
     assert_same(got, models.consecutive(rows_of(root, "login_events"), 300_000), list(got.columns))
     assert_same(pat.sequence_timeouts(ev, bucket_ms=3_000), models.timeouts(rows_of(root, "login_events")))
+
+
+def test_copies_of_an_alarm_count_once_in_a_run(spark):
+    """Over the change of the hour, and for a service without a name; two alarms may share their time."""
+    rows = [(1, None, 3_599_000), (2, None, 3_600_000), (3, None, 3_600_000), (4, None, 9_000_000), (5, "a", 0)]
+    found = escalation.runs(spark.createDataFrame(rows + rows[:4], "alarm_seq long, syscode string, ts_ms long"),
+                            ["syscode"], F.col("_gap") > 600_000)
+    assert {(r["alarm_seq"], r["syscode"], r["_run_start"], r["_pos"]) for r in found.collect()} == {
+        (1, None, 3_599_000, 1), (2, None, 3_599_000, 2), (3, None, 3_599_000, 3), (4, None, 9_000_000, 1), (5, "a", 0, 1)}
+    assert found.count() == 5
+
+
+def test_copies_that_lie_together_are_found_without_another_shuffle(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (3, None)], "alarm_seq long, syscode string")
+    found = escalation.distinct_alarms(rows.repartition("syscode"), ("syscode",))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(r["alarm_seq"] for r in found.collect()) == [1, 2, 3]
