Service incidents: move each sample once, and match escalations by their time

Symptom: service_incidents shuffled 11 MB for 16,648 alarms and 45,431 samples in files of 2 MB.
Evidence: samples were dealt out by number to drop copies, then again by service and hour to meet incidents; all alarms were dealt out once more by number only to learn their escalation level.
Fix: copies of a sample are dropped after the one shuffle by service and hour; escalations meet incidents in that same join, as incidents of a service never overlap.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 593 -> 571 s, shuffle 1.43 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 152 -> 237 MB; at 6 GB of input CPU 1503 -> 1340 s, shuffle 9.23 -> 5.56 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.78 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 342 -> 713 MB; with hot keys, at 1 GB of input CPU 633 -> 596 s, shuffle 1.31 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 152 -> 236 MB.

@@ -18,31 +18,37 @@ def service_incidents(alarms: DataFrame, levels: DataFrame, timeline: DataFrame,
                       quiet_ms: int = QUIET_MS) -> DataFrame:
     """One row per incident: a service's alarms without a gap above ``quiet_ms``, whatever their code.
 
-    ``levels`` are escalations, ``timeline`` the config hashes over time. Traffic is summed from an
-    incident's start until ``quiet_ms`` after its last alarm; incidents without traffic have zeros.
-    Samples meet incidents by service and hour, where few incidents fit, so a busy service is spread.
+    ``levels`` are the escalations of these alarms, ``timeline`` the config hashes over time. Traffic is summed
+    from an incident's start until ``quiet_ms`` after its last alarm; incidents without traffic have zeros.
+    Samples and escalations meet incidents by service and hour, where few incidents fit, so a busy service is
+    spread. No two incidents of a service overlap, so an escalation's time tells its incident. Samples repeated
+    under one ``sample_id`` are copies, alike in every column, and are found within their hour.
     """
-    base = escalation.distinct_alarms(alarms).select(*CODE, "alarm_type", "alarm_seq", "ts_ms")
+    base = alarms.select(*CODE, "alarm_type", "alarm_seq", "ts_ms")
     alarmed = escalation.runs(base, SERVICE, F.col("_gap") > quiet_ms)
-    fired = levels.groupBy(F.col("fire_seq").alias("alarm_seq")).agg(F.max("level").alias("level"))
-    found = materialize(alarmed.join(fired, "alarm_seq", "left").groupBy(*SERVICE, F.col("_run_start").alias("start_ts")).agg(
+    found = materialize(alarmed.groupBy(*SERVICE, F.col("_run_start").alias("start_ts")).agg(
         (F.max("ts_ms") + quiet_ms).alias("end_ts"), F.count("*").alias("alarms"),
         F.array_sort(F.collect_set("first_dim")).alias("first_dims"),
-        F.array_sort(F.collect_set("alarm_type")).alias("alarm_types"),
-        F.coalesce(F.max("level"), F.lit(0)).alias("level")))
+        F.array_sort(F.collect_set("alarm_type")).alias("alarm_types")))
 
     service = F.struct(*SERVICE).alias("service")
     hours = found.select(service, "start_ts", "end_ts", F.explode(F.sequence(
         F.floor(F.col("start_ts") / HOUR_MS), F.floor((F.col("end_ts") - 1) / HOUR_MS))).alias("hour"))
-    code = F.col("dimension.error_code")
-    traffic = samples.dropDuplicates(["sample_id"]).where("tps_60 is not null").select(
-        service, "event_ms", F.floor(F.col("event_ms") / HOUR_MS).alias("hour"), "tps_60",
-        F.when(code.isNotNull() & (code != "0000"), F.col("tps_60")).alias("failed"))
-    sums = (traffic.join(hours, ["service", "hour"]).where("start_ts <= event_ms and event_ms < end_ts")
-            .groupBy("service", "start_ts").agg(F.sum("tps_60").alias("total_tps"), F.sum("failed").alias("failed_tps")))
+
+    hour = F.floor(F.col("event_ms") / HOUR_MS).alias("hour")
+    traffic = samples.where("tps_60 is not null").select(
+        service, "event_ms", hour, "sample_id", "tps_60", F.col("dimension.error_code").alias("code"))
+    fired = levels.withColumnRenamed("fire_ts", "event_ms").select(service, "event_ms", hour, "fire_seq", "level")
+    events = traffic.unionByName(fired, allowMissingColumns=True).repartition("service", "hour") \
+                    .dropDuplicates(["service", "hour", "sample_id", "fire_seq", "level"])
+    sums = (events.join(hours, ["service", "hour"]).where("start_ts <= event_ms and event_ms < end_ts")
+            .groupBy("service", "start_ts").agg(
+                F.sum("tps_60").alias("total_tps"), F.sum(F.when(F.col("code") != "0000", F.col("tps_60"))).alias("failed_tps"),
+                F.max("level").alias("level")))
     whole = found.withColumn("service", service).join(sums, ["service", "start_ts"], "left")
     return config.with_config_as_of(whole, timeline, "start_ts").select(
-        *SERVICE, "start_ts", "end_ts", "alarms", "first_dims", "alarm_types", "level", "owner", "notify_channel",
+        *SERVICE, "start_ts", "end_ts", "alarms", "first_dims", "alarm_types",
+        F.coalesce("level", F.lit(0)).alias("level"), "owner", "notify_channel",
         F.coalesce("total_tps", F.lit(0)).cast("long").alias("total_tps"),
         F.coalesce("failed_tps", F.lit(0)).cast("long").alias("failed_tps"))
 

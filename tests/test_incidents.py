@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from alarmlake.operators import config, incidents
 from alarmlake.operators import patterns as sequences
 from alarmlake.plans import alarms, ingest, patterns
 from alarmlake.sources.tables import read_table
@@ -83,6 +84,23 @@ def test_service_incidents(spark, root):
     assert_same(alarms.service_incidents(spark, root), expected)
 
 
+def test_incidents_take_samples_and_escalations_of_their_time(spark):
+    """Copies count once, also for a service without a name, and each sample is moved to its hour only."""
+    key = "syscode string, groupcode string"
+    alarm_rows = [(1, None, "g", "c", "t", 3_000_000), (2, None, "g", None, "t", 3_600_000), (3, None, "g", "c", "t", 9_000_000)]
+    alarms_ = spark.createDataFrame(alarm_rows + alarm_rows, f"alarm_seq long, {key}, first_dim string, alarm_type string, ts_ms long")
+    levels = spark.createDataFrame([(None, "g", 2, 3_600_000, 2), (None, "g", 2, 3_600_000, 1)],
+                                   f"{key}, fire_seq long, fire_ts long, level int")
+    sample_rows = [(1, None, "g", 3_599_999, 5, ("0000",)), (2, None, "g", 3_600_000, 7, ("E1",)), (3, None, "g", 3_600_000, 7, ("E1",)),
+                   (4, None, "g", 4_200_000, 9, ("E1",)), (5, None, "g", 3_700_000, None, ("E1",)), (6, None, "g", 3_700_000, 1, None)]
+    samples = spark.createDataFrame(sample_rows + sample_rows, f"sample_id long, {key}, event_ms long, tps_60 long, dimension struct<error_code:string>")
+    changes = spark.createDataFrame([], "change_seq long, store string, hash_key string, field string, value string, set_at timestamp")
+    found = incidents.service_incidents(alarms_, levels, config.hash_timeline(changes), samples)
+    assert "hashpartitioning(sample_id" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["start_ts"], r["end_ts"], r["alarms"], r["level"], r["total_tps"], r["failed_tps"]) for r in found.collect()) == [
+        (3_000_000, 4_200_000, 2, 2, 20, 14), (9_000_000, 9_600_000, 1, 0, 0, 0)]
+
+
 def _whole_number(value):
     text = str(value)
     digits = text[1:] if text[:1] in ("+", "-") else text
